@@ -10,7 +10,7 @@ because alignment removes rows for good, so the result depends on the order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convoy.config import DEFAULT_CONFIG, SENTINELS, FleetConfig
@@ -19,6 +19,7 @@ from convoy.functions.rules import Rule, validate_all
 from convoy.functions.text import clean_columns
 from convoy.operators.intervals import (alignment_removes, latest_version, overlap_losers, scd2_align,
                                         status_of, upsert)
+from convoy.operators.chain_fold import FOLD_SCHEMA, fold_vehicle_bookings
 from convoy.operators.quality import first_per_key
 from convoy.session import materialize
 
@@ -31,7 +32,10 @@ UNREGISTERED = "VIN Not Found in Vehicle Registry"
 OVERLAP_LOSER = "Duplicate VIN Interval – Lower Rate Driver Rejected"
 MISALIGNED = "End Date before Start after SCD2 alignment"
 # Lineage of the history fold is cut with a checkpoint every this many files.
-CHECKPOINT_EVERY = 8
+CHECKPOINT_EVERY = 1
+# A vehicle with more chosen bookings than this is folded file by file with Spark windows
+# instead of inside one task, so no single group has to fit in a worker's memory.
+HOT_VEHICLE_BOOKINGS = 100_000
 
 
 def assignment_rules(config: FleetConfig = DEFAULT_CONFIG) -> list[Rule]:
@@ -125,17 +129,47 @@ def fold_history(chosen: DataFrame, files: list[str],
         aligned = scd2_align(upsert(state, batch, list(BOOKING_KEY)))
         gone = aligned.filter(alignment_removes())
         state = aligned.filter(~alignment_removes()).withColumn("end_date", F.col("aligned_end")).drop("aligned_end")
+        removed.append(materialize(gone.drop("aligned_end")))
         if (i + 1) % CHECKPOINT_EVERY == 0 or i == len(files) - 1:
             state = materialize(state)
         else:
             state = state.persist()
-        removed.append(gone.drop("aligned_end"))
     removed_all = chosen.limit(0)
     for r in removed:
         removed_all = removed_all.unionByName(r)
     return state, removed_all
 
 
+def fold_by_vehicle(chosen: DataFrame, hot_bookings: int = HOT_VEHICLE_BOOKINGS) -> tuple[DataFrame, DataFrame]:
+    """The history fold, split by vehicle size: (final chain, rows removed at alignment).
+
+    Each vehicle's chain depends only on its own bookings, so ordinary vehicles
+    are folded in one grouped pass (one shuffle on ``vin``).  Vehicles holding
+    more than ``hot_bookings`` rows take the file-by-file Spark fold, whose
+    windows sort and spill instead of holding the group in memory.
+    """
+    sized = chosen.select(*STATE_COLUMNS).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("vin")))
+    normal = sized.filter(F.col("_n") <= hot_bookings).drop("_n")
+    hot = sized.filter(F.col("_n") > hot_bookings).drop("_n")
+    prepared = normal.select(
+        "vin", "driver_id", F.unix_seconds("start_date").alias("start_s"),
+        F.unix_seconds("end_date").cast("double").alias("end_s"), "daily_rate", "region", "source_file",
+        *["raw_" + c for c in RAW_COLUMNS])
+    folded = prepared.groupBy("vin").applyInPandas(fold_vehicle_bookings, FOLD_SCHEMA)
+    folded = folded.select(
+        "vin", "driver_id", F.timestamp_seconds("start_s").alias("start_date"),
+        F.timestamp_seconds(F.col("end_s").cast("long")).alias("end_date"), "daily_rate", "region", "source_file",
+        *["raw_" + c for c in RAW_COLUMNS], "_removed")
+    folded = materialize(folded)
+    state = folded.filter(~F.col("_removed")).drop("_removed")
+    removed = folded.filter(F.col("_removed")).drop("_removed")
+    hot_files = sorted(r[0] for r in hot.select("source_file").distinct().collect())
+    if hot_files:
+        hot_state, hot_removed = fold_history(hot, hot_files)
+        state, removed = state.unionByName(hot_state), removed.unionByName(hot_removed)
+    return state, removed
+
+
 def history_table(state: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     return state.select(*BOOKING_KEY, "end_date", "daily_rate", "region", status_of(F.col("end_date")).alias("status"),
                         F.lit(config.as_of).cast("timestamp").alias("ingestion_time"))
@@ -159,8 +193,11 @@ def clean_assignments(feed: DataFrame, registry: DataFrame, config: FleetConfig
     checked = materialize(checked_bookings(feed, registry, config))
     losers = materialize(file_overlap_losers(checked))
     chosen = materialize(per_file_choice(contest_winners(checked, losers)))
-    files = sorted(r[0] for r in chosen.select("source_file").distinct().collect())
-    state, removed = fold_history(chosen, files, history)
+    if history is None:
+        state, removed = fold_by_vehicle(chosen)
+    else:
+        files = sorted(r[0] for r in chosen.select("source_file").distinct().collect())
+        state, removed = fold_history(chosen, files, history)
     return history_table(state, config), reject_rows(checked, losers, removed)
 
 

@@ -128,3 +128,14 @@ def ping_assignment_match(decoded: DataFrame, history: DataFrame) -> DataFrame:
     return pairs.select("p.topic_partition", "p.msg_offset", F.col("p.vin_n").alias("vin"),
                         F.col("p.driver_n").alias("driver_id"), F.col("p.ts").alias("event_timestamp"),
                         F.col("i.start_date"), F.col("i.daily_rate"))
+
+
+def replay_unassigned_pings(rejects: DataFrame, silver: DataFrame, history: DataFrame) -> DataFrame:
+    """Pings once rejected as unassigned that now match the history and add a new (vin, time) to silver."""
+    waiting = rejects.filter(F.col("corruption_reason") == NOT_ASSIGNED).select(
+        F.col("vin").alias("vin_n"), F.upper("driver_id").alias("driver_n"), "speed", "lat", "long",
+        parse_iso_timestamp("event_timestamp").alias("ts"))
+    matched = match_pings(waiting, history, "left_semi")
+    stored = silver.select(F.col("vin").alias("vin_n"), F.col("event_timestamp").alias("ts"))
+    fresh = matched.join(stored, ["vin_n", "ts"], "left_anti")
+    return silver_rows(fresh)

@@ -131,9 +131,10 @@ def clean_vehicles(feed: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
     registry = registry if registry is not None else empty_registry(spark)
     rejects = []
     for name in source_files(rows):
-        registry, rejected = apply_vehicle_file(registry, rows.filter(F.col("source_file") == name), config)
-        registry = materialize(registry)
-        rejects.append(materialize(rejected))
+        judged = materialize(judge_vehicle_batch(rows.filter(F.col("source_file") == name), registry, config))
+        accepted = registry_rows(judged.filter(F.col("corruption_reason").isNull()))
+        registry = materialize(registry.join(accepted.select("vin"), "vin", "left_anti").unionByName(accepted))
+        rejects.append(reject_rows(judged))
     all_rejects = rejects[0] if rejects else reject_rows(
         rows.withColumn("corruption_reason", F.lit(None).cast("string")).limit(0))
     for r in rejects[1:]:

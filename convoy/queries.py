@@ -14,6 +14,7 @@ from convoy.config import DEFAULT_CONFIG, FleetConfig
 from convoy.plans import (assignments, calendar, fleet, fuel, fuel_audit, maintenance, quality_report, safety,
                           telemetry, vehicles, violations, zones)
 from convoy.plans.context import FleetRun
+from convoy.session import materialize
 
 
 def fleet_run(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> FleetRun:
@@ -42,11 +43,8 @@ def _overlap_losers(run: FleetRun) -> DataFrame:
 def _assignments(run: FleetRun):
     def build():
         checked, losers = _checked_bookings(run), _overlap_losers(run)
-        chosen = assignments.per_file_choice(assignments.contest_winners(checked, losers))
-        from convoy.session import materialize
-        chosen = materialize(chosen)
-        files = sorted(r[0] for r in chosen.select("source_file").distinct().collect())
-        state, removed = assignments.fold_history(chosen, files)
+        chosen = materialize(assignments.per_file_choice(assignments.contest_winners(checked, losers)))
+        state, removed = assignments.fold_by_vehicle(chosen)
         return assignments.history_table(state, run.config), assignments.reject_rows(checked, losers, removed)
     return run.once("assignments", build)
 

@@ -27,36 +27,49 @@ INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 NUMBER_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
 
 
-def _json_type(field: Column) -> Column:
-    return F.schema_of_variant(field)
+FIELD_KINDS = {"vin": "string", "driver_id": "string", "speed": "int", "lat": "number", "long": "number",
+               "event_timestamp": "string"}
 
 
-def _typed_field(record: Column, name: str, kind: str) -> Column:
-    field = F.try_variant_get(record, "$." + name, "variant")
-    kind_of = _json_type(field)
+def _kind_matches(kind_of: Column, kind: str) -> Column:
     if kind == "string":
-        return F.when(kind_of == "STRING", F.try_variant_get(field, "$", "string"))
+        return kind_of == "STRING"
     if kind == "int":
-        return F.when(kind_of.isin(*INTEGER_TYPES), F.try_variant_get(field, "$", "int"))
+        return kind_of.isin(*INTEGER_TYPES)
     is_number = None
     for prefix in NUMBER_PREFIXES:
         hit = kind_of.startswith(prefix)
         is_number = hit if is_number is None else (is_number | hit)
-    return F.when(is_number, F.try_variant_get(field, "$", "double"))
+    return is_number
 
 
-def decode_fields(value: Column) -> list[Column]:
-    """The six telemetry fields decoded from a UTF-8 JSON payload."""
-    record = F.try_parse_json(value.cast("string"))
-    is_object = F.coalesce(_json_type(record).startswith("OBJECT"), F.lit(False))
-    obj = F.when(is_object, record)
-    kinds = {"vin": "string", "driver_id": "string", "speed": "int", "lat": "double", "long": "double",
-             "event_timestamp": "string"}
-    return [_typed_field(obj, name, kinds[name]).alias(name) for name in PING_FIELDS]
+VALUE_TYPES = {"string": "string", "int": "int", "number": "double"}
+
+
+def decode_messages(messages: DataFrame, value: str = "value", keep: tuple = ()) -> DataFrame:
+    """The six telemetry fields decoded from a UTF-8 JSON payload, next to the ``keep`` columns.
+
+    The payload is parsed once into a VARIANT.  Every costly call is made
+    unconditionally (outside CASE branches), so when a filter later inlines
+    these columns, Spark's common-subexpression elimination still evaluates
+    each of them once per row.
+    """
+    record = F.try_parse_json(F.col(value).cast("string"))
+    parsed = messages.select(*keep, record.alias("_record"))
+    is_object = F.coalesce(F.schema_of_variant("_record").startswith("OBJECT"), F.lit(False))
+    fields = parsed.select(*keep, is_object.alias("_is_object"),
+                           *[F.try_variant_get("_record", "$." + n, "variant").alias("_f_" + n) for n in PING_FIELDS])
+    typed = fields.select(*keep, "_is_object",
+                          *[F.schema_of_variant("_f_" + n).alias("_k_" + n) for n in PING_FIELDS],
+                          *[F.try_variant_get("_f_" + n, "$", VALUE_TYPES[FIELD_KINDS[n]]).alias("_v_" + n)
+                            for n in PING_FIELDS])
+    return typed.select(*keep, *[
+        F.when(F.col("_is_object") & _kind_matches(F.col("_k_" + n), FIELD_KINDS[n]), F.col("_v_" + n)).alias(n)
+        for n in PING_FIELDS])
 
 
 def decode_ping_messages(messages: DataFrame) -> DataFrame:
-    return messages.select("topic_partition", "msg_offset", "msg_time", *decode_fields(F.col("value")))
+    return decode_messages(messages, keep=("topic_partition", "msg_offset", "msg_time"))
 
 
 def telemetry_rules() -> list[Rule]:

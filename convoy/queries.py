@@ -66,7 +66,8 @@ def _zones(run: FleetRun):
 
 
 def _decoded(run: FleetRun) -> DataFrame:
-    return telemetry.decode_ping_messages(run.feed("ping_messages"))
+    """Messages decoded once and stored: later stages filter on the fields without parsing JSON again."""
+    return run.once("decoded", lambda: telemetry.decode_ping_messages(run.feed("ping_messages")))
 
 
 def _telemetry(run: FleetRun):

@@ -221,3 +221,27 @@ def parse_decimal_comma_values(assignment_feed: DataFrame, fuel_feed: DataFrame)
     cleaned = clean_columns(texts, ["t"], SENTINELS, prefix="c_").filter(F.col("c_t").isNotNull())
     distinct = cleaned.select(F.col("c_t").alias("raw_text")).distinct()
     return distinct.select("raw_text", parse_decimal_comma("raw_text").alias("value"))
+
+
+# Reference statement (DuckDB dialect) of parse_epoch_times over the assignment_feed table.
+EPOCH_TIMES_SQL = r"""
+WITH t AS (SELECT unnest([start_timestamp, end_timestamp]) AS x FROM assignment_feed),
+c AS (SELECT DISTINCT trim(x) AS raw_text FROM t
+      WHERE x IS NOT NULL AND lower(trim(x)) NOT IN ('', 'null', 'n/a', 'nan', 'none')),
+s AS (SELECT raw_text, TRY_CAST(split_part(raw_text, '.', 1) AS BIGINT) AS secs FROM c)
+SELECT raw_text,
+       CASE WHEN secs >= -62135596800 AND secs < 253402300800 THEN make_timestamp(secs * 1000000) END AS parsed
+FROM s
+"""
+
+# Reference statement (DuckDB dialect) of parse_decimal_comma_values over assignment_feed and fuel_feed.
+DECIMAL_COMMA_SQL = r"""
+WITH t AS (SELECT daily_rate AS x FROM assignment_feed UNION ALL SELECT fuel_liters AS x FROM fuel_feed),
+c AS (SELECT DISTINCT trim(x) AS raw_text FROM t
+      WHERE x IS NOT NULL AND lower(trim(x)) NOT IN ('', 'null', 'n/a', 'nan', 'none')),
+d AS (SELECT raw_text, replace(raw_text, ',', '.') AS y FROM c)
+SELECT raw_text,
+       CASE WHEN regexp_matches(y, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+            THEN CAST(round(TRY_CAST(y AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS value
+FROM d
+"""

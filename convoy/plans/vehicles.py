@@ -160,3 +160,31 @@ def parse_kmpl_text(feed: DataFrame) -> DataFrame:
     rows = vehicle_rows(feed).filter(F.col("c_base_kmpl").isNotNull())
     return rows.select(F.col("c_base_kmpl").alias("raw_text")).distinct().select(
         "raw_text", parse_number_with_units("raw_text").alias("kmpl"))
+
+
+# Reference statement (DuckDB dialect) of parse_kmpl_text over the vehicle_feed table.
+KMPL_TEXT_SQL = r"""
+WITH t AS (SELECT trim(base_kmpl) AS raw_text FROM vehicle_feed)
+SELECT DISTINCT raw_text,
+       CASE WHEN regexp_matches(regexp_replace(raw_text, '[^0-9.]', '', 'g'), '^([0-9]+\.?[0-9]*|\.[0-9]+)$')
+            THEN CAST(regexp_replace(raw_text, '[^0-9.]', '', 'g') AS DOUBLE) END AS kmpl
+FROM t
+WHERE raw_text IS NOT NULL AND lower(raw_text) NOT IN ('', 'null', 'n/a', 'nan')
+"""
+
+# Reference statement (DuckDB dialect) of kmpl_mode_by_model over the vehicle_feed table.
+KMPL_MODE_SQL = r"""
+WITH t AS (
+  SELECT CASE WHEN lower(trim(model)) IN ('', 'null', 'n/a', 'nan') THEN NULL ELSE lower(trim(model)) END AS model_key,
+         CASE WHEN lower(trim(fuel_type)) IN ('', 'null', 'n/a', 'nan') THEN NULL ELSE lower(trim(fuel_type)) END
+           AS fuel_key,
+         CASE WHEN lower(trim(base_kmpl)) IN ('', 'null', 'n/a', 'nan') THEN NULL
+              ELSE regexp_replace(trim(base_kmpl), '[^0-9.]', '', 'g') END AS k
+  FROM vehicle_feed),
+v AS (SELECT model_key, fuel_key,
+             CASE WHEN regexp_matches(k, '^([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN CAST(k AS DOUBLE) END AS kmpl FROM t),
+c AS (SELECT model_key, fuel_key, kmpl, count(*) AS votes FROM v
+      WHERE model_key IS NOT NULL AND fuel_key IS NOT NULL AND kmpl IS NOT NULL GROUP BY ALL)
+SELECT model_key, fuel_key, kmpl AS base_kmpl, votes FROM c
+QUALIFY row_number() OVER (PARTITION BY model_key, fuel_key ORDER BY votes DESC, kmpl DESC) = 1
+"""

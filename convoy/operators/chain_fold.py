@@ -17,7 +17,7 @@ RAW_COLUMNS = ("vin", "driver_id", "start_timestamp", "end_timestamp", "daily_ra
 FOLD_SCHEMA = StructType(
     [StructField("vin", StringType()), StructField("driver_id", StringType()), StructField("start_s", LongType()),
      StructField("end_s", DoubleType()), StructField("daily_rate", DoubleType()), StructField("region", StringType()),
-     StructField("source_file", StringType())]
+     StructField("source_file", StringType()), StructField("fold_key", StringType())]
     + [StructField("raw_" + c, StringType()) for c in RAW_COLUMNS]
     + [StructField("_removed", BooleanType())])
 
@@ -25,25 +25,39 @@ FOLD_SCHEMA = StructType(
 def fold_vehicle_bookings(pdf: pd.DataFrame) -> pd.DataFrame:
     """Fold one vehicle's chosen bookings file by file: upsert, then align the whole chain.
 
-    Times are epoch seconds so the fold never meets pandas' nanosecond range.
-    Returns the final chain (``_removed`` false) and every row alignment removed.
+    Rows are applied in ``fold_key`` order (the file name; stored history
+    uses the empty key so it comes first).  A file's rows replace stored rows with the same (driver, start); then the
+    chain is sorted by (start, rate, driver), each row ends where the next one
+    starts, the last keeps its own end, and rows ending at or before their
+    start are removed for good.  Times are epoch seconds, so the fold never
+    meets pandas' nanosecond range.  Returns the final chain (``_removed``
+    false) and every row alignment removed (``_removed`` true).
     """
-    state = pdf.iloc[0:0]
+    names = [f.name for f in FOLD_SCHEMA.fields if f.name != "_removed"]
+    i_driver, i_start, i_end = names.index("driver_id"), names.index("start_s"), names.index("end_s")
+    i_rate, i_file = names.index("daily_rate"), names.index("fold_key")
+    rows = list(zip(*(pdf[n].tolist() for n in names)))
+    by_file: dict = {}
+    for row in rows:
+        by_file.setdefault(row[i_file], []).append(row)
+    state: dict = {}
     removed = []
-    for _, batch in pdf.groupby("source_file", sort=True):
-        if len(state):
-            stored = pd.MultiIndex.from_arrays([state["driver_id"], state["start_s"]])
-            incoming = pd.MultiIndex.from_arrays([batch["driver_id"], batch["start_s"]])
-            state = state[~stored.isin(incoming)]
-        merged = pd.concat([state, batch]).sort_values(["start_s", "daily_rate", "driver_id"], kind="stable")
-        following = merged["start_s"].shift(-1).astype("float64")
-        aligned = following.where(following.notna(), merged["end_s"].astype("float64"))
-        drop = (aligned <= merged["start_s"]).to_numpy()
-        removed.append(merged[drop])
-        state = merged.assign(end_s=aligned)[~drop]
-    parts = [state.assign(_removed=False)] + [r.assign(_removed=True) for r in removed if len(r)]
-    out = pd.concat(parts)
-    return out[[f.name for f in FOLD_SCHEMA.fields]]
+    for name in sorted(by_file):
+        for row in by_file[name]:
+            state[(row[i_driver], row[i_start])] = row
+        chain = sorted(state.values(), key=lambda r: (r[i_start], r[i_rate], r[i_driver]))
+        state = {}
+        for j, row in enumerate(chain):
+            end = chain[j + 1][i_start] if j + 1 < len(chain) else row[i_end]
+            if end is not None and end == end and end <= row[i_start]:
+                removed.append(row)
+                continue
+            aligned = list(row)
+            aligned[i_end] = end
+            state[(row[i_driver], row[i_start])] = tuple(aligned)
+    out = [r + (False,) for r in state.values()] + [r + (True,) for r in removed]
+    return pd.DataFrame(out, columns=names + ["_removed"]) if out else pd.DataFrame(
+        {n: pd.Series(dtype="object") for n in names + ["_removed"]})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

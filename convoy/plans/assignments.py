@@ -140,21 +140,27 @@ def fold_history(chosen: DataFrame, files: list[str],
     return state, removed_all
 
 
-def fold_by_vehicle(chosen: DataFrame, hot_bookings: int = HOT_VEHICLE_BOOKINGS) -> tuple[DataFrame, DataFrame]:
+def fold_by_vehicle(chosen: DataFrame, history: DataFrame | None = None,
+                    hot_bookings: int = HOT_VEHICLE_BOOKINGS) -> tuple[DataFrame, DataFrame]:
     """The history fold, split by vehicle size: (final chain, rows removed at alignment).
 
     Each vehicle's chain depends only on its own bookings, so ordinary vehicles
-    are folded in one grouped pass (one shuffle on ``vin``).  Vehicles holding
-    more than ``hot_bookings`` rows take the file-by-file Spark fold, whose
-    windows sort and spill instead of holding the group in memory.
+    are folded in one grouped pass (one shuffle on ``vin``), starting from the
+    stored ``history`` when one is given.  Vehicles holding more than
+    ``hot_bookings`` rows take the file-by-file Spark fold, whose windows sort
+    and spill instead of holding the group in memory.
     """
-    sized = chosen.select(*STATE_COLUMNS).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("vin")))
+    incoming = chosen.select(*STATE_COLUMNS).withColumn("fold_key", F.col("source_file"))
+    rows = incoming
+    if history is not None:
+        rows = history.select(*STATE_COLUMNS).withColumn("fold_key", F.lit("")).unionByName(incoming)
+    sized = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("vin")))
     normal = sized.filter(F.col("_n") <= hot_bookings).drop("_n")
-    hot = sized.filter(F.col("_n") > hot_bookings).drop("_n")
+    hot = materialize(sized.filter(F.col("_n") > hot_bookings).drop("_n"))
     prepared = normal.select(
         "vin", "driver_id", F.unix_seconds("start_date").alias("start_s"),
         F.unix_seconds("end_date").cast("double").alias("end_s"), "daily_rate", "region", "source_file",
-        *["raw_" + c for c in RAW_COLUMNS])
+        "fold_key", *["raw_" + c for c in RAW_COLUMNS])
     folded = prepared.groupBy("vin").applyInPandas(fold_vehicle_bookings, FOLD_SCHEMA)
     folded = folded.select(
         "vin", "driver_id", F.timestamp_seconds("start_s").alias("start_date"),
@@ -163,9 +169,11 @@ def fold_by_vehicle(chosen: DataFrame, hot_bookings: int = HOT_VEHICLE_BOOKINGS)
     folded = materialize(folded)
     state = folded.filter(~F.col("_removed")).drop("_removed")
     removed = folded.filter(F.col("_removed")).drop("_removed")
-    hot_files = sorted(r[0] for r in hot.select("source_file").distinct().collect())
+    hot_files = sorted(r[0] for r in hot.filter(F.col("fold_key") != "").select("fold_key").distinct().collect())
     if hot_files:
-        hot_state, hot_removed = fold_history(hot, hot_files)
+        hot_state = hot.filter(F.col("fold_key") == "").drop("fold_key")
+        hot_new = hot.filter(F.col("fold_key") != "").drop("fold_key")
+        hot_state, hot_removed = fold_history(hot_new, hot_files, hot_state)
         state, removed = state.unionByName(hot_state), removed.unionByName(hot_removed)
     return state, removed
 
@@ -193,11 +201,7 @@ def clean_assignments(feed: DataFrame, registry: DataFrame, config: FleetConfig
     checked = materialize(checked_bookings(feed, registry, config))
     losers = materialize(file_overlap_losers(checked))
     chosen = materialize(per_file_choice(contest_winners(checked, losers)))
-    if history is None:
-        state, removed = fold_by_vehicle(chosen)
-    else:
-        files = sorted(r[0] for r in chosen.select("source_file").distinct().collect())
-        state, removed = fold_history(chosen, files, history)
+    state, removed = fold_by_vehicle(chosen, history)
     return history_table(state, config), reject_rows(checked, losers, removed)
 
 

@@ -44,7 +44,7 @@ def duplicate_keys_report(vehicle_feed: DataFrame, fuel_feed: DataFrame, zone_re
     fuel = fuel_feed.select(F.lit("fuel").alias("feed"), "source_file",
                             clean_text("transaction_id", SENTINELS).alias("dup_key"))
     zones = zone_records.select(F.lit("zones").alias("feed"), F.lit(None).cast("string").alias("source_file"),
-                                F.upper("zone_name").alias("dup_key"))
+                                F.upper(clean_text("zone_name", VEHICLE_SENTINELS)).alias("dup_key"))
     keys = vehicles.unionByName(fuel).unionByName(zones)
     counted = keys.groupBy("feed", "source_file", "dup_key").agg(F.count(F.lit(1)).alias("row_count"))
     return counted.filter(F.col("row_count") >= 2)

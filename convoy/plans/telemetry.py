@@ -49,23 +49,21 @@ VALUE_TYPES = {"string": "string", "int": "int", "number": "double"}
 def decode_messages(messages: DataFrame, value: str = "value", keep: tuple = ()) -> DataFrame:
     """The six telemetry fields decoded from a UTF-8 JSON payload, next to the ``keep`` columns.
 
-    The payload is parsed once into a VARIANT.  Every costly call is made
-    unconditionally (outside CASE branches), so when a filter later inlines
-    these columns, Spark's common-subexpression elimination still evaluates
-    each of them once per row.
+    The payload is parsed once into a VARIANT; each field's JSON type decides
+    whether its value is kept.  Only the six fields are inspected, never the
+    whole record, so long extra fields cost nothing beyond the parse.
     """
     record = F.try_parse_json(F.col(value).cast("string"))
     parsed = messages.select(*keep, record.alias("_record"))
-    is_object = F.coalesce(F.schema_of_variant("_record").startswith("OBJECT"), F.lit(False))
-    fields = parsed.select(*keep, is_object.alias("_is_object"),
-                           *[F.try_variant_get("_record", "$." + n, "variant").alias("_f_" + n) for n in PING_FIELDS])
-    typed = fields.select(*keep, "_is_object",
+    # A field path on an array or a scalar gives NULL, so only objects yield values.
+    fields = parsed.select(*keep, *[F.try_variant_get("_record", "$." + n, "variant").alias("_f_" + n)
+                                    for n in PING_FIELDS])
+    typed = fields.select(*keep,
                           *[F.schema_of_variant("_f_" + n).alias("_k_" + n) for n in PING_FIELDS],
                           *[F.try_variant_get("_f_" + n, "$", VALUE_TYPES[FIELD_KINDS[n]]).alias("_v_" + n)
                             for n in PING_FIELDS])
-    return typed.select(*keep, *[
-        F.when(F.col("_is_object") & _kind_matches(F.col("_k_" + n), FIELD_KINDS[n]), F.col("_v_" + n)).alias(n)
-        for n in PING_FIELDS])
+    return typed.select(*keep, *[F.when(_kind_matches(F.col("_k_" + n), FIELD_KINDS[n]), F.col("_v_" + n)).alias(n)
+                                 for n in PING_FIELDS])
 
 
 def decode_ping_messages(messages: DataFrame) -> DataFrame:

@@ -133,7 +133,8 @@ def clean_vehicles(feed: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
     for name in source_files(rows):
         judged = materialize(judge_vehicle_batch(rows.filter(F.col("source_file") == name), registry, config))
         accepted = registry_rows(judged.filter(F.col("corruption_reason").isNull()))
-        registry = materialize(registry.join(accepted.select("vin"), "vin", "left_anti").unionByName(accepted))
+        merged = registry.join(accepted.select("vin"), "vin", "left_anti").unionByName(accepted)
+        registry = materialize(merged.coalesce(spark.sparkContext.defaultParallelism))
         rejects.append(reject_rows(judged))
     all_rejects = rejects[0] if rejects else reject_rows(
         rows.withColumn("corruption_reason", F.lit(None).cast("string")).limit(0))

@@ -45,14 +45,14 @@ def daily_fleet_refresh(spark: SparkSession, folder: str, warehouse: str,
     run = FleetRun.of(spark, folder, config)
     counts = []
     for name, build, by, versioned in OUTPUTS:
-        df = build(run.spark, folder) if config == DEFAULT_CONFIG else build(run.spark, folder)
+        df = build(run.spark, folder, config)
         target = "{}/{}".format(warehouse.rstrip("/"), name)
         if versioned:
             storage.replace_table(df, target)
         else:
             storage.replace_partitioned(df, target, by, only_present=(name == "active_fleet_snapshot"))
         counts.append((name, df.count()))
-    reports = queries.driver_reports(run.spark, folder)
+    reports = queries.driver_reports(run.spark, folder, config)
     storage.write_keyed_text(reports, "{}/driver_reports".format(warehouse.rstrip("/")), ["month", "driver_id"],
                              "report_text")
     return spark.createDataFrame(counts, SUMMARY_SCHEMA)

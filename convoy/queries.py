@@ -8,7 +8,6 @@ several marts are built once per run (see :class:`convoy.plans.context.FleetRun`
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from convoy.config import DEFAULT_CONFIG, FleetConfig
 from convoy.plans import (assignments, calendar, fleet, fuel, fuel_audit, maintenance, quality_report, safety,
@@ -129,273 +128,273 @@ def _daily_efficiency(run: FleetRun) -> DataFrame:
 
 # ---- vehicles ---------------------------------------------------------------------------------
 
-def clean_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+def clean_vehicles(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Vehicle registry after folding every vehicle file in name order."""
-    return _registry(fleet_run(spark, folder))
+    return _registry(fleet_run(spark, folder, config))
 
 
-def vehicle_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def vehicle_rejects(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rejected vehicle rows with every failed rule."""
-    return _vehicles(fleet_run(spark, folder))[1]
+    return _vehicles(fleet_run(spark, folder, config))[1]
 
 
-def kmpl_mode_by_model(spark: SparkSession, folder: str) -> DataFrame:
+def kmpl_mode_by_model(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Most frequent rated KMPL per (model, fuel) over all vehicle rows."""
-    return vehicles.kmpl_mode_by_model(fleet_run(spark, folder).feed("vehicle_feed"))
+    return vehicles.kmpl_mode_by_model(fleet_run(spark, folder, config).feed("vehicle_feed"))
 
 
-def impute_vehicle_kmpl(spark: SparkSession, folder: str) -> DataFrame:
+def impute_vehicle_kmpl(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each vehicle row's own KMPL and its group's most frequent one."""
-    return vehicles.impute_vehicle_kmpl(fleet_run(spark, folder).feed("vehicle_feed"))
+    return vehicles.impute_vehicle_kmpl(fleet_run(spark, folder, config).feed("vehicle_feed"))
 
 
-def parse_kmpl_text(spark: SparkSession, folder: str) -> DataFrame:
+def parse_kmpl_text(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct KMPL texts and the numbers they hold."""
-    return vehicles.parse_kmpl_text(fleet_run(spark, folder).feed("vehicle_feed"))
+    return vehicles.parse_kmpl_text(fleet_run(spark, folder, config).feed("vehicle_feed"))
 
 
 # ---- assignments ------------------------------------------------------------------------------
 
-def assignment_row_checks(spark: SparkSession, folder: str) -> DataFrame:
+def assignment_row_checks(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every booking parsed, with its row-rule or registry verdict."""
-    return assignments.assignment_row_checks(_checked_bookings(fleet_run(spark, folder)))
+    return assignments.assignment_row_checks(_checked_bookings(fleet_run(spark, folder, config)))
 
 
-def assignment_overlap_losers(spark: SparkSession, folder: str) -> DataFrame:
+def assignment_overlap_losers(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bookings beaten by a higher-rate overlapping booking of another driver in the same file."""
-    return _overlap_losers(fleet_run(spark, folder))
+    return _overlap_losers(fleet_run(spark, folder, config))
 
 
-def assignment_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def assignment_upsert(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Latest version of each booking key across files, before alignment."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return assignments.assignment_upsert(assignments.contest_winners(_checked_bookings(run), _overlap_losers(run)))
 
 
-def assignment_scd2_align(spark: SparkSession, folder: str) -> DataFrame:
+def assignment_scd2_align(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """The upserted bookings aligned into a gapless chain per vehicle in one batch."""
-    return assignments.assignment_scd2_align(assignment_upsert(spark, folder))
+    return assignments.assignment_scd2_align(assignment_upsert(spark, folder, config))
 
 
-def clean_assignments(spark: SparkSession, folder: str) -> DataFrame:
+def clean_assignments(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Assignment history after folding every assignment file in name order."""
-    return _history(fleet_run(spark, folder))
+    return _history(fleet_run(spark, folder, config))
 
 
-def assignment_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def assignment_rejects(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Quarantine of the assignment history job."""
-    return _assignments(fleet_run(spark, folder))[1]
+    return _assignments(fleet_run(spark, folder, config))[1]
 
 
-def latest_open_assignment(spark: SparkSession, folder: str) -> DataFrame:
+def latest_open_assignment(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each vehicle's current open booking."""
-    return assignments.latest_open_assignment(_history(fleet_run(spark, folder)))
+    return assignments.latest_open_assignment(_history(fleet_run(spark, folder, config)))
 
 
-def parse_epoch_times(spark: SparkSession, folder: str) -> DataFrame:
+def parse_epoch_times(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct assignment time texts read as epoch seconds."""
-    return assignments.parse_epoch_times(fleet_run(spark, folder).feed("assignment_feed"))
+    return assignments.parse_epoch_times(fleet_run(spark, folder, config).feed("assignment_feed"))
 
 
-def parse_decimal_comma_values(spark: SparkSession, folder: str) -> DataFrame:
+def parse_decimal_comma_values(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct rate and litre texts read with a decimal comma or point."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return assignments.parse_decimal_comma_values(run.feed("assignment_feed"), run.feed("fuel_feed"))
 
 
 # ---- fuel and maintenance ---------------------------------------------------------------------
 
-def clean_fuel(spark: SparkSession, folder: str) -> DataFrame:
+def clean_fuel(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Accepted refuelling transactions, one per id."""
-    return _fuel(fleet_run(spark, folder))[0]
+    return _fuel(fleet_run(spark, folder, config))[0]
 
 
-def fuel_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def fuel_rejects(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rejected refuelling rows with their reasons."""
-    return _fuel(fleet_run(spark, folder))[1]
+    return _fuel(fleet_run(spark, folder, config))[1]
 
 
-def parse_fuel_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+def parse_fuel_timestamps(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct fuel timestamp texts and the UTC time they hold."""
-    return fuel.parse_fuel_timestamps(fleet_run(spark, folder).feed("fuel_feed"))
+    return fuel.parse_fuel_timestamps(fleet_run(spark, folder, config).feed("fuel_feed"))
 
 
-def refuel_gap_violations(spark: SparkSession, folder: str) -> DataFrame:
+def refuel_gap_violations(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Refuels less than an hour after the vehicle's previous one in the same file."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return fuel.refuel_gap_violations(run.feed("fuel_feed"), run.config)
 
 
-def clean_maintenance(spark: SparkSession, folder: str) -> DataFrame:
+def clean_maintenance(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Accepted maintenance services with weekend and holiday flags."""
-    return _maintenance(fleet_run(spark, folder))[0]
+    return _maintenance(fleet_run(spark, folder, config))[0]
 
 
-def maintenance_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def maintenance_rejects(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rejected maintenance rows with their reasons."""
-    return _maintenance(fleet_run(spark, folder))[1]
+    return _maintenance(fleet_run(spark, folder, config))[1]
 
 
-def normalize_service_types(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_service_types(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct service texts, their normal form and service code."""
-    return maintenance.normalize_service_types(fleet_run(spark, folder).feed("service_feed"))
+    return maintenance.normalize_service_types(fleet_run(spark, folder, config).feed("service_feed"))
 
 
-def service_cap_breaches(spark: SparkSession, folder: str) -> DataFrame:
+def service_cap_breaches(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Vehicle-years of one plan file holding more services than the cap."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return maintenance.service_cap_breaches(run.feed("service_feed"), run.config)
 
 
 # ---- zones ------------------------------------------------------------------------------------
 
-def clean_zones(spark: SparkSession, folder: str) -> DataFrame:
+def clean_zones(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Validated restricted zones, one per case-insensitive name."""
-    return _zones(fleet_run(spark, folder))[0]
+    return _zones(fleet_run(spark, folder, config))[0]
 
 
-def zone_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def zone_rejects(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rejected zone records with every reason."""
-    return _zones(fleet_run(spark, folder))[1]
+    return _zones(fleet_run(spark, folder, config))[1]
 
 
-def parse_zone_records(spark: SparkSession, folder: str) -> DataFrame:
+def parse_zone_records(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Zone JSON records read into a text name and numeric bounds."""
-    return zones.parse_zone_records(fleet_run(spark, folder).feed("zone_feed"))
+    return zones.parse_zone_records(fleet_run(spark, folder, config).feed("zone_feed"))
 
 
 # ---- telemetry --------------------------------------------------------------------------------
 
-def decode_ping_messages(spark: SparkSession, folder: str) -> DataFrame:
+def decode_ping_messages(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Broker messages decoded into typed telemetry fields."""
-    return _decoded(fleet_run(spark, folder))
+    return _decoded(fleet_run(spark, folder, config))
 
 
-def clean_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+def clean_telemetry(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Silver telemetry: valid pings matched to an assignment, one per vehicle and instant."""
-    return _telemetry(fleet_run(spark, folder))[0]
+    return _telemetry(fleet_run(spark, folder, config))[0]
 
 
-def telemetry_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def telemetry_rejects(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rejected messages with the first failing reason."""
-    return _telemetry(fleet_run(spark, folder))[1]
+    return _telemetry(fleet_run(spark, folder, config))[1]
 
 
-def ping_assignment_match(spark: SparkSession, folder: str) -> DataFrame:
+def ping_assignment_match(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every (valid ping, containing assignment interval) pair."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return telemetry.ping_assignment_match(_decoded(run), _history(run))
 
 
 # ---- violations and safety --------------------------------------------------------------------
 
-def violation_events(spark: SparkSession, folder: str) -> DataFrame:
+def violation_events(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every clean ping flagged for speeding and restricted zones, one row per zone hit."""
-    return _violations(fleet_run(spark, folder))
+    return _violations(fleet_run(spark, folder, config))
 
 
-def geofence_hits(spark: SparkSession, folder: str) -> DataFrame:
+def geofence_hits(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clean pings inside restricted zones, all zones included."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return violations.geofence_hit_rows(_telemetry(run)[0], _zones(run)[0], run.config)
 
 
-def ping_zone_first(spark: SparkSession, folder: str) -> DataFrame:
+def ping_zone_first(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per clean ping with its smallest containing zone and the zone count."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return violations.ping_zone_first(_telemetry(run)[0], _zones(run)[0], run.config)
 
 
-def zone_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
+def zone_violation_summary(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Pings, vehicles, drivers and speeding inside each zone per month."""
-    return violations.zone_violation_summary(_violations(fleet_run(spark, folder)))
+    return violations.zone_violation_summary(_violations(fleet_run(spark, folder, config)))
 
 
-def daily_driver_strikes(spark: SparkSession, folder: str) -> DataFrame:
+def daily_driver_strikes(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Strike, speeding and zone totals per driver and day."""
-    return _daily_strikes(fleet_run(spark, folder))
+    return _daily_strikes(fleet_run(spark, folder, config))
 
 
-def running_monthly_strikes(spark: SparkSession, folder: str) -> DataFrame:
+def running_monthly_strikes(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Running strike count per driver within each month."""
-    return safety.running_monthly_strikes(_daily_strikes(fleet_run(spark, folder)))
+    return safety.running_monthly_strikes(_daily_strikes(fleet_run(spark, folder, config)))
 
 
-def driver_suspensions(spark: SparkSession, folder: str) -> DataFrame:
+def driver_suspensions(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Drivers who reached the strike threshold within a month, and the day they did."""
-    return _suspensions(fleet_run(spark, folder))
+    return _suspensions(fleet_run(spark, folder, config))
 
 
-def monthly_strike_totals(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_strike_totals(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly strike totals per driver, up to the suspension day."""
-    return safety.monthly_strike_totals(_kept_strikes(fleet_run(spark, folder)))
+    return safety.monthly_strike_totals(_kept_strikes(fleet_run(spark, folder, config)))
 
 
-def payable_assignment_days(spark: SparkSession, folder: str) -> DataFrame:
+def payable_assignment_days(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Paid calendar days of every assignment."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return safety.payable_assignment_days(_history(run), _suspensions(run), run.config)
 
 
-def driver_daily_earnings(spark: SparkSession, folder: str) -> DataFrame:
+def driver_daily_earnings(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Gross pay, strikes, deduction and net pay per driver and paid day."""
-    return safety.driver_daily_earnings(_earnings_exact(fleet_run(spark, folder)))
+    return safety.driver_daily_earnings(_earnings_exact(fleet_run(spark, folder, config)))
 
 
-def driver_monthly_pay(spark: SparkSession, folder: str) -> DataFrame:
+def driver_monthly_pay(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly gross pay, deductions and net pay per driver."""
-    return safety.driver_monthly_pay(_earnings_exact(fleet_run(spark, folder)))
+    return safety.driver_monthly_pay(_earnings_exact(fleet_run(spark, folder, config)))
 
 
-def driver_safety_status(spark: SparkSession, folder: str) -> DataFrame:
+def driver_safety_status(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """The monthly driver safety and pay mart."""
-    return _safety_status(fleet_run(spark, folder))
+    return _safety_status(fleet_run(spark, folder, config))
 
 
-def driver_reports(spark: SparkSession, folder: str) -> DataFrame:
+def driver_reports(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Monthly text report of every driver-month of the safety mart."""
-    return safety.render_report(_safety_status(fleet_run(spark, folder)))
+    return safety.render_report(_safety_status(fleet_run(spark, folder, config)))
 
 
 # ---- fleet ------------------------------------------------------------------------------------
 
-def asset_history(spark: SparkSession, folder: str) -> DataFrame:
+def asset_history(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Assignment history with suspended drivers' open bookings closed."""
-    return _asset_history(fleet_run(spark, folder))
+    return _asset_history(fleet_run(spark, folder, config))
 
 
-def active_fleet_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def active_fleet_snapshot(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Open assignments per model at the processing time."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return fleet.active_fleet_snapshot(_asset_history(run), _registry(run), run.config)
 
 
-def active_fleet_daily_series(spark: SparkSession, folder: str) -> DataFrame:
+def active_fleet_daily_series(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Assignments active at each day's end of the calendar year, per model."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return fleet.active_fleet_daily_series(_history(run), _registry(run), run.config)
 
 
 # ---- fuel audit -------------------------------------------------------------------------------
 
-def odometer_deltas(spark: SparkSession, folder: str) -> DataFrame:
+def odometer_deltas(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distance driven between consecutive refuels of each vehicle."""
-    return _odometer_deltas(fleet_run(spark, folder))
+    return _odometer_deltas(fleet_run(spark, folder, config))
 
 
-def service_exclusion_days(spark: SparkSession, folder: str) -> DataFrame:
+def service_exclusion_days(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Days excluded from the fuel audit, fleet-wide and per vehicle."""
-    return _exclusions(fleet_run(spark, folder))
+    return _exclusions(fleet_run(spark, folder, config))
 
 
-def daily_fuel_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+def daily_fuel_efficiency(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Km per litre per vehicle and working day."""
-    return _daily_efficiency(fleet_run(spark, folder))
+    return _daily_efficiency(fleet_run(spark, folder, config))
 
 
-def fuel_efficiency_audit(spark: SparkSession, folder: str) -> DataFrame:
+def fuel_efficiency_audit(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Vehicle-days flagged when efficiency falls more than the allowed drop below rated KMPL."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return fuel_audit.fuel_efficiency_audit(_daily_efficiency(run), _registry(run), _calendar(run), run.config)
 
 
@@ -412,14 +411,14 @@ def _all_rejects(run: FleetRun) -> dict[str, DataFrame]:
     }
 
 
-def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_reason_counts(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rejected rows per feed and reason across all cleaning jobs."""
-    return quality_report.quarantine_reason_counts(_all_rejects(fleet_run(spark, folder)))
+    return quality_report.quarantine_reason_counts(_all_rejects(fleet_run(spark, folder, config)))
 
 
-def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+def cleaning_stage_counts(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows read, quarantined and kept per feed."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     inputs = {"vehicles": run.feed("vehicle_feed"), "assignments": run.feed("assignment_feed"),
               "fuel": run.feed("fuel_feed"), "maintenance": run.feed("service_feed"),
               "zones": run.feed("zone_feed"), "telemetry": run.feed("ping_messages")}
@@ -428,14 +427,14 @@ def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_report.cleaning_stage_counts(inputs, _all_rejects(run), outputs)
 
 
-def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_keys_report(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keys held by more than one row within a batch."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return quality_report.duplicate_keys_report(run.feed("vehicle_feed"), run.feed("fuel_feed"),
                                                 zones.parse_zone_records(run.feed("zone_feed")))
 
 
-def orphan_vin_rows(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_vin_rows(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows failing only because their vehicle is not registered."""
-    run = fleet_run(spark, folder)
+    run = fleet_run(spark, folder, config)
     return quality_report.orphan_vin_rows(_fuel(run)[1], _checked_bookings(run))

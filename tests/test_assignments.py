@@ -1,7 +1,6 @@
 import random
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from convoy.plans import assignments
 from convoy.session import materialize

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from convoy.config import DEFAULT_CONFIG, FleetConfig
-from convoy.plans import (assignments, calendar, fleet, fuel, fuel_audit, maintenance, quality_report, safety,
-                          telemetry, vehicles, violations, zones)
+from convoy.plans import (assignments, calendar, fleet, fuel, fuel_audit, maintenance, operations, quality_report,
+                          safety, telemetry, vehicles, violations, zones)
 from convoy.plans.context import FleetRun
 from convoy.session import materialize
 
@@ -438,3 +438,18 @@ def orphan_vin_rows(spark: SparkSession, folder: str, config: FleetConfig = DEFA
     """Rows failing only because their vehicle is not registered."""
     run = fleet_run(spark, folder, config)
     return quality_report.orphan_vin_rows(_fuel(run)[1], _checked_bookings(run))
+
+
+# ---- operations -------------------------------------------------------------------------------
+
+def fleet_utilization_by_region(spark: SparkSession, folder: str,
+                                config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Booked vehicle-days and distinct vehicles per region, model and month."""
+    run = fleet_run(spark, folder, config)
+    return operations.fleet_utilization_by_region(_history(run), _registry(run), run.config)
+
+
+def driver_speeding_streaks(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Runs of consecutive speeding pings per driver and day."""
+    run = fleet_run(spark, folder, config)
+    return operations.driver_speeding_streaks(_telemetry(run)[0], run.config)

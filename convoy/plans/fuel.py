@@ -54,7 +54,9 @@ def fuel_rules(config: FleetConfig = DEFAULT_CONFIG) -> list[Rule]:
 def deduplicated_fuel(feed: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows with their rule reasons and ``_keep``: the one row kept per (file, transaction id)."""
     checked = fuel_rows(feed).withColumn("corruption_reason", validate_all(fuel_rules(config)))
-    order = [F.col("corruption_reason").isNotNull().asc()] + null_safe_asc(*("c_" + c for c in FUEL_COLUMNS))
+    # Valid rows first, then the parsed values, then the raw texts (NULLs last).
+    order = [F.col("corruption_reason").isNotNull().asc()] + null_safe_asc(
+        "vin_u", "liters", "odometer", "ts", *FUEL_COLUMNS)
     return first_per_key(checked, ["source_file", "txn"], order, "_keep")
 
 

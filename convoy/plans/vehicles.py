@@ -76,7 +76,9 @@ def vehicle_rules(config: FleetConfig = DEFAULT_CONFIG) -> list[Rule]:
 
 
 def _choice_order() -> list[Column]:
-    return [F.col("corruption_reason").isNotNull().asc()] + null_safe_asc(*("c_" + c for c in VEHICLE_COLUMNS))
+    """Valid rows first, then the cleaned values, then the raw texts (NULLs last) so the choice is deterministic."""
+    cleaned = ("c_vin", "c_model", "c_mfg_year", "c_fuel_type", "own_kmpl")
+    return [F.col("corruption_reason").isNotNull().asc()] + null_safe_asc(*cleaned, *VEHICLE_COLUMNS)
 
 
 def judge_vehicle_batch(batch: DataFrame, registry: DataFrame, config: FleetConfig) -> DataFrame:

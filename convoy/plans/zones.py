@@ -55,7 +55,7 @@ def zone_rules() -> list[Rule]:
 
 def judge_zones(feed: DataFrame) -> DataFrame:
     checked = zone_fields(feed).withColumn("corruption_reason", validate_all(zone_rules()))
-    order = [F.col("corruption_reason").isNotNull().asc()] + null_safe_asc(*ZONE_FIELDS)
+    order = [F.col("corruption_reason").isNotNull().asc()] + null_safe_asc(*ZONE_FIELDS, "zone_json")
     chosen = first_per_key(checked, [F.upper("zone_name")], order, "_keep")
     return chosen.withColumn("corruption_reason",
                              F.when(F.col("_keep"), F.col("corruption_reason")).otherwise(F.lit(DUPLICATE_ZONE)))

@@ -86,3 +86,16 @@ def point_in_interval(points: DataFrame, intervals: DataFrame, keys: Sequence[st
     cond += [F.col("i." + start) <= F.col("p." + at),
              F.col("i." + end).isNull() | (F.col("p." + at) <= F.col("i." + end))]
     return p.join(i, cond, how)
+
+
+def open_assignments(df: DataFrame, by: str = "end") -> DataFrame:
+    """Current rows: by ``status`` IN-TRANSIT, or by a NULL ``end_date``."""
+    if by == "status":
+        return df.filter(F.col("status") == IN_TRANSIT)
+    return df.filter(F.col("end_date").isNull())
+
+
+def expand_days(df: DataFrame, first: str, bound: str, out: str) -> DataFrame:
+    """One row per day in [first, bound); callers filter out empty spans first, since a
+    descending sequence would count down."""
+    return df.withColumn(out, F.explode(F.sequence(F.col(first), F.date_sub(F.col(bound), 1))))

@@ -52,3 +52,47 @@ def previous_in_order(df: DataFrame, keys: Sequence[Column | str], order: Sequen
 def null_safe_asc(*cols: str) -> list[Column]:
     """Ascending sort keys with NULLs last."""
     return [F.col(c).asc_nulls_last() for c in cols]
+
+
+def require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop rows lacking any of ``cols``."""
+    return df.dropna(subset=list(cols))
+
+
+def flag_unregistered(df: DataFrame, registry: DataFrame, key: str, reason_col: str, message: str,
+                      registry_key: str = "vin") -> DataFrame:
+    """Keep-registered and reject-unregistered in one left join: a row that passed every
+    other check but whose ``key`` is not in ``registry`` gets ``message`` as its only reason.
+
+    The registry holds one row per key, so the join never multiplies rows.
+    """
+    known = registry.select(F.col(registry_key).alias(key), F.lit(True).alias("_registered"))
+    joined = df.join(known, key, "left")
+    unregistered = F.col(reason_col).isNull() & F.col("_registered").isNull()
+    return joined.withColumn(reason_col, F.when(unregistered, F.lit(message)).otherwise(F.col(reason_col))).drop(
+        "_registered")
+
+
+def split_by_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key is not in ``keys_df``, rows whose key is)."""
+    return df.join(keys_df, list(keys), "left_anti"), df.join(keys_df, list(keys), "left_semi")
+
+
+def stamp(df: DataFrame, name: str, instant) -> DataFrame:
+    """Add a constant processing time (``ingestion_time``, ``snapshot_time``...)."""
+    return df.withColumn(name, F.lit(instant).cast("timestamp"))
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Select the schema's columns in order, converting each with ``try_cast`` (NULL when it does not fit)."""
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def row_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Row totals per ``by`` in one aggregation (one job for all groups)."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def preview(df: DataFrame, n: int = 20, order: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, optionally in ``order`` (a top-n sort, not a full one)."""
+    return (df.orderBy(*order) if order else df).limit(n)

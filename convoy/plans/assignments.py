@@ -17,10 +17,10 @@ from convoy.config import DEFAULT_CONFIG, SENTINELS, FleetConfig
 from convoy.functions.parse import parse_decimal_comma, parse_epoch_seconds
 from convoy.functions.rules import Rule, validate_all
 from convoy.functions.text import clean_columns
-from convoy.operators.intervals import (alignment_removes, latest_version, overlap_losers, scd2_align,
-                                        status_of, upsert)
+from convoy.operators.intervals import (alignment_removes, latest_version, open_assignments, overlap_losers,
+                                        scd2_align, status_of, upsert)
 from convoy.operators.chain_fold import FOLD_SCHEMA, fold_vehicle_bookings
-from convoy.operators.quality import first_per_key
+from convoy.operators.quality import first_per_key, flag_unregistered, split_by_keys
 from convoy.session import materialize
 
 RAW_COLUMNS = ("vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate")
@@ -66,11 +66,7 @@ def parsed_bookings(feed: DataFrame) -> DataFrame:
 def checked_bookings(feed: DataFrame, registry: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every booking row with its first-stage reason: row rules, then registry membership."""
     rows = parsed_bookings(feed).withColumn("reason", validate_all(assignment_rules(config)))
-    known = registry.select("vin", F.lit(True).alias("_registered"))
-    joined = rows.join(known, "vin", "left")
-    unregistered = F.col("reason").isNull() & F.col("_registered").isNull()
-    return joined.withColumn("reason", F.when(unregistered, F.lit(UNREGISTERED)).otherwise(F.col("reason"))).drop(
-        "_registered")
+    return flag_unregistered(rows, registry, "vin", "reason", UNREGISTERED)
 
 
 def assignment_row_checks(checked: DataFrame) -> DataFrame:
@@ -89,7 +85,7 @@ def file_overlap_losers(checked: DataFrame) -> DataFrame:
 
 def contest_winners(checked: DataFrame, losers: DataFrame) -> DataFrame:
     """Candidates whose key did not lose in its file."""
-    return candidates(checked).join(losers, list(FILE_BOOKING_KEY), "left_anti")
+    return split_by_keys(candidates(checked), losers, FILE_BOOKING_KEY)[0]
 
 
 def per_file_choice(df: DataFrame) -> DataFrame:
@@ -188,7 +184,7 @@ def reject_rows(checked: DataFrame, losers: DataFrame, removed: DataFrame) -> Da
     raw = ["raw_" + c for c in RAW_COLUMNS]
     first = checked.filter(F.col("reason").isNotNull()).select(*raw, "source_file",
                                                               F.col("reason").alias("corruption_reason"))
-    lost = candidates(checked).join(losers, list(FILE_BOOKING_KEY), "left_semi").select(
+    lost = split_by_keys(candidates(checked), losers, FILE_BOOKING_KEY)[1].select(
         *raw, "source_file", F.lit(OVERLAP_LOSER).alias("corruption_reason"))
     misaligned = removed.select(*raw, "source_file", F.lit(MISALIGNED).alias("corruption_reason"))
     out = first.unionByName(lost).unionByName(misaligned)
@@ -207,7 +203,7 @@ def clean_assignments(feed: DataFrame, registry: DataFrame, config: FleetConfig
 
 def latest_open_assignment(history: DataFrame) -> DataFrame:
     """Each vehicle's open booking with the latest start (ties: smallest driver id)."""
-    open_rows = history.filter(F.col("status") == "IN-TRANSIT")
+    open_rows = open_assignments(history, by="status")
     latest = latest_version(open_rows, ["vin"], [F.col("start_date").desc(), F.col("driver_id").asc()])
     return latest.select("vin", "driver_id", "start_date", "daily_rate")
 

@@ -13,7 +13,7 @@ from convoy.config import DEFAULT_CONFIG, SENTINELS, FleetConfig
 from convoy.functions.parse import parse_decimal_comma, parse_mixed_timestamp
 from convoy.functions.rules import Rule, add_reason, validate_all
 from convoy.functions.text import clean_columns
-from convoy.operators.quality import first_per_key, null_safe_asc
+from convoy.operators.quality import first_per_key, flag_unregistered, null_safe_asc, stamp
 
 FUEL_COLUMNS = ("transaction_id", "vin", "fuel_liters", "odometer_reading", "timestamp")
 # Transaction ids: TXN_ and seven digits, case-sensitive.
@@ -77,11 +77,7 @@ def judge_fuel(feed: DataFrame, registry: DataFrame, config: FleetConfig = DEFAU
     reason = F.when(F.col("_keep"), add_reason(F.col("corruption_reason"), too_close, GAP_REASON)).otherwise(
         F.lit(DUPLICATE_TXN))
     tagged = gaps.withColumn("corruption_reason", reason)
-    known = registry.select(F.col("vin").alias("vin_u"), F.lit(True).alias("_registered"))
-    joined = tagged.join(known, "vin_u", "left")
-    unregistered = F.col("corruption_reason").isNull() & F.col("_registered").isNull()
-    return joined.withColumn("corruption_reason",
-                             F.when(unregistered, F.lit(UNREGISTERED)).otherwise(F.col("corruption_reason")))
+    return flag_unregistered(tagged, registry, "vin_u", "corruption_reason", UNREGISTERED)
 
 
 def clean_fuel(feed: DataFrame, registry: DataFrame,
@@ -90,10 +86,9 @@ def clean_fuel(feed: DataFrame, registry: DataFrame,
     judged = judge_fuel(feed, registry, config)
     accepted = judged.filter(F.col("corruption_reason").isNull())
     first = first_per_key(accepted, ["txn"], [F.col("source_file").asc()], "_first").filter("_first")
-    clean = first.select(
+    clean = stamp(first.select(
         F.col("txn").alias("transaction_id"), F.col("vin_u").alias("vin"), F.col("liters").alias("fuel_liters"),
-        F.col("odometer").alias("odometer_reading"), F.col("ts").alias("timestamp"),
-        F.lit(config.as_of).cast("timestamp").alias("ingestion_time"))
+        F.col("odometer").alias("odometer_reading"), F.col("ts").alias("timestamp")), "ingestion_time", config.as_of)
     rejects = judged.filter(F.col("corruption_reason").isNotNull()).select(*FUEL_COLUMNS, "source_file",
                                                                         "corruption_reason")
     return clean, rejects

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convoy.config import DEFAULT_CONFIG, FleetConfig
 from convoy.functions.parse import format_plain_decimal, month_of
+from convoy.operators.intervals import expand_days
 
 MONEY = "decimal(20,2)"
 SUSPENDED = "SUSPENDED"
@@ -74,11 +75,18 @@ def payable_assignment_days(history: DataFrame, suspensions: DataFrame,
     spans = joined.withColumns({"_first": first, "_bound": bound}).withColumn(
         "_days", F.datediff("_bound", "_first"))
     payable = spans.filter((F.col("_days") > 0) & (F.col("_days") < config.max_paid_days))
-    days = payable.withColumn("driven_date", F.explode(F.sequence(F.col("_first"), F.date_sub("_bound", 1))))
+    days = expand_days(payable, "_first", "_bound", "driven_date")
     return days.select("driver_id", "vin", "start_date", "driven_date", month_of("driven_date").alias("month"),
                        "daily_rate")
 
 
+def daily_deduction(rate: Column, strikes: Column, share: str = "0.05") -> Column:
+    """min(rate, rate x strikes x share) in exact decimals; 0 without strikes."""
+    exact = rate.cast("decimal(38,6)")
+    cut = (rate * strikes.cast("decimal(20,0)") * F.lit(Decimal(share))).cast("decimal(38,6)")
+    return F.when(strikes == 0, F.lit(Decimal("0")).cast("decimal(38,6)")).otherwise(F.least(exact, cut))
+
+
 def daily_earnings_exact(paid_days: DataFrame, kept_daily: DataFrame,
                          config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per driver and paid day, in decimals: gross rate, strikes, deduction and net."""
@@ -87,11 +95,8 @@ def daily_earnings_exact(paid_days: DataFrame, kept_daily: DataFrame,
     strikes = kept_daily.select("driver_id", F.col("violation_date").alias("driven_date"), "daily_strike_count")
     joined = gross.join(strikes, ["driver_id", "driven_date"], "left").withColumn(
         "daily_strike_count", F.coalesce("daily_strike_count", F.lit(0)).cast("long"))
-    share = F.col("daily_rate") * F.col("daily_strike_count").cast("decimal(20,0)") * F.lit(
-        Decimal(config.deduction_per_strike))
-    deduction = F.when(F.col("daily_strike_count") == 0, F.lit(Decimal("0")).cast(MONEY)).otherwise(
-        F.least(F.col("daily_rate").cast("decimal(38,6)"), share.cast("decimal(38,6)")))
-    return joined.withColumn("daily_deduction", deduction.cast("decimal(38,6)")).withColumn(
+    deduction = daily_deduction(F.col("daily_rate"), F.col("daily_strike_count"), config.deduction_per_strike)
+    return joined.withColumn("daily_deduction", deduction).withColumn(
         "daily_earning", F.col("daily_rate").cast("decimal(38,6)") - F.col("daily_deduction"))
 
 

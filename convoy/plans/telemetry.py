@@ -107,11 +107,15 @@ def silver_rows(matched: DataFrame) -> DataFrame:
     return telemetry_table(chosen.filter("_keep"))
 
 
+def speed_flag(speed: Column, limit: int = DEFAULT_CONFIG.speed_limit) -> Column:
+    """HIGH above the limit, else NORMAL (a NULL speed is NORMAL)."""
+    return F.when(speed > limit, F.lit("HIGH")).otherwise(F.lit("NORMAL"))
+
+
 def telemetry_table(rows: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
-    speed_flag = F.when(F.col("speed") > config.speed_limit, F.lit("HIGH")).otherwise(F.lit("NORMAL"))
     return rows.select(
         F.col("vin_n").alias("vin"), F.col("driver_n").alias("driver_id"), "speed", "lat", "long",
-        F.col("ts").alias("event_timestamp"), speed_flag.alias("speed_flag"),
+        F.col("ts").alias("event_timestamp"), speed_flag(F.col("speed"), config.speed_limit).alias("speed_flag"),
         day_text("ts").alias("event_date"), month_of("ts").alias("month"))
 
 

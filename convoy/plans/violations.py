@@ -63,3 +63,12 @@ def zone_violation_summary(violations: DataFrame) -> DataFrame:
         F.countDistinct("vin").alias("vehicles"),
         F.countDistinct("driver_id").alias("drivers"),
         F.sum("speed_violation_flag").cast("long").alias("speeding"))
+
+
+def attach_current_rate(pings: DataFrame, current: DataFrame) -> DataFrame:
+    """Each ping with its vehicle's current daily rate (from the latest open assignment).
+
+    The same rate serves every ping of the vehicle, whatever its time: this is
+    not an as-of lookup.  ``current`` holds one row per vehicle.
+    """
+    return pings.join(current.select("vin", "daily_rate"), "vin", "left")

@@ -12,6 +12,15 @@ from convoy.sources import storage
 
 SUMMARY_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
+# Marts published to the warehouse database, with their SQL table names.
+PUBLISHED = {
+    "violation_events": "violation_events",
+    "driver_safety_status": "driver_safety_status",
+    "fact_asset_history": "vehicle_driver_history",
+    "active_fleet_snapshot": "active_fleet_snapshot",
+    "fact_fuel_efficiency_audit": "fact_fuel_efficiency_audit",
+}
+
 # Tables in dependency order with their layout: (name, query, partition columns, versioned replace).
 OUTPUTS = (
     ("vehicle_registry", queries.clean_vehicles, ("mfg_year",), False),
@@ -34,13 +43,15 @@ OUTPUTS = (
 )
 
 
-def daily_fleet_refresh(spark: SparkSession, folder: str, warehouse: str,
-                        config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+def daily_fleet_refresh(spark: SparkSession, folder: str, warehouse: str, config: FleetConfig = DEFAULT_CONFIG,
+                        jdbc: tuple[str, dict[str, str]] | None = None) -> DataFrame:
     """Write every silver table, mart and the driver reports under ``warehouse``; returns row counts.
 
     Each table is built once (checkpointed) and then both counted and written,
     so a count never re-runs the job.  Partitioned marts replace only the
-    partitions they hold (the fleet snapshot keeps earlier dates).
+    partitions they hold (the fleet snapshot keeps earlier dates).  With
+    ``jdbc`` = (url, connection properties) the marts are also published to the
+    warehouse database, replacing each table even when the result is empty.
     """
     run = FleetRun.of(spark, folder, config)
     counts = []
@@ -49,8 +60,12 @@ def daily_fleet_refresh(spark: SparkSession, folder: str, warehouse: str,
         target = "{}/{}".format(warehouse.rstrip("/"), name)
         if versioned:
             storage.replace_table(df, target)
+        elif name == "telemetry_quarantine":
+            storage.quarantine_partitioned(df, target)
         else:
             storage.replace_partitioned(df, target, by, only_present=(name == "active_fleet_snapshot"))
+        if jdbc is not None and name in PUBLISHED:
+            storage.publish_jdbc(df, jdbc[0], PUBLISHED[name], jdbc[1])
         counts.append((name, df.count()))
     reports = queries.driver_reports(run.spark, folder, config)
     storage.write_keyed_text(reports, "{}/driver_reports".format(warehouse.rstrip("/")), ["month", "driver_id"],

@@ -34,12 +34,24 @@ def split_valid(df: DataFrame, reason_col: str = "corruption_reason") -> tuple[D
     return df.filter(F.col(reason_col).isNull()), df.filter(F.col(reason_col).isNotNull())
 
 
-def group_cap(df: DataFrame, keys: Sequence[Column | str], limit: int, reason_col: str,
-              message: str) -> DataFrame:
+def with_group_size(df: DataFrame, keys: Sequence[str], name: str = "_group_size") -> DataFrame:
+    """Add the row count of each row's group (NULL keys form one group).
+
+    Counting is a partial aggregation, so a hot group is combined before the
+    shuffle; the counts are joined back with null-safe equality, one row per
+    group, so the join never multiplies rows.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    renamed = sizes.select(*[F.col(k).alias("_k_" + k) for k in keys], name)
+    cond = [df[k].eqNullSafe(renamed["_k_" + k]) for k in keys]
+    return df.join(renamed, cond, "inner").drop(*["_k_" + k for k in keys])
+
+
+def group_cap(df: DataFrame, keys: Sequence[str], limit: int, reason_col: str, message: str) -> DataFrame:
     """Append ``message`` to every row of a group holding more than ``limit`` rows."""
-    w = Window.partitionBy(*keys)
-    size = F.count(F.lit(1)).over(w)
-    return df.withColumn(reason_col, add_reason(F.col(reason_col), size > limit, message))
+    sized = with_group_size(df, keys, "_group_size")
+    return sized.withColumn(reason_col, add_reason(F.col(reason_col), F.col("_group_size") > limit, message)).drop(
+        "_group_size")
 
 
 def previous_in_order(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column],

@@ -10,7 +10,7 @@ because alignment removes rows for good, so the result depends on the order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoy.config import DEFAULT_CONFIG, SENTINELS, FleetConfig
@@ -20,7 +20,7 @@ from convoy.functions.text import clean_columns
 from convoy.operators.intervals import (alignment_removes, latest_version, open_assignments, overlap_losers,
                                         scd2_align, status_of, upsert)
 from convoy.operators.chain_fold import FOLD_SCHEMA, fold_vehicle_bookings
-from convoy.operators.quality import first_per_key, flag_unregistered, split_by_keys
+from convoy.operators.quality import first_per_key, flag_unregistered, split_by_keys, with_group_size
 from convoy.session import materialize
 
 RAW_COLUMNS = ("vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate")
@@ -150,7 +150,7 @@ def fold_by_vehicle(chosen: DataFrame, history: DataFrame | None = None,
     rows = incoming
     if history is not None:
         rows = history.select(*STATE_COLUMNS).withColumn("fold_key", F.lit("")).unionByName(incoming)
-    sized = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("vin")))
+    sized = with_group_size(rows, ["vin"], "_n")
     normal = sized.filter(F.col("_n") <= hot_bookings).drop("_n")
     hot = materialize(sized.filter(F.col("_n") > hot_bookings).drop("_n"))
     prepared = normal.select(

@@ -21,6 +21,35 @@ def first_per_key(df: DataFrame, keys: Sequence[Column | str], order: Sequence[C
     return df.withColumn(flag, F.row_number().over(w) == 1)
 
 
+def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str, bool]]) -> DataFrame:
+    """One row per key: the first in ``order``, as a partial aggregation (losers are dropped).
+
+    ``order`` lists (column, "asc" or "desc", nulls_last).  Descending order is
+    supported for numeric, date and timestamp columns.  The winner is the
+    minimum of a struct of sort keys carrying the row, so Spark combines each
+    group map-side before the shuffle: a key held by a third of all rows (a
+    payload sent over and over) costs no more than any other key.  Rows equal
+    in every sort key and column are interchangeable, so ties need no id.
+    """
+    fields = []
+    for i, (name, direction, nulls_last) in enumerate(order):
+        col = F.col(name)
+        dtype = df.schema[name].dataType.simpleString()
+        if direction == "desc":
+            if dtype == "timestamp":
+                col = -F.unix_micros(col)
+            elif dtype == "date":
+                col = -F.unix_date(col)
+            else:
+                col = -col
+        flag = col.isNull() if nulls_last else col.isNotNull()
+        fields += [flag.alias("_o{}n".format(i)), col.alias("_o{}".format(i))]
+    payload = [c for c in df.columns if c not in keys]
+    others = F.struct(*[F.col(c) for c in payload]).alias("_row")
+    best = df.groupBy(*keys).agg(F.min(F.struct(*fields, others)).alias("_best"))
+    return best.select(*keys, *[F.col("_best._row." + c).alias(c) for c in payload]).select(*df.columns)
+
+
 def tag_duplicates(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column],
                    reason_col: str, message: str) -> DataFrame:
     """Keep one row per key; every other row's reason becomes ``message`` alone."""

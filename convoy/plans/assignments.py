@@ -20,7 +20,7 @@ from convoy.functions.text import clean_columns
 from convoy.operators.intervals import (alignment_removes, latest_version, open_assignments, overlap_losers,
                                         scd2_align, status_of, upsert)
 from convoy.operators.chain_fold import FOLD_SCHEMA, fold_vehicle_bookings
-from convoy.operators.quality import first_per_key, flag_unregistered, split_by_keys, with_group_size
+from convoy.operators.quality import flag_unregistered, pick_first, split_by_keys, with_group_size
 from convoy.session import materialize
 
 RAW_COLUMNS = ("vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate")
@@ -90,8 +90,8 @@ def contest_winners(checked: DataFrame, losers: DataFrame) -> DataFrame:
 
 def per_file_choice(df: DataFrame) -> DataFrame:
     """One row per key within each file: highest rate, then smallest end, then region."""
-    order = [F.col("daily_rate").desc(), F.col("end_date").asc_nulls_last(), F.col("region").asc_nulls_last()]
-    return first_per_key(df, list(FILE_BOOKING_KEY), order, "_keep").filter("_keep").drop("_keep")
+    order = [("daily_rate", "desc", True), ("end_date", "asc", True), ("region", "asc", True)]
+    return pick_first(df, list(FILE_BOOKING_KEY), order)
 
 
 def assignment_upsert(winners: DataFrame) -> DataFrame:
@@ -204,8 +204,8 @@ def clean_assignments(feed: DataFrame, registry: DataFrame, config: FleetConfig
 def latest_open_assignment(history: DataFrame) -> DataFrame:
     """Each vehicle's open booking with the latest start (ties: smallest driver id)."""
     open_rows = open_assignments(history, by="status")
-    latest = latest_version(open_rows, ["vin"], [F.col("start_date").desc(), F.col("driver_id").asc()])
-    return latest.select("vin", "driver_id", "start_date", "daily_rate")
+    slim = open_rows.select("vin", "driver_id", "start_date", "daily_rate")
+    return pick_first(slim, ["vin"], [("start_date", "desc", True), ("driver_id", "asc", True)])
 
 
 def parse_epoch_times(feed: DataFrame) -> DataFrame:

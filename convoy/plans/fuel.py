@@ -13,7 +13,7 @@ from convoy.config import DEFAULT_CONFIG, SENTINELS, FleetConfig
 from convoy.functions.parse import parse_decimal_comma, parse_mixed_timestamp
 from convoy.functions.rules import Rule, add_reason, validate_all
 from convoy.functions.text import clean_columns
-from convoy.operators.quality import first_per_key, flag_unregistered, null_safe_asc, stamp
+from convoy.operators.quality import first_per_key, flag_unregistered, null_safe_asc, pick_first, stamp
 
 FUEL_COLUMNS = ("transaction_id", "vin", "fuel_liters", "odometer_reading", "timestamp")
 # Transaction ids: TXN_ and seven digits, case-sensitive.
@@ -85,7 +85,8 @@ def clean_fuel(feed: DataFrame, registry: DataFrame,
     """(one row per accepted transaction id, earliest file first; rejects with raw columns)."""
     judged = judge_fuel(feed, registry, config)
     accepted = judged.filter(F.col("corruption_reason").isNull())
-    first = first_per_key(accepted, ["txn"], [F.col("source_file").asc()], "_first").filter("_first")
+    slim = accepted.select("txn", "source_file", "vin_u", "liters", "odometer", "ts")
+    first = pick_first(slim, ["txn"], [("source_file", "asc", True)])
     clean = stamp(first.select(
         F.col("txn").alias("transaction_id"), F.col("vin_u").alias("vin"), F.col("liters").alias("fuel_liters"),
         F.col("odometer").alias("odometer_reading"), F.col("ts").alias("timestamp")), "ingestion_time", config.as_of)

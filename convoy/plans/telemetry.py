@@ -16,7 +16,7 @@ from convoy.functions.parse import day_text, month_of, parse_iso_timestamp
 from convoy.functions.rules import Rule, validate_first
 from convoy.functions.text import normalize_id
 from convoy.operators.intervals import point_in_interval
-from convoy.operators.quality import first_per_key, null_safe_asc
+from convoy.operators.quality import pick_first
 
 PING_FIELDS = ("vin", "driver_id", "speed", "lat", "long", "event_timestamp")
 PING_VIN_PATTERN = r"^[A-Z0-9]{8}$"
@@ -103,8 +103,9 @@ def match_pings(valid: DataFrame, history: DataFrame, how: str = "left_semi") ->
 
 def silver_rows(matched: DataFrame) -> DataFrame:
     """One ping per (vin, event time): smallest (driver, speed, lat, long), NULLs last."""
-    chosen = first_per_key(matched, ["vin_n", "ts"], null_safe_asc("driver_n", "speed", "lat", "long"), "_keep")
-    return telemetry_table(chosen.filter("_keep"))
+    slim = matched.select("vin_n", "ts", "driver_n", "speed", "lat", "long")
+    order = [(c, "asc", True) for c in ("driver_n", "speed", "lat", "long")]
+    return telemetry_table(pick_first(slim, ["vin_n", "ts"], order))
 
 
 def speed_flag(speed: Column, limit: int = DEFAULT_CONFIG.speed_limit) -> Column:

@@ -50,6 +50,32 @@ def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, st
     return best.select(*keys, *[F.col("_best._row." + c).alias(c) for c in payload]).select(*df.columns)
 
 
+ROW_ID = "_row_id"
+
+
+def with_row_id(df: DataFrame) -> DataFrame:
+    """Add a unique row id and checkpoint, so the id stays the same if a task is recomputed."""
+    from convoy.session import materialize
+    return materialize(df.withColumn(ROW_ID, F.monotonically_increasing_id()))
+
+
+def tag_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str, bool]],
+              flag: str = "_keep") -> DataFrame:
+    """Mark with ``flag`` the one row per key that comes first in ``order``, keeping every row.
+
+    The winners come from :func:`pick_first` (a partial aggregation over the
+    sort keys and the row id), and are joined back on the unique row id, so a
+    key held by a third of the rows neither lands in one task nor skews the join.
+    A frame without the id column of :func:`with_row_id` gets one first.
+    """
+    if ROW_ID not in df.columns:
+        df = with_row_id(df)
+    order = list(order) + [(ROW_ID, "asc", True)]
+    winners = pick_first(df.select(*keys, *[c for c, _, _ in order]), keys, order)
+    marked = winners.select(ROW_ID, F.lit(True).alias(flag))
+    return df.join(marked, ROW_ID, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 def tag_duplicates(df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column],
                    reason_col: str, message: str) -> DataFrame:
     """Keep one row per key; every other row's reason becomes ``message`` alone."""

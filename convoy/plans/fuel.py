@@ -13,7 +13,7 @@ from convoy.config import DEFAULT_CONFIG, SENTINELS, FleetConfig
 from convoy.functions.parse import parse_decimal_comma, parse_mixed_timestamp
 from convoy.functions.rules import Rule, add_reason, validate_all
 from convoy.functions.text import clean_columns
-from convoy.operators.quality import first_per_key, flag_unregistered, null_safe_asc, pick_first, stamp
+from convoy.operators.quality import flag_unregistered, pick_first, stamp, tag_first, with_row_id
 
 FUEL_COLUMNS = ("transaction_id", "vin", "fuel_liters", "odometer_reading", "timestamp")
 # Transaction ids: TXN_ and seven digits, case-sensitive.
@@ -53,11 +53,11 @@ def fuel_rules(config: FleetConfig = DEFAULT_CONFIG) -> list[Rule]:
 
 def deduplicated_fuel(feed: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows with their rule reasons and ``_keep``: the one row kept per (file, transaction id)."""
-    checked = fuel_rows(feed).withColumn("corruption_reason", validate_all(fuel_rules(config)))
+    checked = with_row_id(fuel_rows(feed).withColumn("corruption_reason", validate_all(fuel_rules(config)))
+                          .withColumn("_invalid", F.col("corruption_reason").isNotNull()))
     # Valid rows first, then the parsed values, then the raw texts (NULLs last).
-    order = [F.col("corruption_reason").isNotNull().asc()] + null_safe_asc(
-        "vin_u", "liters", "odometer", "ts", *FUEL_COLUMNS)
-    return first_per_key(checked, ["source_file", "txn"], order, "_keep")
+    order = [(c, "asc", True) for c in ("_invalid", "vin_u", "liters", "odometer", "ts", *FUEL_COLUMNS)]
+    return tag_first(checked, ["source_file", "txn"], order, "_keep")
 
 
 def with_refuel_gaps(df: DataFrame) -> DataFrame:

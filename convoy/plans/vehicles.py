@@ -9,7 +9,7 @@ accepted rows replace the registry's rows for their VIN.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoy.config import DEFAULT_CONFIG, FUEL_TYPES, PLACEHOLDER_MODELS, VEHICLE_SENTINELS, FleetConfig
@@ -17,7 +17,7 @@ from convoy.functions.parse import parse_number_with_units
 from convoy.functions.rules import Rule, validate_all
 from convoy.functions.text import canonical_choice, clean_columns
 from convoy.operators.lookup import group_mode, impute_from_lookup
-from convoy.operators.quality import first_per_key, null_safe_asc
+from convoy.operators.quality import tag_first, with_row_id
 from convoy.schemas import VEHICLE_REGISTRY
 from convoy.session import materialize
 
@@ -75,18 +75,19 @@ def vehicle_rules(config: FleetConfig = DEFAULT_CONFIG) -> list[Rule]:
     ]
 
 
-def _choice_order() -> list[Column]:
-    """Valid rows first, then the cleaned values, then the raw texts (NULLs last) so the choice is deterministic."""
+def _choice_order() -> list[tuple[str, str, bool]]:
+    """Valid rows first, then the cleaned values, then the raw texts (NULLs last)."""
     cleaned = ("c_vin", "c_model", "c_mfg_year", "c_fuel_type", "own_kmpl")
-    return [F.col("corruption_reason").isNotNull().asc()] + null_safe_asc(*cleaned, *VEHICLE_COLUMNS)
+    return [("_invalid", "asc", True)] + [(c, "asc", True) for c in (*cleaned, *VEHICLE_COLUMNS)]
 
 
 def judge_vehicle_batch(batch: DataFrame, registry: DataFrame, config: FleetConfig) -> DataFrame:
     """Impute, validate and pick one row per upper-cased VIN for one file's rows."""
     lookup = kmpl_mode(kmpl_votes(batch).unionByName(registry_votes(registry)))
     imputed = impute_from_lookup(batch, lookup, ["model_key", "fuel_key"], "base_kmpl", "own_kmpl", "imputed_kmpl")
-    checked = imputed.withColumn("corruption_reason", validate_all(vehicle_rules(config)))
-    chosen = first_per_key(checked, ["source_file", F.upper("c_vin")], _choice_order(), "_keep")
+    checked = imputed.withColumn("corruption_reason", validate_all(vehicle_rules(config))).withColumns(
+        {"_invalid": F.col("corruption_reason").isNotNull(), "_vin_key": F.upper("c_vin")})
+    chosen = tag_first(checked, ["source_file", "_vin_key"], _choice_order(), "_keep")
     return chosen.withColumn("corruption_reason",
                              F.when(F.col("_keep"), F.col("corruption_reason")).otherwise(F.lit(DUPLICATE_VIN)))
 
@@ -129,7 +130,7 @@ def clean_vehicles(feed: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
                    registry: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Fold every vehicle file, in name order, into the registry: (registry, rejects)."""
     spark = feed.sparkSession
-    rows = materialize(vehicle_rows(feed))
+    rows = with_row_id(vehicle_rows(feed))
     registry = registry if registry is not None else empty_registry(spark)
     rejects = []
     for name in source_files(rows):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convoy.functions.rules import Rule, validate_all
-from convoy.operators.quality import first_per_key, null_safe_asc
+from convoy.operators.quality import tag_first, with_row_id
 
 ZONE_FIELDS = ("zone_name", "min_lat", "max_lat", "min_long", "max_long")
 BOUNDS = ("min_lat", "max_lat", "min_long", "max_long")
@@ -54,9 +54,10 @@ def zone_rules() -> list[Rule]:
 
 
 def judge_zones(feed: DataFrame) -> DataFrame:
-    checked = zone_fields(feed).withColumn("corruption_reason", validate_all(zone_rules()))
-    order = [F.col("corruption_reason").isNotNull().asc()] + null_safe_asc(*ZONE_FIELDS, "zone_json")
-    chosen = first_per_key(checked, [F.upper("zone_name")], order, "_keep")
+    checked = zone_fields(feed).withColumn("corruption_reason", validate_all(zone_rules())).withColumns(
+        {"_invalid": F.col("corruption_reason").isNotNull(), "_name_key": F.upper("zone_name")})
+    order = [(c, "asc", True) for c in ("_invalid", *ZONE_FIELDS, "zone_json")]
+    chosen = tag_first(with_row_id(checked), ["_name_key"], order, "_keep")
     return chosen.withColumn("corruption_reason",
                              F.when(F.col("_keep"), F.col("corruption_reason")).otherwise(F.lit(DUPLICATE_ZONE)))
 

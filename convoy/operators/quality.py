@@ -22,32 +22,23 @@ def first_per_key(df: DataFrame, keys: Sequence[Column | str], order: Sequence[C
 
 
 def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str, bool]]) -> DataFrame:
-    """One row per key: the first in ``order``, as a partial aggregation (losers are dropped).
-
-    ``order`` lists (column, "asc" or "desc", nulls_last).  Descending order is
-    supported for numeric, date and timestamp columns.  The winner is the
-    minimum of a struct of sort keys carrying the row, so Spark combines each
-    group map-side before the shuffle: a key held by a third of all rows (a
-    payload sent over and over) costs no more than any other key.  Rows equal
-    in every sort key and column are interchangeable, so ties need no id.
+    """One row per key: the first in ``order`` (losers are dropped).
+
+    ``order`` lists (column, "asc" or "desc", nulls_last).  Written as
+    ``row_number() = 1`` over the key, which Spark plans as a partial top-1
+    per key before the shuffle and a final one after it, so a key held by a
+    third of all rows (a payload sent over and over) is cut down map-side and
+    never reaches one task whole.
     """
-    fields = []
-    for i, (name, direction, nulls_last) in enumerate(order):
+    sort = []
+    for name, direction, nulls_last in order:
         col = F.col(name)
-        dtype = df.schema[name].dataType.simpleString()
         if direction == "desc":
-            if dtype == "timestamp":
-                col = -F.unix_micros(col)
-            elif dtype == "date":
-                col = -F.unix_date(col)
-            else:
-                col = -col
-        flag = col.isNull() if nulls_last else col.isNotNull()
-        fields += [flag.alias("_o{}n".format(i)), col.alias("_o{}".format(i))]
-    payload = [c for c in df.columns if c not in keys]
-    others = F.struct(*[F.col(c) for c in payload]).alias("_row")
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields, others)).alias("_best"))
-    return best.select(*keys, *[F.col("_best._row." + c).alias(c) for c in payload]).select(*df.columns)
+            sort.append(col.desc_nulls_last() if nulls_last else col.desc_nulls_first())
+        else:
+            sort.append(col.asc_nulls_last() if nulls_last else col.asc_nulls_first())
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
 ROW_ID = "_row_id"
@@ -63,9 +54,9 @@ def tag_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str
               flag: str = "_keep") -> DataFrame:
     """Mark with ``flag`` the one row per key that comes first in ``order``, keeping every row.
 
-    The winners come from :func:`pick_first` (a partial aggregation over the
-    sort keys and the row id), and are joined back on the unique row id, so a
-    key held by a third of the rows neither lands in one task nor skews the join.
+    The winners come from :func:`pick_first` (a top-1 per key that Spark
+    combines map-side), and are joined back on the unique row id, so a key held
+    by a third of the rows neither lands in one task nor skews the join.
     A frame without the id column of :func:`with_row_id` gets one first.
     """
     if ROW_ID not in df.columns:

@@ -2,7 +2,7 @@
 
 A rule is ``(reason, failed)``: ``failed`` is a boolean Column that is true when
 the row breaks the rule.  A NULL ``failed`` passes, so each rule only speaks
-about the values it can judge.
+about the values it can decide on.
 """
 
 from __future__ import annotations

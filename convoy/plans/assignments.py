@@ -223,7 +223,7 @@ def parse_decimal_comma_values(assignment_feed: DataFrame, fuel_feed: DataFrame)
     return distinct.select("raw_text", parse_decimal_comma("raw_text").alias("value"))
 
 
-# Reference statement (DuckDB dialect) of parse_epoch_times over the assignment_feed table.
+# Statement (DuckDB dialect) of what parse_epoch_times over the assignment_feed table returns.
 EPOCH_TIMES_SQL = r"""
 WITH t AS (SELECT unnest([start_timestamp, end_timestamp]) AS x FROM assignment_feed),
 c AS (SELECT DISTINCT trim(x) AS raw_text FROM t
@@ -234,7 +234,7 @@ SELECT raw_text,
 FROM s
 """
 
-# Reference statement (DuckDB dialect) of parse_decimal_comma_values over assignment_feed and fuel_feed.
+# Statement (DuckDB dialect) of what parse_decimal_comma_values over assignment_feed and fuel_feed returns.
 DECIMAL_COMMA_SQL = r"""
 WITH t AS (SELECT daily_rate AS x FROM assignment_feed UNION ALL SELECT fuel_liters AS x FROM fuel_feed),
 c AS (SELECT DISTINCT trim(x) AS raw_text FROM t

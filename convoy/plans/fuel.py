@@ -70,7 +70,7 @@ def with_refuel_gaps(df: DataFrame) -> DataFrame:
             .withColumn("gap_seconds", F.unix_seconds(F.col("ts")) - F.unix_seconds(F.col("prev_ts"))))
 
 
-def judge_fuel(feed: DataFrame, registry: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+def assess_fuel(feed: DataFrame, registry: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every fuel row with its final reason (NULL when accepted)."""
     gaps = with_refuel_gaps(deduplicated_fuel(feed, config))
     too_close = F.col("_in_gap") & (F.col("gap_seconds") < config.refuel_gap_seconds)
@@ -83,14 +83,14 @@ def judge_fuel(feed: DataFrame, registry: DataFrame, config: FleetConfig = DEFAU
 def clean_fuel(feed: DataFrame, registry: DataFrame,
                config: FleetConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
     """(one row per accepted transaction id, earliest file first; rejects with raw columns)."""
-    judged = judge_fuel(feed, registry, config)
-    accepted = judged.filter(F.col("corruption_reason").isNull())
+    assessed = assess_fuel(feed, registry, config)
+    accepted = assessed.filter(F.col("corruption_reason").isNull())
     slim = accepted.select("txn", "source_file", "vin_u", "liters", "odometer", "ts")
     first = pick_first(slim, ["txn"], [("source_file", "asc", True)])
     clean = stamp(first.select(
         F.col("txn").alias("transaction_id"), F.col("vin_u").alias("vin"), F.col("liters").alias("fuel_liters"),
         F.col("odometer").alias("odometer_reading"), F.col("ts").alias("timestamp")), "ingestion_time", config.as_of)
-    rejects = judged.filter(F.col("corruption_reason").isNotNull()).select(*FUEL_COLUMNS, "source_file",
+    rejects = assessed.filter(F.col("corruption_reason").isNotNull()).select(*FUEL_COLUMNS, "source_file",
                                                                         "corruption_reason")
     return clean, rejects
 

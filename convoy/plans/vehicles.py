@@ -81,7 +81,7 @@ def _choice_order() -> list[tuple[str, str, bool]]:
     return [("_invalid", "asc", True)] + [(c, "asc", True) for c in (*cleaned, *VEHICLE_COLUMNS)]
 
 
-def judge_vehicle_batch(batch: DataFrame, registry: DataFrame, config: FleetConfig) -> DataFrame:
+def assess_vehicle_batch(batch: DataFrame, registry: DataFrame, config: FleetConfig) -> DataFrame:
     """Impute, validate and pick one row per upper-cased VIN for one file's rows."""
     lookup = kmpl_mode(kmpl_votes(batch).unionByName(registry_votes(registry)))
     imputed = impute_from_lookup(batch, lookup, ["model_key", "fuel_key"], "base_kmpl", "own_kmpl", "imputed_kmpl")
@@ -103,18 +103,18 @@ def registry_rows(accepted: DataFrame) -> DataFrame:
     )
 
 
-def reject_rows(judged: DataFrame) -> DataFrame:
-    return judged.filter(F.col("corruption_reason").isNotNull()).select(*VEHICLE_COLUMNS, "source_file",
+def reject_rows(assessed: DataFrame) -> DataFrame:
+    return assessed.filter(F.col("corruption_reason").isNotNull()).select(*VEHICLE_COLUMNS, "source_file",
                                                                       "corruption_reason")
 
 
 def apply_vehicle_file(registry: DataFrame, batch: DataFrame,
                        config: FleetConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
     """One file against the registry so far: (new registry, the file's rejects)."""
-    judged = judge_vehicle_batch(batch, registry, config)
-    accepted = registry_rows(judged.filter(F.col("corruption_reason").isNull()))
+    assessed = assess_vehicle_batch(batch, registry, config)
+    accepted = registry_rows(assessed.filter(F.col("corruption_reason").isNull()))
     kept = registry.join(accepted.select("vin"), "vin", "left_anti")
-    return kept.unionByName(accepted), reject_rows(judged)
+    return kept.unionByName(accepted), reject_rows(assessed)
 
 
 def empty_registry(spark) -> DataFrame:
@@ -134,11 +134,11 @@ def clean_vehicles(feed: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
     registry = registry if registry is not None else empty_registry(spark)
     rejects = []
     for name in source_files(rows):
-        judged = materialize(judge_vehicle_batch(rows.filter(F.col("source_file") == name), registry, config))
-        accepted = registry_rows(judged.filter(F.col("corruption_reason").isNull()))
+        assessed = materialize(assess_vehicle_batch(rows.filter(F.col("source_file") == name), registry, config))
+        accepted = registry_rows(assessed.filter(F.col("corruption_reason").isNull()))
         merged = registry.join(accepted.select("vin"), "vin", "left_anti").unionByName(accepted)
         registry = materialize(merged.coalesce(spark.sparkContext.defaultParallelism))
-        rejects.append(reject_rows(judged))
+        rejects.append(reject_rows(assessed))
     all_rejects = rejects[0] if rejects else reject_rows(
         rows.withColumn("corruption_reason", F.lit(None).cast("string")).limit(0))
     for r in rejects[1:]:
@@ -166,7 +166,7 @@ def parse_kmpl_text(feed: DataFrame) -> DataFrame:
         "raw_text", parse_number_with_units("raw_text").alias("kmpl"))
 
 
-# Reference statement (DuckDB dialect) of parse_kmpl_text over the vehicle_feed table.
+# Statement (DuckDB dialect) of what parse_kmpl_text over the vehicle_feed table returns.
 KMPL_TEXT_SQL = r"""
 WITH t AS (SELECT trim(base_kmpl) AS raw_text FROM vehicle_feed)
 SELECT DISTINCT raw_text,
@@ -176,7 +176,7 @@ FROM t
 WHERE raw_text IS NOT NULL AND lower(raw_text) NOT IN ('', 'null', 'n/a', 'nan')
 """
 
-# Reference statement (DuckDB dialect) of kmpl_mode_by_model over the vehicle_feed table.
+# Statement (DuckDB dialect) of what kmpl_mode_by_model over the vehicle_feed table returns.
 KMPL_MODE_SQL = r"""
 WITH t AS (
   SELECT CASE WHEN lower(trim(model)) IN ('', 'null', 'n/a', 'nan') THEN NULL ELSE lower(trim(model)) END AS model_key,

@@ -53,7 +53,7 @@ def zone_rules() -> list[Rule]:
     ]
 
 
-def judge_zones(feed: DataFrame) -> DataFrame:
+def assess_zones(feed: DataFrame) -> DataFrame:
     checked = zone_fields(feed).withColumn("corruption_reason", validate_all(zone_rules())).withColumns(
         {"_invalid": F.col("corruption_reason").isNotNull(), "_name_key": F.upper("zone_name")})
     order = [(c, "asc", True) for c in ("_invalid", *ZONE_FIELDS, "zone_json")]
@@ -64,8 +64,8 @@ def judge_zones(feed: DataFrame) -> DataFrame:
 
 def clean_zones(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All zone records at once: (zones, rejects with every reason)."""
-    judged = judge_zones(feed)
-    zones = judged.filter(F.col("corruption_reason").isNull()).select(*ZONE_FIELDS)
-    rejects = judged.filter(F.col("corruption_reason").isNotNull()).select(
+    assessed = assess_zones(feed)
+    zones = assessed.filter(F.col("corruption_reason").isNull()).select(*ZONE_FIELDS)
+    rejects = assessed.filter(F.col("corruption_reason").isNotNull()).select(
         *[F.col("t_" + f).alias(f) for f in ZONE_FIELDS], "corruption_reason")
     return zones, rejects

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from convoy.config import DEFAULT_CONFIG, FleetConfig
@@ -46,13 +47,25 @@ class FleetRun:
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.folder, name)
 
-    def once(self, name: str, build: Callable[[], Any]) -> Any:
-        """Build ``name`` on first use; DataFrames (or tuples of them) are checkpointed."""
+    def once(self, name: str, build: Callable[[], Any], cut_lineage: bool = True) -> Any:
+        """Build ``name`` on first use; DataFrames (or tuples of them) are checkpointed.
+
+        With ``cut_lineage`` false the frame is only cached: for data one scan
+        away from its source, recomputing a lost block is cheaper than writing
+        a checkpoint.
+        """
         if name not in self._built:
             value = build()
+            keep = materialize if cut_lineage else _cache
             if isinstance(value, DataFrame):
-                value = materialize(value)
+                value = keep(value)
             elif isinstance(value, tuple):
-                value = tuple(materialize(v) if isinstance(v, DataFrame) else v for v in value)
+                value = tuple(keep(v) if isinstance(v, DataFrame) else v for v in value)
             self._built[name] = value
         return self._built[name]
+
+
+def _cache(df: DataFrame) -> DataFrame:
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df

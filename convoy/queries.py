@@ -66,7 +66,7 @@ def _zones(run: FleetRun):
 
 def _decoded(run: FleetRun) -> DataFrame:
     """Messages decoded once and stored: later stages filter on the fields without parsing JSON again."""
-    return run.once("decoded", lambda: telemetry.decode_ping_messages(run.feed("ping_messages")))
+    return run.once("decoded", lambda: telemetry.decode_ping_messages(run.feed("ping_messages")), cut_lineage=False)
 
 
 def _telemetry(run: FleetRun):

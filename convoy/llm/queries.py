@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoy.llm import hamming_search, packing, piece_encoding, quality_rules, toxicity
+from convoy.llm import hamming_search, packing, piece_encoding, quality_rules, toxicity, warc
+from convoy.session import checkpoint_dir, materialize
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,3 +52,12 @@ def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors, by the binary codes of their signs, of every vector whose id is divisible by 100."""
     codes = read(spark, folder, "embeddings").select("vec_id", hamming_search.sign_code("embedding").alias("code"))
     return hamming_search.search(codes, codes.where("vec_id % 100 = 0"), k=10)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, pages with equal content once, and list the records read back from the archives."""
+    archives = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    names = materialize(warc.write_archives(warc.mark_revisits(read(spark, folder, "pages")), archives))
+    page = lambda c: F.regexp_extract(c, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+    return warc.read_archives(spark, archives, names).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

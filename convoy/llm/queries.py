@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoy.llm import hamming_search, packing, piece_encoding, quality_rules, toxicity, warc
+from convoy.llm import hamming_search, near_duplicates, packing, piece_encoding, quality_rules, toxicity, warc
 from convoy.session import checkpoint_dir, materialize
 
 
@@ -61,3 +61,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     page = lambda c: F.regexp_extract(c, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
     return warc.read_archives(spark, archives, names).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, linked from 85 % shared five-word shingles on."""
+    return near_duplicates.link_near_duplicates(read(spark, folder, "documents"), percent=85)

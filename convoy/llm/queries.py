@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoy.llm import hamming_search, near_duplicates, packing, piece_encoding, quality_rules, toxicity, warc
+from convoy.llm import hamming_search, near_duplicates, packing, piece_encoding, quality_rules, repeated_passages, toxicity, warc
 from convoy.session import checkpoint_dir, materialize
 
 
@@ -66,3 +66,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, linked from 85 % shared five-word shingles on."""
     return near_duplicates.link_near_duplicates(read(spark, folder, "documents"), percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once passages of 100 bytes and more that stand earlier are removed."""
+    cut = repeated_passages.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("remaining", 256).alias("kept_sha256"))

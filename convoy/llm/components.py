@@ -1,8 +1,10 @@
-"""Connected components of a graph held as a table of links."""
+"""Groups of linked items: connected components, and links found through shared buckets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convoy.session import materialize
@@ -38,3 +40,42 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = state
+
+
+def group_by_buckets(members: DataFrame, alike: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame],
+                     leader_rounds: int = 3) -> DataFrame:
+    """``node`` and ``component`` of items that are linked through candidates in shared buckets.
+
+    ``members`` has ``bucket``, ``node`` and ``about``.  Two nodes of a bucket
+    are candidates where ``alike`` holds for their ``about``; ``confirm`` takes
+    candidate pairs (``a``, ``b``) and returns those that are links.
+
+    Each bucket's nodes are first compared with one leader only, another one in
+    each round.  As most of a group is then connected, few pairs of nodes from
+    different groups remain in a bucket, and all of those are compared.  So no
+    link between groups is lost, and a large group does not yield all its pairs.
+    """
+    tried = links = joined = None
+    groups = members.withColumn("group", F.col("node"))
+    for step in range(leader_rounds + 1):
+        if step < leader_rounds:
+            order = F.struct(F.xxhash64("node", F.lit(step)).alias("h"), "node", "about", "group")
+            others = groups.groupBy("bucket").agg(F.min(order).alias("l")).select(
+                "bucket", F.col("l.node").alias("other"), F.col("l.about").alias("of_other"), F.col("l.group").alias("other_group"))
+            apart = F.col("group") != F.col("other_group")
+        else:
+            others = groups.select("bucket", F.col("node").alias("other"), F.col("about").alias("of_other"), F.col("group").alias("other_group"))
+            apart = F.col("group") < F.col("other_group")
+        found = groups.join(others, "bucket").where(apart & alike(F.col("about"), F.col("of_other")))
+        pairs = found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        new = materialize(confirm(pairs))
+        links = new if links is None else links.unionByName(new)
+        joined = components(links)
+        groups = members.join(joined, "node", "left").select("bucket", "node", "about", F.coalesce("component", "node").alias("group"))
+        mixed = groups.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("bucket")
+        groups = materialize(groups.join(mixed, "bucket", "left_semi"))
+        if groups.isEmpty():
+            break
+    return joined

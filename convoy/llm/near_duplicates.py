@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from convoy.llm.components import components
+from convoy.llm.components import group_by_buckets
+from convoy.llm.documents import has_unique_ids
 from convoy.llm.word_arrays import mix, slices, windows, word_hashes
 from convoy.session import materialize
 
@@ -61,7 +62,7 @@ def _per_text(docs: DataFrame, make, schema: str) -> DataFrame:
                 words, at = word_hashes(batch.column(1))
                 yield make(batch.column(0), [shingles(words[a:b]) for a, b in zip(at, at[1:])])
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -105,17 +106,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
 
 
-def link_near_duplicates(docs: DataFrame, percent: int = 85, leader_rounds: int = 3) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` % of their union, directly or through others.
 
     Returns one row for each row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` of the group) and ``kept``
     (``doc_id = component_id``).  Texts without words, or null, stand alone.
 
-    Equal sets are one node, however many documents have them.  Within a band
-    bucket each node is first compared with one leader only; as most of a
-    group is then connected, few pairs between different groups of a bucket
-    remain, and all of those are compared.
+    Equal sets are one node, however many documents have them.
     """
     signed = materialize(signatures(docs))
     nodes = signed.where("set_key is not null").groupBy("set_key").agg(
@@ -124,38 +122,28 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85, leader_rounds: int
     shared = placed.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1").drop("size")
     # Members of buckets with several nodes, a small part of all.
     members = materialize(placed.join(shared, ["band", "value"]).select(
-        F.xxhash64("band", "value").alias("bucket"), F.col("set_key").alias("node"), "doc_id", "n"))
+        F.xxhash64("band", "value").alias("bucket"), F.col("set_key").alias("node"), "doc_id", F.col("n").alias("about")))
     wanted = members.select("doc_id").distinct()
-    sets = materialize(shingle_sets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi"))
+    sets = materialize(shingle_sets(docs.join(wanted, "doc_id", "left_semi"))
                        .groupBy("set_key").agg(F.first("shingles").alias("shingles")))
-    alike = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-    links = tried = None
-    groups = members.select("bucket", "node", "n", F.col("node").alias("group"))
-    for step in range(leader_rounds + 1):
-        if step < leader_rounds:
-            # Another leader in each round, the same in all buckets where it can be.
-            order = F.struct(F.xxhash64("node", F.lit(step)).alias("h"), "node", "n", "group")
-            lead = groups.groupBy("bucket").agg(F.min(order).alias("l")).select(
-                "bucket", F.col("l.node").alias("other"), F.col("l.n").alias("m"), F.col("l.group").alias("other_group"))
-            found = groups.join(lead, "bucket").where((F.col("group") != F.col("other_group")) & alike)
-        else:
-            others = groups.select("bucket", F.col("node").alias("other"), F.col("n").alias("m"), F.col("group").alias("other_group"))
-            found = groups.join(others, "bucket").where((F.col("group") < F.col("other_group")) & alike)
-        pairs = found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
-        new = materialize(_confirmed(pairs, sets, percent))
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = new if links is None else links.unionByName(new)
-        joined = components(links)
-        groups = (members.join(joined, "node", "left").select("bucket", "node", "n", F.coalesce("component", "node").alias("group")))
-        mixed = groups.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("bucket")
-        groups = materialize(groups.join(mixed, "bucket", "left_semi"))
-        if groups.isEmpty():
-            break
+    joined = group_by_buckets(members, lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m),
+                              lambda pairs: _confirmed(pairs, sets, percent))
     labels = signed.select("doc_id", "n_shingles", "set_key").join(
         joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("group", F.coalesce("component", "set_key"))
     least = labels.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return (labels.join(least, "group", "left").withColumn("component_id", F.coalesce("least", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def keep_first(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """Rows of ``docs`` without near-duplicates: the smallest ``doc_id`` of each group stays.
+
+    Where ids are missing or repeat, rows are told apart by their place in the
+    table, and the first one of each group stays.
+    """
+    if has_unique_ids(docs):
+        kept = link_near_duplicates(docs, percent).where("kept").select("doc_id")
+        return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    placed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    kept = link_near_duplicates(placed.select(F.col("_row").alias("doc_id"), "text"), percent).where("kept").select(F.col("doc_id").alias("_row"))
+    return placed.join(kept, "_row", "left_semi").select(docs.columns)

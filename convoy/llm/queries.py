@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoy.llm import hamming_search, near_duplicates, packing, piece_encoding, quality_rules, repeated_passages, toxicity, warc
+from convoy.llm import fuzzy_lines, hamming_search, language_model, near_duplicates, packing, piece_encoding, quality_rules, repeated_passages, toxicity, warc
 from convoy.session import checkpoint_dir, materialize
 
 
@@ -72,3 +72,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps once passages of 100 bytes and more that stand earlier are removed."""
     cut = repeated_passages.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document, by bigram counts with backoff."""
+    return language_model.score(read(spark, folder, "documents"), order=2)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after lines that stand elsewhere, exactly or nearly, are dropped."""
+    return fuzzy_lines.drop_repeated_lines(read(spark, folder, "documents")).select("doc_id", "n_lines", "n_dropped", "text")

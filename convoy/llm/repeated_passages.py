@@ -21,9 +21,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from convoy.llm.documents import document_key, pack_text, unpack_text
 from convoy.llm.word_arrays import FACTOR, INVERSE, mix, powers, slices, text_bytes
 from convoy.session import materialize
 
@@ -109,7 +110,7 @@ def _undecided(found: DataFrame, texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             rows = []
             for i, (packed, runs) in enumerate(zip(batch.column(1), batch.column(2))):
-                text = _unzip(packed.as_py())
+                text = unpack_text(packed.as_py())
                 for at in runs.values.to_numpy():
                     start, count = int(at // START), int(at % INTO)
                     part = text[start:start + count - 1 + length]
@@ -162,24 +163,6 @@ def _single(found: DataFrame, parts: DataFrame, length: int) -> DataFrame:
                           ((F.col("first") + F.col("into") + F.col("i")) * START + 1).alias("at"))
 
 
-def _zip(data: bytes) -> bytes:
-    import zstandard
-
-    return zstandard.ZstdCompressor(level=3).compress(data)
-
-
-def _unzip(data: bytes) -> bytes:
-    import zstandard
-
-    return zstandard.ZstdDecompressor().decompress(data)
-
-
-def _key(docs: DataFrame) -> Column:
-    """The document id where it is unique; else the id with a hash of the text, so that equal rows are one document."""
-    total, distinct = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    return F.col("doc_id") if total == distinct else F.struct("doc_id", F.xxhash64("text").alias("of_text"))
-
-
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Drop each byte covered by a string of ``length`` bytes that starts earlier as well.
 
@@ -193,9 +176,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < SEED + FINE:
         raise ValueError(f"length must be at least {SEED + FINE}")
-    packed = F.pandas_udf(lambda s: s.map(lambda t: _zip((t or "").encode())), "binary")
-    keyed = docs.withColumn("key", _key(docs))
-    texts = keyed.withColumn("packed", packed("text")).drop("text")
+    keyed = docs.withColumn("key", document_key(docs))
+    texts = keyed.withColumn("packed", pack_text("text")).drop("text")
     coarse = materialize(_sorted_buckets(_coarse(keyed, length)))
     parts = materialize(_undecided(coarse, texts, length))
     fine = materialize(_sorted_buckets(_finer(parts, length)))
@@ -206,7 +188,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(data: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = []
         for text, at in zip(data, runs):
-            text = _unzip(text)
+            text = unpack_text(text)
             edges = np.zeros(len(text) + 1, np.int32)
             if at is not None and len(at):
                 at = np.asarray(at, np.int64)

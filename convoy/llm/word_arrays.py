@@ -61,12 +61,12 @@ def slices(batch: pa.RecordBatch, column: int, size: int = CHUNK) -> Iterator[pa
         yield batch.slice(start)
 
 
-def word_hashes(texts: pa.Array, fold: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, fold: np.ndarray = LOWER, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of each text, and the number of words before each text (one more for the end)."""
     raw, bounds = text_bytes(texts)
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    inside = IN_WORD[raw]
+    inside = in_word[raw]
     first, last = inside.copy(), inside.copy()
     edges = bounds[(bounds > 0) & (bounds < len(raw))]
     cut = np.zeros(len(raw), bool)

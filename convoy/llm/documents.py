@@ -21,7 +21,7 @@ def pack_text(text: str) -> Column:
     """A text as compressed UTF-8 bytes; a null text counts as empty.  A shuffle then moves about half as much."""
     import zstandard
 
-    return F.pandas_udf(lambda s: s.map(lambda t: zstandard.ZstdCompressor(level=3).compress((t or "").encode())), "binary")(text)
+    return F.pandas_udf(lambda s: s.map(lambda t: zstandard.ZstdCompressor(level=1).compress((t or "").encode())), "binary")(text)
 
 
 def unpack_text(data: bytes) -> bytes:

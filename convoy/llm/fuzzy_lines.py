@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from convoy.llm.components import group_by_buckets
 from convoy.llm.documents import document_key, pack_text, unpack_text
-from convoy.llm.word_arrays import AS_IS, IN_WORD, LOWER, mix, slices, word_hashes
+from convoy.llm.word_arrays import AS_IS, IN_WORD, LOWER, measured_words, mix, slices
 from convoy.session import materialize
 
 BLOCKS, BLOCK_BITS, MAX_BITS = 4, 16, 2
@@ -34,27 +34,40 @@ LETTERS[PUNCTUATION] = False
 LETTERS[AS_IS[:32]] = False
 
 
-def line_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(text, line, normalised word hashes) of each line with a word."""
-    lines = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), "\n")
-    words, at = word_hashes(lines.values, FOLD, LETTERS)
-    starts = lines.offsets.to_numpy() - lines.offsets[0].as_py()
-    row = np.repeat(np.arange(len(texts)), np.diff(starts))
-    for i in np.flatnonzero(np.diff(at)):
-        yield int(row[i]), int(i - starts[row[i]]), words[at[i]:at[i + 1]]
+# Each of four bits in 16 bits of its own, so that one addition counts four bits.
+LANES = np.array([sum((i >> b & 1) << 16 * b for b in range(4)) for i in range(16)], np.uint64)
 
 
-def simhash(words: np.ndarray) -> int:
-    """Each bit is the majority of that bit over the words."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    return int(np.packbits(2 * bits.sum(0, dtype=np.int32) > len(words)).view(np.int64)[0])
+def simhashes(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each line, the majority of each bit over its words.
 
+    Words of up to three letters are in nearly every line and count only where
+    a line has no others.
+    """
+    long = lengths > 3
+    sizes = np.diff(np.append(starts, len(words)))
+    counted = long | np.repeat(np.add.reduceat(long, starts, dtype=np.int64) == 0, sizes)
+    total = np.add.reduceat(counted, starts, dtype=np.int64)
+    bits = []
+    for i in range(0, 64, 4):
+        lanes = np.where(counted, LANES[(words >> np.uint64(i)) & np.uint64(15)], np.uint64(0))
+        bits.append(np.add.reduceat(lanes, starts).view(np.uint16).reshape(-1, 4))
+    return np.packbits(2 * np.concatenate(bits, axis=1).astype(np.int64) > total[:, None], axis=1).view(np.int64).ravel()
+
+
+def line_ids(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64 bits that stand for each normalised line."""
+    place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
+    return mix(np.add.reduceat(mix(words + mix(place.astype(np.uint64) + np.uint64(1))), starts)).view(np.int64)
 
-def line_id(words: np.ndarray) -> int:
-    """64 bits that stand for a normalised line."""
-    with np.errstate(over="ignore"):
-        order = np.arange(1, len(words) + 1, dtype=np.uint64)
-        return int(mix(np.array([mix(words + mix(order)).sum(dtype=np.uint64)])).view(np.int64)[0])
+
+def normalised_lines(lines: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the lines with enough words; hashes and lengths of their words; where each line begins in these."""
+    words, lengths, at = measured_words(lines, FOLD, LETTERS)
+    sizes = np.diff(at)
+    keep = np.repeat(sizes >= min_words, sizes)
+    kept = np.flatnonzero(sizes >= min_words)
+    return kept, words[keep], lengths[keep], np.cumsum(sizes[kept]) - sizes[kept]
 
 
 def edit_similarity(a: list, b: list) -> float:
@@ -76,21 +89,40 @@ def edit_similarity(a: list, b: list) -> float:
     return 1 - distance / max(len(a), len(b))
 
 
-def _lines(docs: DataFrame, min_words: int, full: bool) -> DataFrame:
-    """``key``, ``line`` and ``node`` of each line of at least ``min_words`` words, with its SimHash or its words."""
-    columns = ["key", "line", "node", "words" if full else "simhash"]
+def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """``key``, ``line``, ``node`` and ``simhash`` of each line with enough words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 1):
-                rows = [(doc, line, line_id(w), w.tobytes() if full else simhash(w))
-                        for doc, line, w in line_words(batch.column(1)) if len(w) >= min_words]
-                doc, line, node, last = zip(*rows) if rows else ((), (), (), ())
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(doc, pa.int64())), pa.array(line, pa.int32()), pa.array(node, pa.int64()),
-                                                  pa.array(last, pa.binary() if full else pa.int64())], names=columns)
+                lines = pc.split_pattern(pc.fill_null(batch.column(1).cast(pa.large_string()), ""), "\n")
+                first = lines.offsets.to_numpy()
+                kept, words, lengths, starts = normalised_lines(lines.values, min_words)
+                if len(kept):
+                    row = np.searchsorted(first, kept, "right") - 1
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(row)), pa.array((kept - first[row]).astype(np.int32)),
+                        pa.array(line_ids(words, starts)), pa.array(simhashes(words, lengths, starts))], names=["key", "line", "node", "simhash"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInArrow(run, f"key {kind}, line int, node long, {columns[3]} {'binary' if full else 'long'}")
+    return docs.select("key", "text").mapInArrow(run, f"key {kind}, line int, node long, simhash long")
+
+
+def _line_words(texts: DataFrame, min_words: int) -> DataFrame:
+    """``node`` and ``words`` (hashes as bytes) of the lines that ``lines`` lists for each packed text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = []
+            for packed, lines in zip(batch.column(0), batch.column(1)):
+                text = unpack_text(packed.as_py()).split(b"\n")
+                wanted += [text[i] for i in lines.as_py()]
+            _, words, _, starts = normalised_lines(pa.array(wanted, pa.large_binary()), min_words)
+            if len(starts):
+                yield pa.RecordBatch.from_arrays([pa.array(line_ids(words, starts)), pa.array([w.tobytes() for w in np.split(words, starts[1:])], pa.binary())],
+                                                 names=["node", "words"])
+
+    return texts.select("packed", "lines").mapInArrow(run, "node long, words binary")
 
 
 def _confirmed(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
@@ -120,14 +152,15 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     lines.  Rows that agree in id and text count as one document.
     """
     keyed = docs.withColumn("key", document_key(docs))
-    lines = materialize(_lines(keyed, min_words, full=False))
-    nodes = lines.groupBy("node").agg(F.min("key").alias("key"), F.first("simhash").alias("about"))
-    placed = nodes.select("node", "key", "about", F.explode(_blocks("about")).alias("bucket"))
+    packed = keyed.withColumns({"packed": pack_text("text"), "no_text": F.col("text").isNull()}).drop("text")
+    lines = materialize(_lines(keyed, min_words))
+    nodes = lines.groupBy("node").agg(F.min(F.struct("key", "line")).alias("at"), F.first("simhash").alias("about"))
+    placed = nodes.select("node", "at", "about", F.explode(_blocks("about")).alias("bucket"))
     members = materialize(placed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
-    texts = keyed.join(members.select("key").distinct(), "key", "left_semi")
-    words = materialize(_lines(texts, min_words, full=True).join(members.select("node").distinct(), "node", "left_semi")
+    wanted = members.select("at.*").distinct().groupBy("key").agg(F.collect_list("line").alias("lines"))
+    words = materialize(_line_words(packed.select("key", "packed").join(wanted, "key"), min_words)
                         .groupBy("node").agg(F.first("words").alias("words")))
-    joined = group_by_buckets(members.drop("key"), lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= MAX_BITS,
+    joined = group_by_buckets(members.drop("at"), lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= MAX_BITS,
                               lambda pairs: _confirmed(pairs, words, similarity))
     placed = lines.join(joined, "node", "left").select("key", "line", F.coalesce("component", "node").alias("group"))
     first = placed.groupBy("group").agg(F.min(F.struct("key", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -143,7 +176,6 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
             rows.append(("\n".join(x for i, x in enumerate(kept) if i not in drop), n, len(drop)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    packed = keyed.withColumns({"packed": pack_text("text"), "no_text": F.col("text").isNull()}).drop("text")
     done = packed.join(gone, "key", "left").withColumn("cut", cut("packed", "gone"))
     return done.withColumns({
         "text": F.when(~F.col("no_text"), F.col("cut.text")), "n_dropped": F.col("cut.n_dropped"),

@@ -61,11 +61,20 @@ def slices(batch: pa.RecordBatch, column: int, size: int = CHUNK) -> Iterator[pa
         yield batch.slice(start)
 
 
-def word_hashes(texts: pa.Array, fold: np.ndarray = LOWER, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of each text, and the number of words before each text (one more for the end)."""
+    hashes, _, before = measured_words(texts, LOWER, IN_WORD)
+    return hashes, before
+
+
+def measured_words(texts: pa.Array, fold: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and length in bytes of each word, and the number of words before each text.
+
+    ``fold`` maps bytes to those that are compared; ``in_word`` tells which bytes belong to words.
+    """
     raw, bounds = text_bytes(texts)
     if not len(raw):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
     inside = in_word[raw]
     first, last = inside.copy(), inside.copy()
     edges = bounds[(bounds > 0) & (bounds < len(raw))]
@@ -77,7 +86,7 @@ def word_hashes(texts: pa.Array, fold: np.ndarray = LOWER, in_word: np.ndarray =
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((fold[raw].astype(np.uint64) + np.uint64(1)) * powers(FACTOR, len(raw)), out=sums[1:])
     hashes = mix((sums[ends] - sums[begins]) * powers(INVERSE, len(raw))[begins])
-    return hashes, np.searchsorted(begins, bounds)
+    return hashes, ends - begins, np.searchsorted(begins, bounds)
 
 
 def windows(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+BATCH_ROWS = 1000
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Hand at most ``BATCH_ROWS`` texts at once to Python workers, which bounds their memory where texts are long."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return docs
+
+
 def has_unique_ids(docs: DataFrame) -> bool:
     """Whether each row has a ``doc_id`` of its own."""
     total, distinct = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convoy.llm.components import group_by_buckets
-from convoy.llm.documents import document_key, pack_text, unpack_text
+from convoy.llm.documents import document_key, in_small_batches, pack_text, unpack_text
 from convoy.llm.word_arrays import AS_IS, IN_WORD, LOWER, measured_words, mix, slices
 from convoy.session import materialize
 
@@ -151,7 +151,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     columns of these names are replaced.  A null text stays null and has no
     lines.  Rows that agree in id and text count as one document.
     """
-    keyed = docs.withColumn("key", document_key(docs))
+    keyed = in_small_batches(docs).withColumn("key", document_key(docs))
     packed = keyed.withColumns({"packed": pack_text("text"), "no_text": F.col("text").isNull()}).drop("text")
     lines = materialize(_lines(keyed, min_words))
     nodes = lines.groupBy("node").agg(F.min(F.struct("key", "line")).alias("at"), F.first("simhash").alias("about"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoy.llm.components import group_by_buckets
-from convoy.llm.documents import has_unique_ids
+from convoy.llm.documents import has_unique_ids, in_small_batches
 from convoy.llm.word_arrays import mix, slices, windows, word_hashes
 from convoy.session import materialize
 
@@ -115,7 +115,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Equal sets are one node, however many documents have them.
     """
-    signed = materialize(signatures(docs))
+    signed = materialize(signatures(in_small_batches(docs)))
     nodes = signed.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     placed = nodes.select("set_key", "doc_id", "n", F.posexplode("bands").alias("band", "value"))

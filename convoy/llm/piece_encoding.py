@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convoy.llm.word_arrays import slices
+
 MARKER = "▁"
 
 
@@ -89,8 +91,7 @@ def encode(docs: DataFrame, model: str | None = None, key: str = "doc_id", text:
         decimals = pa.array([str(i) for i in range(encoder.pieces.get_piece_size())], pa.large_string())
         comma = pa.scalar(",", pa.large_string())
         for whole in batches:
-            for start in range(0, whole.num_rows, 2000):
-                batch = whole.slice(start, 2000)
+            for batch in slices(whole, 1, 4 << 20):
                 ids, decoded = encoder.encode(batch.column(1))
                 n = pc.list_value_length(ids).cast(pa.int64())
                 if digests:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from convoy.llm.documents import document_key, pack_text, unpack_text
+from convoy.llm.documents import document_key, in_small_batches, pack_text, unpack_text
 from convoy.llm.word_arrays import FACTOR, INVERSE, mix, powers, slices, text_bytes
 from convoy.session import materialize
 
@@ -176,7 +176,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < SEED + FINE:
         raise ValueError(f"length must be at least {SEED + FINE}")
-    keyed = docs.withColumn("key", document_key(docs))
+    keyed = in_small_batches(docs).withColumn("key", document_key(docs))
     texts = keyed.withColumn("packed", pack_text("text")).drop("text")
     coarse = materialize(_sorted_buckets(_coarse(keyed, length)))
     parts = materialize(_undecided(coarse, texts, length))

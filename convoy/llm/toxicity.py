@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convoy.llm.documents import in_small_batches
 from convoy.session import materialize
 
 WORD = re.compile(r"\w+")
@@ -125,4 +126,4 @@ def score(docs: DataFrame, model: FactorizationMachine, text: str = "text") -> D
         for batch in batches:
             yield pd.Series(model.score(batch))
 
-    return docs.withColumn("score", probability(text)).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return in_small_batches(docs).withColumn("score", probability(text)).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
-CHUNK = 2 << 20
+CHUNK = 1 << 19
 AS_IS = np.arange(256, dtype=np.uint8)
 LOWER = AS_IS.copy()
 LOWER[65:91] += 32
@@ -27,7 +27,7 @@ def powers(factor: int, n: int) -> np.ndarray:
         steps = np.full(max(n, CHUNK), factor, np.uint64)
         steps[0] = 1
         have = np.cumprod(steps)
-        if n <= 4 * CHUNK:  # one very long text doesn't stay in memory
+        if n <= 8 * CHUNK:  # one very long text doesn't stay in memory
             _powers[factor] = have
     return have[:n]
 

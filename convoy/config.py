@@ -7,7 +7,7 @@ fully described by its inputs plus this object; nothing reads the wall clock.
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 # Texts that mean "no value" in the CSV feeds, compared after trimming and in lower case.
 SENTINELS = ("", "null", "n/a", "nan", "none")
@@ -83,7 +83,6 @@ class FleetConfig:
     max_rate: float = 100000.0
     min_start: datetime = datetime(2000, 1, 1)
     calendar_start: date = date(2024, 1, 1)
-    calendar_end: date = date(2024, 12, 31)
     blocked_zones: tuple = BLOCKED_ZONES
     holidays: tuple = HOLIDAYS
     # Geofence grid: cell edge in degrees per level, and the most cells one zone may cover
@@ -92,6 +91,11 @@ class FleetConfig:
     grid_max_cells: int = 64
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
+    @property
+    def calendar_end(self) -> date:
+        """The last full day before the processing instant."""
+        return self.as_of_date - timedelta(days=1)
+
     @property
     def vehicle_max_year(self) -> int:
         return self.as_of.year

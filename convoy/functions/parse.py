@@ -12,13 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number with an optional sign: digits with an optional point, or a point and digits.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Offsets dropped from fuel timestamps without shifting the time: a final Z or +hh:mm / -hh:mm.
-FUEL_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-BARE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-FULL_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-EPOCH_MILLIS_PATTERN = r"^[0-9]{13}$"
-EPOCH_SECONDS_PATTERN = r"^[0-9]{10}$"
+FUEL_OFFSET_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_TIME_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z")
+BARE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+FULL_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+EPOCH_MILLIS_PATTERN = r"^[0-9]{13}\z"
+EPOCH_SECONDS_PATTERN = r"^[0-9]{10}\z"
 # Time given to a fuel timestamp that carries only a date.
 BARE_DATE_TIME = "07:00:00"
 # Epoch seconds of 0001-01-01 00:00:00 and of 10000-01-01 00:00:00 UTC: the representable range.
@@ -35,6 +38,12 @@ def try_cast(c: Column | str, type_name: str) -> Column:
     return _col(c).try_cast(type_name)
 
 
+def parse_number(c: Column | str) -> Column:
+    """A plain or exponent number as a double; NULL for any other text, such as '12d', 'NaN' or 'Infinity'."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
 def parse_decimal(c: Column | str, scale: int = 2) -> Column:
     """A plain decimal text rounded half-up to ``scale`` places, as a double."""
     col = _col(c)
@@ -92,7 +101,8 @@ def parse_mixed_timestamp(c: Column | str) -> Column:
 
 def parse_iso_timestamp(c: Column | str) -> Column:
     """ISO-8601 date or date-time (space or T), applying a Z or offset, in UTC; else NULL."""
-    return F.try_to_timestamp(_col(c))
+    text = F.trim(_col(c))
+    return F.when(text.rlike(ISO_TIME_PATTERN), F.try_to_timestamp(text))
 
 
 def parse_date_prefix(c: Column | str) -> Column:

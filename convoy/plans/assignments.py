@@ -27,7 +27,7 @@ RAW_COLUMNS = ("vin", "driver_id", "start_timestamp", "end_timestamp", "daily_ra
 BOOKING_KEY = ("vin", "driver_id", "start_date")
 FILE_BOOKING_KEY = ("source_file",) + BOOKING_KEY
 # Driver ids: DRV_ and four digits, case-sensitive.
-DRIVER_PATTERN = r"^DRV_[0-9]{4}$"
+DRIVER_PATTERN = r"^DRV_[0-9]{4}\z"
 UNREGISTERED = "VIN Not Found in Vehicle Registry"
 OVERLAP_LOSER = "Duplicate VIN Interval – Lower Rate Driver Rejected"
 MISALIGNED = "End Date before Start after SCD2 alignment"

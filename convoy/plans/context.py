@@ -18,7 +18,18 @@ from convoy.config import DEFAULT_CONFIG, FleetConfig
 from convoy.session import materialize, prepare
 from convoy.sources.feeds import read_feed
 
-_RUNS: dict[tuple, "FleetRun"] = {}
+_RUNS: dict[tuple, tuple[frozenset, "FleetRun"]] = {}
+
+
+def folder_state(spark: SparkSession, folder: str) -> frozenset:
+    """Path, size and modification time of every file under ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = set()
+    while files.hasNext():
+        f = files.next()
+        found.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return frozenset(found)
 
 
 class FleetRun:
@@ -32,11 +43,12 @@ class FleetRun:
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> "FleetRun":
-        key = (spark.sparkContext.applicationId, folder, config)
-        run = _RUNS.get(key)
-        if run is None:
+        """The run over the folder's present files; a changed feed starts a new one."""
+        key, files = (spark.sparkContext.applicationId, folder, config), folder_state(spark, folder)
+        known, run = _RUNS.get(key, (None, None))
+        if known != files:
             run = cls(spark, folder, config)
-            _RUNS[key] = run
+            _RUNS[key] = files, run
         return run
 
     @staticmethod

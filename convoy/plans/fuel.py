@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from convoy.config import DEFAULT_CONFIG, SENTINELS, FleetConfig
-from convoy.functions.parse import parse_decimal_comma, parse_mixed_timestamp
+from convoy.functions.parse import parse_decimal_comma, parse_mixed_timestamp, parse_number
 from convoy.functions.rules import Rule, add_reason, validate_all
 from convoy.functions.text import clean_columns
 from convoy.operators.quality import flag_unregistered, pick_first, stamp, tag_first, with_row_id
 
 FUEL_COLUMNS = ("transaction_id", "vin", "fuel_liters", "odometer_reading", "timestamp")
 # Transaction ids: TXN_ and seven digits, case-sensitive.
-TXN_PATTERN = r"^TXN_[0-9]{7}$"
+TXN_PATTERN = r"^TXN_[0-9]{7}\z"
 MAX_ODOMETER = 2_000_000
 MAX_LITERS = 1000
 MIN_LITERS = 1
@@ -34,7 +34,7 @@ def fuel_rows(feed: DataFrame) -> DataFrame:
         "vin_u": F.upper("c_vin"),
         "ts": parse_mixed_timestamp("c_timestamp"),
         "liters": parse_decimal_comma("c_fuel_liters"),
-        "odometer": F.col("c_odometer_reading").try_cast("double"),
+        "odometer": parse_number("c_odometer_reading"),
     })
 
 

@@ -42,8 +42,9 @@ def fleet_utilization_by_region(history: DataFrame, registry: DataFrame,
     months = spans.select("vin", *keys, F.explode(F.sequence(F.trunc("_first", "month"), F.trunc("_last", "month"),
                                                              F.expr("interval 1 month"))).alias("m"))
     vehicles = months.groupBy(*keys, month_of("m").alias("month")).agg(F.countDistinct("vin").alias("vehicles"))
-    return booked.join(vehicles, [*keys, "month"], "inner").select("region", "model", "month", "booked_days",
-                                                                    "vehicles")
+    # Bookings without a region are a group of their own.
+    same = [booked[c].eqNullSafe(vehicles[c]) for c in (*keys, "month")]
+    return booked.join(vehicles, same).select(*[booked[c] for c in (*keys, "month")], "booked_days", "vehicles")
 
 
 def driver_speeding_streaks(telemetry: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -19,8 +19,8 @@ from convoy.operators.intervals import point_in_interval
 from convoy.operators.quality import pick_first
 
 PING_FIELDS = ("vin", "driver_id", "speed", "lat", "long", "event_timestamp")
-PING_VIN_PATTERN = r"^[A-Z0-9]{8}$"
-PING_DRIVER_PATTERN = r"^DRV_[0-9]+$"
+PING_VIN_PATTERN = r"^[A-Z0-9]{8}\z"
+PING_DRIVER_PATTERN = r"^DRV_[0-9]+\z"
 NOT_ASSIGNED = "ASSIGNMENT_NOT_FOUND"
 # JSON value types (as Spark names them for a VARIANT) that count as integers and as numbers.
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -53,8 +53,11 @@ def decode_messages(messages: DataFrame, value: str = "value", keep: tuple = ())
     whether its value is kept.  Only the six fields are inspected, never the
     whole record, so long extra fields cost nothing beyond the parse.
     """
-    record = F.try_parse_json(F.col(value).cast("string"))
-    parsed = messages.select(*keep, record.alias("_record"))
+    # Inside brackets, text after the object makes the array invalid or longer.
+    payload = F.try_parse_json(F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]")))
+    alone = F.try_variant_get("_payload", "$[1]", "variant").isNull()
+    parsed = messages.select(*keep, payload.alias("_payload")).select(
+        *keep, F.when(alone, F.try_variant_get("_payload", "$[0]", "variant")).alias("_record"))
     # A field path on an array or a scalar gives NULL, so only objects yield values.
     fields = parsed.select(*keep, *[F.try_variant_get("_record", "$." + n, "variant").alias("_f_" + n)
                                     for n in PING_FIELDS])
@@ -101,11 +104,11 @@ def match_pings(valid: DataFrame, history: DataFrame, how: str = "left_semi") ->
     return point_in_interval(valid, intervals, ["vin_n", "driver_n"], "ts", how=how)
 
 
-def silver_rows(matched: DataFrame) -> DataFrame:
+def silver_rows(matched: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """One ping per (vin, event time): smallest (driver, speed, lat, long), NULLs last."""
     slim = matched.select("vin_n", "ts", "driver_n", "speed", "lat", "long")
     order = [(c, "asc", True) for c in ("driver_n", "speed", "lat", "long")]
-    return telemetry_table(pick_first(slim, ["vin_n", "ts"], order))
+    return telemetry_table(pick_first(slim, ["vin_n", "ts"], order), config)
 
 
 def speed_flag(speed: Column, limit: int = DEFAULT_CONFIG.speed_limit) -> Column:
@@ -135,7 +138,7 @@ def clean_telemetry(decoded: DataFrame, history: DataFrame,
     unmatched = match_pings(valid, history, "left_anti").withColumn("corruption_reason", F.lit(NOT_ASSIGNED))
     invalid = checked.filter(F.col("corruption_reason").isNotNull())
     rejects = reject_rows(invalid, config).unionByName(reject_rows(unmatched, config))
-    return silver_rows(matched), rejects
+    return silver_rows(matched, config), rejects
 
 
 def ping_assignment_match(decoded: DataFrame, history: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ from convoy.session import materialize
 
 VEHICLE_COLUMNS = ("vin", "model", "mfg_year", "fuel_type", "base_kmpl")
 # A VIN of eight copies of one character.
-SAME_CHARACTER_VIN = r"^(.)\1{7}$"
-NUMERIC_MODEL = r"^[0-9]+$"
+SAME_CHARACTER_VIN = r"^(.)\1{7}\z"
+NUMERIC_MODEL = r"^[0-9]+\z"
 NON_ASCII = r"[^\x00-\x7F]"
 MAX_MODEL_LENGTH = 50
 VIN_LENGTH = 8

@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convoy.functions.parse import parse_number
 from convoy.functions.rules import Rule, validate_all
 from convoy.operators.quality import tag_first, with_row_id
 
 ZONE_FIELDS = ("zone_name", "min_lat", "max_lat", "min_long", "max_long")
 BOUNDS = ("min_lat", "max_lat", "min_long", "max_long")
 # Allowed zone-name characters: ASCII letters, digits, underscore and hyphen.
-ZONE_NAME_PATTERN = r"^[a-zA-Z0-9_-]+$"
+ZONE_NAME_PATTERN = r"^[a-zA-Z0-9_-]+\z"
 MAX_NAME_LENGTH = 100
 DUPLICATE_ZONE = "Duplicate Zone Name"
 
 
-def _field_text(record: Column, name: str) -> Column:
-    """A top-level field of a JSON object as text (numbers keep their JSON spelling); NULL if absent or null."""
-    return F.trim(F.try_variant_get(record, "$." + name, "string"))
-
-
 def zone_fields(feed: DataFrame) -> DataFrame:
     """Text of the five zone fields (``t_*``) and the bounds as doubles, one row per record."""
-    record = F.try_parse_json(F.col("zone_json"))
-    texts = {"t_" + f: _field_text(F.col("_record"), f) for f in ZONE_FIELDS}
+    # Read as text, numbers keep their spelling: 22.0 stays 22.0.
+    fields = F.from_json("zone_json", ", ".join(f + " string" for f in ZONE_FIELDS))
+    record = F.when(F.try_parse_json("zone_json").isNotNull(), fields)
+    texts = {"t_" + f: F.trim(F.col("_record")[f]) for f in ZONE_FIELDS}
     df = feed.withColumn("_record", record).withColumns(texts).drop("_record")
     parsed = {"zone_name": F.col("t_zone_name")}
-    parsed.update({b: F.col("t_" + b).try_cast("double") for b in BOUNDS})
+    parsed.update({b: parse_number("t_" + b) for b in BOUNDS})
     return df.withColumns(parsed)
 
 

@@ -151,7 +151,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     columns of these names are replaced.  A null text stays null and has no
     lines.  Rows that agree in id and text count as one document.
     """
-    keyed = in_small_batches(docs).withColumn("key", document_key(docs))
+    others = F.struct(*[c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]).alias("others")
+    keyed = in_small_batches(docs).select(document_key(docs).alias("key"), "text", others)
     packed = keyed.withColumns({"packed": pack_text("text"), "no_text": F.col("text").isNull()}).drop("text")
     lines = materialize(_lines(keyed, min_words))
     nodes = lines.groupBy("node").agg(F.min(F.struct("key", "line")).alias("at"), F.first("simhash").alias("about"))
@@ -176,8 +177,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
             rows.append(("\n".join(x for i, x in enumerate(kept) if i not in drop), n, len(drop)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    done = packed.join(gone, "key", "left").withColumn("cut", cut("packed", "gone"))
-    return done.withColumns({
-        "text": F.when(~F.col("no_text"), F.col("cut.text")), "n_dropped": F.col("cut.n_dropped"),
-        "n_lines": F.when(F.col("no_text"), 0).otherwise(F.col("cut.n_lines")),
-    }).drop("key", "packed", "no_text", "gone", "cut").select(*docs.columns, *(c for c in ("n_lines", "n_dropped") if c not in docs.columns))
+    done = packed.join(gone, "key", "left").select("others", "no_text", cut("packed", "gone").alias("cut"))
+    return done.select(
+        "others.*", F.when(~F.col("no_text"), F.col("cut.text")).alias("text"),
+        F.when(F.col("no_text"), 0).otherwise(F.col("cut.n_lines")).alias("n_lines"), F.col("cut.n_dropped").alias("n_dropped"),
+    ).select(*docs.columns, *(c for c in ("n_lines", "n_dropped") if c not in docs.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convoy.llm import fuzzy_lines, hamming_search, language_model, near_duplicates, packing, piece_encoding, quality_rules, repeated_passages, toxicity, warc
-from convoy.session import checkpoint_dir, materialize
+from convoy.session import checkpoint_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -57,7 +57,7 @@ def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, pages with equal content once, and list the records read back from the archives."""
     archives = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
-    names = materialize(warc.write_archives(warc.mark_revisits(read(spark, folder, "pages")), archives))
+    names = warc.write_archives(warc.mark_revisits(read(spark, folder, "pages")), archives)
     page = lambda c: F.regexp_extract(c, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
     return warc.read_archives(spark, archives, names).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

@@ -176,7 +176,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < SEED + FINE:
         raise ValueError(f"length must be at least {SEED + FINE}")
-    keyed = in_small_batches(docs).withColumn("key", document_key(docs))
+    made = ["n_bytes", "n_removed", "n_spans", "remaining"]
+    others = F.struct(*[c for c in docs.columns if c not in ("text", *made)]).alias("others")
+    keyed = in_small_batches(docs).select(document_key(docs).alias("key"), "text", others)
     texts = keyed.withColumn("packed", pack_text("text")).drop("text")
     coarse = materialize(_sorted_buckets(_coarse(keyed, length)))
     parts = materialize(_undecided(coarse, texts, length))
@@ -197,7 +199,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             gone = np.cumsum(edges[:-1]) > 0
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rows.append((len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "remaining"])
+        return pd.DataFrame(rows, columns=made)
 
-    done = texts.join(repeats, "key", "left").withColumn("cut", cut("packed", "runs"))
-    return done.withColumns({c: F.col("cut")[c] for c in ("n_bytes", "n_removed", "n_spans", "remaining")}).drop("key", "packed", "runs", "cut")
+    return texts.join(repeats, "key", "left").select("others", cut("packed", "runs").alias("cut")).select("others.*", "cut.*")

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convoy.session import materialize
+
 DICTIONARY_FRAME = 0x184D2A5D
 FRAME = b"\x28\xb5\x2f\xfd"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -92,7 +94,7 @@ def _store(folder: str, data: bytes) -> str:
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages (page_id, url, payload, refers_to) as archives in ``folder``.
 
-    Returns the archives' names.  A task that runs twice leaves archives that
+    They are written at once; returns their names.  A task that runs twice leaves archives that
     no result names; read only those that are named.
     """
 
@@ -110,7 +112,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     # Ids as text: pandas would turn integers beside nulls into floats.
     ids = {c: F.col(c).cast("string") for c in ("page_id", "refers_to")}
-    return pages.withColumns(ids).mapInPandas(run, "archive string")
+    return materialize(pages.withColumns(ids).mapInPandas(run, "archive string"))
 
 
 def frames(data: bytes) -> Iterator[bytes]:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convoy.session import materialize
+from convoy.llm.documents import stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -24,6 +24,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour or only larger ones."""
+    ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.lit(None).alias("b")))
+    return ends.groupBy("a").agg(F.min("b").alias("m"), F.max("b").alias("n"), F.count("b").alias("smaller"), F.count("*").alias("all")).where(
+        "m <> n or smaller between 1 and all - 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for each node other than that smallest one.
 
@@ -32,14 +39,10 @@ def components(links: DataFrame) -> DataFrame:
     component is a star, in a number of steps that grows with the logarithm
     of its size.
     """
-    edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _are_stars(edges):
+        edges = stored(_small_star(_large_star(edges)))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def group_by_buckets(members: DataFrame, alike: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame],
@@ -55,7 +58,7 @@ def group_by_buckets(members: DataFrame, alike: Callable[[Column, Column], Colum
     different groups remain in a bucket, and all of those are compared.  So no
     link between groups is lost, and a large group does not yield all its pairs.
     """
-    tried = links = joined = None
+    tried = joined = None
     groups = members.withColumn("group", F.col("node"))
     for step in range(leader_rounds + 1):
         if step < leader_rounds:
@@ -68,14 +71,13 @@ def group_by_buckets(members: DataFrame, alike: Callable[[Column, Column], Colum
             apart = F.col("group") < F.col("other_group")
         found = groups.join(others, "bucket").where(apart & alike(F.col("about"), F.col("of_other")))
         pairs = found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)
-        new = materialize(confirm(pairs))
-        links = new if links is None else links.unionByName(new)
-        joined = components(links)
+        new = stored(confirm(pairs))
+        joined = components(new if joined is None else new.unionByName(joined.toDF("a", "b")))
         groups = members.join(joined, "node", "left").select("bucket", "node", "about", F.coalesce("component", "node").alias("group"))
         mixed = groups.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("bucket")
-        groups = materialize(groups.join(mixed, "bucket", "left_semi"))
+        groups = stored(groups.join(mixed, "bucket", "left_semi"))
         if groups.isEmpty():
             break
     return joined

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from convoy.session import checkpoint_dir
+
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 BATCH_ROWS = 1000
 
@@ -15,6 +20,24 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as a Parquet table in the checkpoint folder, and read it from there.
+
+    The shuffle files behind it are removed at once, so that a job of many
+    steps doesn't gather those of all steps.  Small files are read together,
+    so small tables take few tasks.
+    """
+    spark = df.sparkSession
+    table = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(table)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(table)
+
+
 def has_unique_ids(docs: DataFrame) -> bool:
     """Whether each row has a ``doc_id`` of its own."""
     total, distinct = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()

@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convoy.llm.components import group_by_buckets
-from convoy.llm.documents import document_key, in_small_batches, pack_text, unpack_text
+from convoy.llm.documents import document_key, in_small_batches, pack_text, stored, unpack_text
 from convoy.llm.word_arrays import AS_IS, IN_WORD, LOWER, measured_words, mix, slices
-from convoy.session import materialize
 
 BLOCKS, BLOCK_BITS, MAX_BITS = 4, 16, 2
 MIN_WORDS = 5
@@ -154,12 +153,12 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     others = F.struct(*[c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]).alias("others")
     keyed = in_small_batches(docs).select(document_key(docs).alias("key"), "text", others)
     packed = keyed.withColumns({"packed": pack_text("text"), "no_text": F.col("text").isNull()}).drop("text")
-    lines = materialize(_lines(keyed, min_words))
+    lines = stored(_lines(keyed, min_words))
     nodes = lines.groupBy("node").agg(F.min(F.struct("key", "line")).alias("at"), F.first("simhash").alias("about"))
     placed = nodes.select("node", "at", "about", F.explode(_blocks("about")).alias("bucket"))
-    members = materialize(placed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
+    members = stored(placed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
     wanted = members.select("at.*").distinct().groupBy("key").agg(F.collect_list("line").alias("lines"))
-    words = materialize(_line_words(packed.select("key", "packed").join(wanted, "key"), min_words)
+    words = stored(_line_words(packed.select("key", "packed").join(wanted, "key"), min_words)
                         .groupBy("node").agg(F.first("words").alias("words")))
     joined = group_by_buckets(members.drop("at"), lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= MAX_BITS,
                               lambda pairs: _confirmed(pairs, words, similarity))

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoy.llm.components import group_by_buckets
-from convoy.llm.documents import has_unique_ids, in_small_batches
+from convoy.llm.documents import has_unique_ids, in_small_batches, stored
 from convoy.llm.word_arrays import mix, slices, windows, word_hashes
-from convoy.session import materialize
 
 SHINGLE_WORDS = 5
 BANDS, BAND_FUNCTIONS = 32, 3
@@ -115,16 +114,16 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Equal sets are one node, however many documents have them.
     """
-    signed = materialize(signatures(in_small_batches(docs)))
+    signed = stored(signatures(in_small_batches(docs)))
     nodes = signed.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     placed = nodes.select("set_key", "doc_id", "n", F.posexplode("bands").alias("band", "value"))
     shared = placed.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1").drop("size")
     # Members of buckets with several nodes, a small part of all.
-    members = materialize(placed.join(shared, ["band", "value"]).select(
+    members = stored(placed.join(shared, ["band", "value"]).select(
         F.xxhash64("band", "value").alias("bucket"), F.col("set_key").alias("node"), "doc_id", F.col("n").alias("about")))
     wanted = members.select("doc_id").distinct()
-    sets = materialize(shingle_sets(docs.join(wanted, "doc_id", "left_semi"))
+    sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi"))
                        .groupBy("set_key").agg(F.first("shingles").alias("shingles")))
     joined = group_by_buckets(members, lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m),
                               lambda pairs: _confirmed(pairs, sets, percent))
@@ -144,6 +143,6 @@ def keep_first(docs: DataFrame, percent: int = 85) -> DataFrame:
     if has_unique_ids(docs):
         kept = link_near_duplicates(docs, percent).where("kept").select("doc_id")
         return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
-    placed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    placed = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
     kept = link_near_duplicates(placed.select(F.col("_row").alias("doc_id"), "text"), percent).where("kept").select(F.col("doc_id").alias("_row"))
     return placed.join(kept, "_row", "left_semi").select(docs.columns)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from convoy.llm import (fuzzy_lines, hamming_search, language_model, near_duplicates, packing, piece_encoding,
+from convoy.llm import (components, fuzzy_lines, hamming_search, language_model, near_duplicates, packing, piece_encoding,
                         quality_rules, repeated_passages, toxicity, warc)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -201,3 +201,16 @@ def test_toxicity_learns_pairs(spark):
     more = spark.createDataFrame([(1, "alpha sun"), (2, "omega sun"), (3, "Omega, alpha sun"), (4, None)], "doc_id long, text string")
     assert {r.doc_id: r.predicted for r in toxicity.score(more, model).collect()} == {1: 0, 2: 0, 3: 1, 4: 0}
     assert toxicity.train(docs, labels.limit(0)).score(["x"])[0] == 0.5
+
+
+def test_components(spark):
+    # Made-up links: a long chain, a star and scattered ones with loops and repeats.
+    rng = random.Random(1)
+    links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 150)]
+    links += [(rng.randrange(200, 400), rng.randrange(200, 400)) for _ in range(120)]
+    least = {i: i for link in links for i in link}
+    for _ in least:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    got = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: m for i, m in least.items() if i != m}

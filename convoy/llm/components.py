@@ -45,21 +45,33 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
+def with_groups(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """Members with their ``group``: the component of their ``node``, or the node itself."""
+    return members.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+
+
+def undecided(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several groups."""
+    mixed = members.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("bucket")
+    return members.join(mixed, "bucket", "left_semi")
+
+
 def group_by_buckets(members: DataFrame, alike: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame],
-                     leader_rounds: int = 3) -> DataFrame:
+                     leader_rounds: int = 3, joined: DataFrame | None = None) -> DataFrame:
     """``node`` and ``component`` of items that are linked through candidates in shared buckets.
 
     ``members`` has ``bucket``, ``node`` and ``about``.  Two nodes of a bucket
     are candidates where ``alike`` holds for their ``about``; ``confirm`` takes
-    candidate pairs (``a``, ``b``) and returns those that are links.
+    candidate pairs (``a``, ``b``) and returns those that are links.  ``joined``
+    holds the components known before; ``members`` then has their ``group`` too.
 
     Each bucket's nodes are first compared with one leader only, another one in
     each round.  As most of a group is then connected, few pairs of nodes from
     different groups remain in a bucket, and all of those are compared.  So no
     link between groups is lost, and a large group does not yield all its pairs.
     """
-    tried = joined = None
-    groups = members.withColumn("group", F.col("node"))
+    tried = None
+    groups = members.withColumn("group", F.col("node")) if joined is None else stored(undecided(members))
     for step in range(leader_rounds + 1):
         if step < leader_rounds:
             order = F.struct(F.xxhash64("node", F.lit(step)).alias("h"), "node", "about", "group")
@@ -75,9 +87,9 @@ def group_by_buckets(members: DataFrame, alike: Callable[[Column, Column], Colum
         tried = pairs if tried is None else tried.unionByName(pairs)
         new = stored(confirm(pairs))
         joined = components(new if joined is None else new.unionByName(joined.toDF("a", "b")))
-        groups = members.join(joined, "node", "left").select("bucket", "node", "about", F.coalesce("component", "node").alias("group"))
-        mixed = groups.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("bucket")
-        groups = stored(groups.join(mixed, "bucket", "left_semi"))
+        if step == leader_rounds:
+            break
+        groups = stored(undecided(with_groups(groups.drop("group"), joined)))
         if groups.isEmpty():
             break
     return joined

@@ -4,6 +4,12 @@ Each hash function gives two values of the signature, the smallest and the
 largest hash of a document's shingles, so half the functions do.  Documents
 that agree on a band of values are candidates; links are confirmed on the
 full shingle sets.
+
+A group of copies can fill a bucket, so its members are not all compared with
+each other.  They are compared with one hub, and then only with those that
+differ from the hub in the same shingles.  That loses no link: two sets that
+are closer to each other than to the hub share a part of what sets them apart
+from it.
 """
 
 from __future__ import annotations
@@ -12,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from convoy.llm.components import group_by_buckets
+from convoy.llm.components import components, group_by_buckets, undecided, with_groups
 from convoy.llm.documents import has_unique_ids, in_small_batches, stored
 from convoy.llm.word_arrays import mix, slices, windows, word_hashes
 
@@ -87,22 +93,85 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return _per_text(docs, make, "set_key binary, shingles binary")
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of set keys with their sets (x, y)."""
+    return (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
+
+
+def _arrays(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for x, y in zip(batch.column(2), batch.column(3)):
+        yield np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of set keys whose sets share at least ``percent`` % of their union."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in _arrays(batch):
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    full = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b"))
-    return full.select("a", "b", "x", "y").mapInArrow(run, "a binary, b binary")
+    return _with_sets(pairs, sets).mapInArrow(run, "a binary, b binary")
+
+
+def differences(hub: np.ndarray, other: np.ndarray, percent: int) -> tuple[bool, int, np.ndarray, np.ndarray]:
+    """Whether two sets are linked, in how many shingles they differ, and which of these to look up.
+
+    Let D(s) be the shingles that are in only one of ``hub`` and s.  Sets s and t
+    are linked when they differ in at most q * (|s| + |t|) shingles, with
+    q = (100 - percent) / (100 + percent), and D(s) and D(t) share
+    (|D(s)| + |D(t)| - that difference) / 2.  Where at least k are shared, the
+    first |D(s)| - k + 1 of D(s), in an order common to all sets, hold one of them.
+
+    The first array serves to find sets t that are not linked to the hub.  The
+    second one, empty for a linked set, serves to find those that are.  Two sets
+    that are both linked to the hub need no comparison.
+    """
+    # Shingles that the hub lacks come first: few other sets have them.
+    apart = np.concatenate([np.setdiff1d(other, hub, assume_unique=True), np.setdiff1d(hub, other, assume_unique=True)])
+    d, n, h, total, rest = len(apart), len(other), len(hub), 100 + percent, 100 - percent
+    linked = d * total <= rest * (n + h)
+    at_least = d - rest * n // percent
+    for_unlinked = max(at_least, (d * total + rest * (h - n)) // (2 * total) + 1)
+    for_linked = d + 1 if linked else max(at_least, -((rest * (h + n) - d * total) // (2 * total)))
+    return linked, d, apart[:max(0, d - for_unlinked + 1)], apart[:max(0, d - for_linked + 1)]
+
+
+def _compared_with_hubs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``differences`` of each hub ``a`` and set ``b``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(y), *differences(x, y, percent)) for x, y in _arrays(batch)]
+            n, linked, d, first, second = zip(*found) if found else [()] * 5
+            longs = pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(linked, pa.bool_()), pa.array(d, pa.int64()),
+                pa.array([v.view(np.int64) for v in first], longs), pa.array([v.view(np.int64) for v in second], longs),
+            ], names=["a", "b", "n", "linked", "d", "to_unlinked", "to_linked"])
+
+    return _with_sets(pairs, sets).mapInArrow(
+        run, "a binary, b binary, n long, linked boolean, d long, to_unlinked array<long>, to_linked array<long>")
+
+
+def _by_differences(compared: DataFrame) -> DataFrame:
+    """New buckets, of sets that differ from the hub of their ``bucket`` in the same shingle.
+
+    Unlinked sets meet each other in one kind of bucket (side 0), and linked
+    ones (side 1) meet unlinked ones (side 2) in the other.
+    """
+    def place(shingles: str, kind: int, side: Column) -> Column:
+        return F.transform(shingles, lambda s: F.struct(F.xxhash64("hub", s, F.lit(kind)).alias("bucket"), side.alias("side")))
+
+    among = F.when(F.col("linked"), F.array()).otherwise(place("to_unlinked", 0, F.lit(0)))
+    across = F.when(F.col("linked"), place("to_unlinked", 1, F.lit(1))).otherwise(place("to_linked", 1, F.lit(2)))
+    return compared.withColumnRenamed("bucket", "hub").select("node", "group", "n", "d", F.inline(F.concat(among, across))).select(
+        "bucket", "node", "group", F.struct("n", "d", "side").alias("about"))
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -116,17 +185,29 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     signed = stored(signatures(in_small_batches(docs)))
     nodes = signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    placed = nodes.select("set_key", "doc_id", "n", F.posexplode("bands").alias("band", "value"))
-    shared = placed.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1").drop("size")
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    placed = nodes.select("set_key", "doc_id", F.posexplode("bands").alias("band", "value"))
+    shared = placed.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
     # Members of buckets with several nodes, a small part of all.
     members = stored(placed.join(shared, ["band", "value"]).select(
-        F.xxhash64("band", "value").alias("bucket"), F.col("set_key").alias("node"), "doc_id", F.col("n").alias("about")))
+        F.xxhash64("band", "value").alias("bucket"), F.col("set_key").alias("node"), "doc_id", "size"))
     wanted = members.select("doc_id").distinct()
     sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi"))
                        .groupBy("set_key").agg(F.first("shingles").alias("shingles")))
-    joined = group_by_buckets(members, lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m),
-                              lambda pairs: _confirmed(pairs, sets, percent))
+    # The node that meets most others is likely the text that they were copied from.
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    hubs = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("hub")).select("bucket", F.col("hub.node").alias("a"))
+    pairs = members.join(hubs, "bucket").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    compared = stored(_compared_with_hubs(pairs, sets, percent))
+
+    def alike(s: Column, t: Column) -> Column:
+        may_meet = (s["side"] == 0) | (s["side"] != t["side"])
+        return may_meet & ((100 + percent) * F.abs(s["d"] - t["d"]) <= (100 - percent) * (s["n"] + t["n"]))
+
+    joined = components(compared.where("linked").select("a", "b"))
+    around_hubs = with_groups(compared.withColumnsRenamed({"a": "bucket", "b": "node"}), joined)
+    joined = group_by_buckets(_by_differences(undecided(around_hubs)), alike, lambda pairs: _confirmed(pairs, sets, percent),
+                              leader_rounds=1, joined=joined)
     labels = signed.select("doc_id", "n_shingles", "set_key").join(
         joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("group", F.coalesce("component", "set_key"))
     least = labels.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -75,6 +76,29 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.link_near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("percent", [60, 85, 95])
+def test_linked_sets_share_a_difference_from_the_hub(percent):
+    rng = np.random.default_rng(percent)
+
+    def changed(items, share):
+        kept = items[rng.random(len(items)) > share]
+        return np.unique(np.concatenate([kept, rng.integers(0, 10**6, int(share * len(items)), dtype=np.uint64)]))
+
+    met = 0
+    for size in rng.integers(5, 80, 400):
+        hub = np.unique(rng.integers(0, 10**6, size, dtype=np.uint64))
+        middle = changed(hub, rng.random() * 0.4)
+        sets = [changed(middle, rng.random() * 0.15) for _ in range(5)]
+        found = [near_duplicates.differences(hub, s, percent) for s in sets]
+        for (s, (s_linked, _, s_first, s_second)), (t, (t_linked, _, t_first, t_second)) in itertools.combinations(zip(sets, found), 2):
+            union = len(np.union1d(s, t))
+            if (s_linked and t_linked) or np.array_equal(s, t) or 100 * (len(s) + len(t) - union) < percent * union:
+                continue
+            met += 1
+            assert np.intersect1d(s_second if t_linked else s_first, t_second if s_linked else t_first).size
+    assert met > 50
+
+
 def test_one_of_repeated_rows_stays(spark):
     rows = [(1, "one two three four five six"), (1, "one two three four five six"), (None, "one two three four five six"), (2, "other")]
     assert near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).count() == 2

@@ -1,16 +1,16 @@
 """Removes lines that stand elsewhere in the corpus with small changes.
 
-Lines are normalised (case, digits, punctuation and spacing don't count) and
-get a SimHash of their words.  Lines whose hashes differ in at most two bits
-agree on two of four blocks, and are joined on these.  Candidates are
-confirmed by the edit distance of their words, and of each connected group of
-lines the first occurrence stays.
+Lines are normalised (case, digits, punctuation and spacing don't count).
+Lines that differ in up to a fifth of their words still have runs of a few
+words in common, so those that share one of some runs, chosen by hash, are
+candidates.  A SimHash of the words and their number sort out most that share
+a run by chance; the others are confirmed by the edit distance of their words.
+Of each connected group of lines the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from convoy.llm.components import group_by_buckets
 from convoy.llm.documents import document_key, in_small_batches, pack_text, stored, unpack_text
-from convoy.llm.word_arrays import AS_IS, IN_WORD, LOWER, measured_words, mix, slices
+from convoy.llm.word_arrays import AS_IS, IN_WORD, LOWER, measured_words, mix, slices, windows
 
-BLOCKS, BLOCK_BITS, MAX_BITS = 4, 16, 2
+RUNS, SHORT, RUN_LETTERS = 8, 7, 12
+MAX_BITS = 22
 MIN_WORDS = 5
 PUNCTUATION = [b for b in range(33, 127) if not chr(b).isalnum()]
 FOLD = LOWER.copy()
@@ -60,6 +61,42 @@ def line_ids(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(words + mix(place.astype(np.uint64) + np.uint64(1))), starts)).view(np.int64)
 
 
+def shared_runs(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """For each line, the ``RUNS`` runs of three words with the smallest hashes, those of few letters last.
+
+    Runs of few letters stand in many unrelated lines.  Short lines, where one
+    change may touch every run of three, have all their runs of two as well.
+    Lines of up to three words have none: one change leaves too little of them.
+    """
+    sizes = np.diff(np.append(starts, len(words)))
+    row = np.repeat(np.arange(len(starts), dtype=np.min_scalar_type(len(starts))), sizes)
+    left = np.repeat(starts + sizes, sizes) - np.arange(len(words))
+    size = np.repeat(sizes, sizes)
+    before = np.append(0, np.cumsum(lengths))
+    rows, ranks = [], []
+    for n, fits in ((3, (left >= 3) & (size > 3)), (2, (left >= 2) & (size > 3) & (size <= SHORT))):
+        at = np.flatnonzero(fits)
+        if len(at):
+            few = before[at + n] - before[at] < RUN_LETTERS
+            # The first bit puts runs of few letters last, the second those of three words before those of two.
+            rank = windows(words, n)[at] >> np.uint64(2) | few.astype(np.uint64) << np.uint64(63)
+            rows.append(row[at])
+            ranks.append(rank | np.uint64((3 - n) << 62))
+    if not rows:
+        return pa.ListArray.from_arrays(pa.array(np.zeros(len(starts) + 1, np.int32)), pa.array([], pa.int64()))
+    row, rank = np.concatenate(rows), np.concatenate(ranks)
+    order = np.argsort(rank)
+    order = order[np.argsort(row[order], kind="stable")]
+    row, rank = row[order], rank[order]
+    new = np.append(True, (row[1:] != row[:-1]) | (rank[1:] != rank[:-1]))
+    row, rank = row[new], rank[new]
+    count = np.bincount(row, minlength=len(starts))
+    most = np.where(sizes <= SHORT, 2 * SHORT, RUNS)
+    kept = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) < np.repeat(most, count)
+    ends = np.append(0, np.cumsum(np.minimum(count, most))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rank[kept].view(np.int64)))
+
+
 def normalised_lines(lines: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Numbers of the lines with enough words; hashes and lengths of their words; where each line begins in these."""
     words, lengths, at = measured_words(lines, FOLD, LETTERS)
@@ -88,8 +125,13 @@ def edit_similarity(a: list, b: list) -> float:
     return 1 - distance / max(len(a), len(b))
 
 
+def may_be_similar(a: list, b: list, similarity: float) -> bool:
+    """False where the words of ``a`` that ``b`` lacks already take too many edits; much faster than the edit distance."""
+    return len(set(a).difference(b)) <= (1 - similarity) * max(len(a), len(b)) + 1e-6
+
+
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``key``, ``line``, ``node`` and ``simhash`` of each line with enough words."""
+    """``key``, ``line``, ``node``, ``about`` and ``runs`` of each line that is long enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -99,16 +141,18 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
                 kept, words, lengths, starts = normalised_lines(lines.values, min_words)
                 if len(kept):
                     row = np.searchsorted(first, kept, "right") - 1
+                    sizes = np.diff(np.append(starts, len(words))).astype(np.int32)
+                    about = pa.StructArray.from_arrays([pa.array(simhashes(words, lengths, starts)), pa.array(sizes)], ["simhash", "size"])
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(pa.array(row)), pa.array((kept - first[row]).astype(np.int32)),
-                        pa.array(line_ids(words, starts)), pa.array(simhashes(words, lengths, starts))], names=["key", "line", "node", "simhash"])
+                        pa.array(line_ids(words, starts)), about, shared_runs(words, lengths, starts)], names=["key", "line", "node", "about", "runs"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInArrow(run, f"key {kind}, line int, node long, simhash long")
+    return docs.select("key", "text").mapInArrow(run, f"key {kind}, line int, node long, about struct<simhash: long, size: int>, runs array<long>")
 
 
 def _line_words(texts: DataFrame, min_words: int) -> DataFrame:
-    """``node`` and ``words`` (hashes as bytes) of the lines that ``lines`` lists for each packed text."""
+    """``node`` and ``words`` (four bytes of each hash) of the lines that ``lines`` lists for each packed text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +162,7 @@ def _line_words(texts: DataFrame, min_words: int) -> DataFrame:
                 wanted += [text[i] for i in lines.as_py()]
             _, words, _, starts = normalised_lines(pa.array(wanted, pa.large_binary()), min_words)
             if len(starts):
-                yield pa.RecordBatch.from_arrays([pa.array(line_ids(words, starts)), pa.array([w.tobytes() for w in np.split(words, starts[1:])], pa.binary())],
+                yield pa.RecordBatch.from_arrays([pa.array(line_ids(words, starts)), pa.array([w.tobytes() for w in np.split(words.astype(np.uint32), starts[1:])], pa.binary())],
                                                  names=["node", "words"])
 
     return texts.select("packed", "lines").mapInArrow(run, "node long, words binary")
@@ -127,25 +171,19 @@ def _line_words(texts: DataFrame, min_words: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(*(([np.frombuffer(x.as_buffer(), np.uint64).tolist() for x in batch.column(i)]) for i in (2, 3)))
-            yield batch.select([0, 1]).filter(pa.array([edit_similarity(a, b) >= similarity for a, b in both], pa.bool_()))
+            both = zip(*(([np.frombuffer(x.as_buffer(), np.uint32).tolist() for x in batch.column(i)]) for i in (2, 3)))
+            yield batch.select([0, 1]).filter(pa.array([may_be_similar(a, b, similarity) and edit_similarity(a, b) >= similarity for a, b in both], pa.bool_()))
 
     full = (pairs.join(words.select(F.col("node").alias("a"), F.col("words").alias("x")), "a")
             .join(words.select(F.col("node").alias("b"), F.col("words").alias("y")), "b"))
     return full.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def _blocks(simhash: str) -> Column:
-    """A value for each pair of blocks: two of four blocks are equal where at most two bits differ."""
-    part = [F.shiftrightunsigned(simhash, i * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1) for i in range(BLOCKS)]
-    return F.array(*[F.lit(i).cast("long") * (1 << 32) + part[a] * (1 << BLOCK_BITS) + part[b]
-                     for i, (a, b) in enumerate(combinations(range(BLOCKS), BLOCKS - MAX_BITS))])
-
-
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = MIN_WORDS) -> DataFrame:
     """Keep one occurrence of each group of similar lines: the first by ``doc_id`` and place.
 
-    Lines of fewer than ``min_words`` words always stay.  Returns the columns
+    Lines of fewer than ``min_words`` words always stay.  Candidates are chosen for a ``similarity`` of 0.8
+    and more; below it, more pairs are missed.  Returns the columns
     of ``docs`` with the new ``text``, and ``n_lines`` and ``n_dropped``;
     columns of these names are replaced.  A null text stays null and has no
     lines.  Rows that agree in id and text count as one document.
@@ -154,14 +192,18 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     keyed = in_small_batches(docs).select(document_key(docs).alias("key"), "text", others)
     packed = keyed.withColumns({"packed": pack_text("text"), "no_text": F.col("text").isNull()}).drop("text")
     lines = stored(_lines(keyed, min_words))
-    nodes = lines.groupBy("node").agg(F.min(F.struct("key", "line")).alias("at"), F.first("simhash").alias("about"))
-    placed = nodes.select("node", "at", "about", F.explode(_blocks("about")).alias("bucket"))
+    nodes = lines.groupBy("node").agg(F.min(F.struct("key", "line")).alias("at"), F.first("about").alias("about"), F.first("runs").alias("runs"))
+    placed = nodes.select("node", "at", "about", F.explode("runs").alias("bucket"))
     members = stored(placed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
     wanted = members.select("at.*").distinct().groupBy("key").agg(F.collect_list("line").alias("lines"))
     words = stored(_line_words(packed.select("key", "packed").join(wanted, "key"), min_words)
                         .groupBy("node").agg(F.first("words").alias("words")))
-    joined = group_by_buckets(members.drop("at"), lambda x, y: F.bit_count(x.bitwiseXOR(y)) <= MAX_BITS,
-                              lambda pairs: _confirmed(pairs, words, similarity))
+
+    def alike(x: Column, y: Column) -> Column:
+        long_enough = F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"]) - 1e-6
+        return long_enough & (F.bit_count(x["simhash"].bitwiseXOR(y["simhash"])) <= MAX_BITS)
+
+    joined = group_by_buckets(members.drop("at"), alike, lambda pairs: _confirmed(pairs, words, similarity))
     placed = lines.join(joined, "node", "left").select("key", "line", F.coalesce("component", "node").alias("group"))
     first = placed.groupBy("group").agg(F.min(F.struct("key", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     gone = (placed.join(first, "group").where(F.struct("key", "line") != F.col("first"))

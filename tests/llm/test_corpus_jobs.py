@@ -132,6 +132,23 @@ def test_similar_lines(spark, none):
     assert fuzzy_lines.drop_repeated_lines(none).count() == 0
 
 
+def test_lines_with_changed_words(spark):
+    # Made-up lines, each with a copy in which up to a fifth of the words are changed, left out or added.
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9))) for _ in range(2000)]
+    rows = []
+    for i in range(400):
+        line = rng.choices(words, k=rng.choice([5, 6, 8, 10, 15, 20, 40, 100]))
+        copy = list(line)
+        for at in rng.sample(range(len(line)), len(line) // 5):
+            copy[at] = rng.choice([rng.choice(words)] * 3 + ["", copy[at] + " " + rng.choice(words)] * (len(line) > 5))
+        rows += [(i, " ".join(line)), (1000 + i, " ".join(copy))]
+    alike = {i for (i, a), (_, b) in zip(rows[::2], rows[1::2]) if fuzzy_lines.edit_similarity(a.split(), b.split()) >= 0.8}
+    got = {r.doc_id: r.n_dropped for r in fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(alike) > 300 and sum(got[1000 + i] for i in alike) >= 0.98 * len(alike)
+    assert not any(n for i, n in got.items() if i - 1000 not in alike)
+
+
 def test_edit_similarity():
     assert fuzzy_lines.edit_similarity(list("kitten"), list("sitting")) == pytest.approx(1 - 3 / 7)
     assert fuzzy_lines.edit_similarity([], []) == 1 and fuzzy_lines.edit_similarity([1], []) == 0

@@ -83,7 +83,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id
         merged = (near if found is None else found.unionByName(near)).distinct()
         # Keep what can still be among the k + 1 nearest ids.
         ranked = merged.withColumn("upto", F.sum("n").over(nearest))
-        found = materialize(ranked.where(F.col("upto") - F.col("n") < held * BITS).withColumn(
+        found = materialize(ranked.withColumn(
             "kth", F.min(F.when(F.col("upto") >= held, F.col("distance"))).over(Window.partitionBy("query")))
             .where(F.col("kth").isNull() | (F.col("distance") <= F.col("kth"))).select("query", "code", "n", "distance", "kth"))
         covered = len(segments) * (radius + 1) - 1

@@ -217,6 +217,14 @@ def test_code_search(spark):
     assert hamming_search.search(index.limit(0), index.limit(0)).count() == 0
 
 
+def test_code_search_with_many_ties(spark):
+    # Every code of two bits is equally far from the code 0.
+    codes = [0] + [1 << a | 1 << b for a, b in itertools.combinations(range(60), 2)]
+    index = spark.createDataFrame(list(enumerate(codes)), "vec_id long, code long")
+    got = hamming_search.search(index, index.where("vec_id = 0"), k=5).orderBy("rank").collect()
+    assert [(r.neighbor_id, r.distance) for r in got] == [(i, 2) for i in range(1, 6)]
+
+
 def test_archives(spark, scratch):
     rows = [(1, "u1", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "a\r\nb", None), (4, "u4", "é" * 90_000)]
     pages = warc.mark_revisits(spark.createDataFrame(rows, "page_id long, url string, html string"))

@@ -25,7 +25,7 @@ from convoy.llm.word_arrays import AS_IS, IN_WORD, LOWER, measured_words, mix, s
 
 RUNS, SHORT, RUN_LETTERS = 8, 7, 12
 MAX_BITS = 22
-MIN_WORDS = 5
+MIN_CHARS = 10
 PUNCTUATION = [b for b in range(33, 127) if not chr(b).isalnum()]
 FOLD = LOWER.copy()
 FOLD[48:58] = 48
@@ -97,12 +97,14 @@ def shared_runs(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> p
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(rank[kept].view(np.int64)))
 
 
-def normalised_lines(lines: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of the lines with enough words; hashes and lengths of their words; where each line begins in these."""
-    words, lengths, at = measured_words(lines, FOLD, LETTERS)
+def normalised_lines(lines: pa.Array, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the lines that are long enough; hashes and lengths of their words; where each line begins in these."""
+    words, lengths, at = measured_words(lines, FOLD, LETTERS, characters=True)
     sizes = np.diff(at)
-    keep = np.repeat(sizes >= min_words, sizes)
-    kept = np.flatnonzero(sizes >= min_words)
+    letters = np.append(0, np.cumsum(lengths))
+    enough = (sizes > 0) & (letters[at[1:]] - letters[at[:-1]] + sizes - 1 >= min_chars)
+    keep = np.repeat(enough, sizes)
+    kept = np.flatnonzero(enough)
     return kept, words[keep], lengths[keep], np.cumsum(sizes[kept]) - sizes[kept]
 
 
@@ -130,7 +132,7 @@ def may_be_similar(a: list, b: list, similarity: float) -> bool:
     return len(set(a).difference(b)) <= (1 - similarity) * max(len(a), len(b)) + 1e-6
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
+def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """``key``, ``line``, ``node``, ``about`` and ``runs`` of each line that is long enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +140,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
             for batch in slices(whole, 1):
                 lines = pc.split_pattern(pc.fill_null(batch.column(1).cast(pa.large_string()), ""), "\n")
                 first = lines.offsets.to_numpy()
-                kept, words, lengths, starts = normalised_lines(lines.values, min_words)
+                kept, words, lengths, starts = normalised_lines(lines.values, min_chars)
                 if len(kept):
                     row = np.searchsorted(first, kept, "right") - 1
                     sizes = np.diff(np.append(starts, len(words))).astype(np.int32)
@@ -151,7 +153,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(run, f"key {kind}, line int, node long, about struct<simhash: long, size: int>, runs array<long>")
 
 
-def _line_words(texts: DataFrame, min_words: int) -> DataFrame:
+def _line_words(texts: DataFrame, min_chars: int) -> DataFrame:
     """``node`` and ``words`` (four bytes of each hash) of the lines that ``lines`` lists for each packed text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +162,7 @@ def _line_words(texts: DataFrame, min_words: int) -> DataFrame:
             for packed, lines in zip(batch.column(0), batch.column(1)):
                 text = unpack_text(packed.as_py()).split(b"\n")
                 wanted += [text[i] for i in lines.as_py()]
-            _, words, _, starts = normalised_lines(pa.array(wanted, pa.large_binary()), min_words)
+            _, words, _, starts = normalised_lines(pa.array(wanted, pa.large_binary()), min_chars)
             if len(starts):
                 yield pa.RecordBatch.from_arrays([pa.array(line_ids(words, starts)), pa.array([w.tobytes() for w in np.split(words.astype(np.uint32), starts[1:])], pa.binary())],
                                                  names=["node", "words"])
@@ -179,10 +181,12 @@ def _confirmed(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFra
     return full.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int = MIN_CHARS) -> DataFrame:
     """Keep one occurrence of each group of similar lines: the first by ``doc_id`` and place.
 
-    Lines of fewer than ``min_words`` words always stay.  Candidates are chosen for a ``similarity`` of 0.8
+    Lines of fewer than ``min_chars`` characters once normalised, with one space
+    between words, always stay.  Each character of a script written without
+    spaces counts as a word.  Candidates are chosen for a ``similarity`` of 0.8
     and more; below it, more pairs are missed.  Returns the columns
     of ``docs`` with the new ``text``, and ``n_lines`` and ``n_dropped``;
     columns of these names are replaced.  A null text stays null and has no
@@ -191,12 +195,12 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int
     others = F.struct(*[c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]).alias("others")
     keyed = in_small_batches(docs).select(document_key(docs).alias("key"), "text", others)
     packed = keyed.withColumns({"packed": pack_text("text"), "no_text": F.col("text").isNull()}).drop("text")
-    lines = stored(_lines(keyed, min_words))
+    lines = stored(_lines(keyed, min_chars))
     nodes = lines.groupBy("node").agg(F.min(F.struct("key", "line")).alias("at"), F.first("about").alias("about"), F.first("runs").alias("runs"))
     placed = nodes.select("node", "at", "about", F.explode("runs").alias("bucket"))
     members = stored(placed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
     wanted = members.select("at.*").distinct().groupBy("key").agg(F.collect_list("line").alias("lines"))
-    words = stored(_line_words(packed.select("key", "packed").join(wanted, "key"), min_words)
+    words = stored(_line_words(packed.select("key", "packed").join(wanted, "key"), min_chars)
                         .groupBy("node").agg(F.first("words").alias("words")))
 
     def alike(x: Column, y: Column) -> Column:

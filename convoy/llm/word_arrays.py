@@ -67,10 +67,18 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, before
 
 
-def measured_words(texts: pa.Array, fold: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unspaced(raw: np.ndarray) -> np.ndarray:
+    """Where a character of a script written without spaces begins: Thai to Tibetan, Burmese, Khmer, kana and Chinese; each takes three bytes."""
+    second = np.append(raw[1:], np.uint8(0))
+    return ((raw >= 0xE3) & (raw <= 0xE9)) | ((raw == 0xE0) & (second >= 0xB8)) | ((raw == 0xE1) & np.isin(second, (0x80, 0x81, 0x82, 0x9E, 0x9F)))
+
+
+def measured_words(texts: pa.Array, fold: np.ndarray, in_word: np.ndarray, characters: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and length in bytes of each word, and the number of words before each text.
 
     ``fold`` maps bytes to those that are compared; ``in_word`` tells which bytes belong to words.
+    With ``characters``, lengths are in characters, and each character of a
+    script written without spaces is a word.
     """
     raw, bounds = text_bytes(texts)
     if not len(raw):
@@ -80,13 +88,22 @@ def measured_words(texts: pa.Array, fold: np.ndarray, in_word: np.ndarray) -> tu
     edges = bounds[(bounds > 0) & (bounds < len(raw))]
     cut = np.zeros(len(raw), bool)
     cut[edges] = True
+    beyond_ascii = characters and raw.max() > 127
+    if beyond_ascii:
+        alone = np.flatnonzero(unspaced(raw))
+        cut[alone] = True
+        cut[alone[alone + 3 < len(raw)] + 3] = True
     first[1:] &= ~inside[:-1] | cut[1:]
     last[:-1] &= ~inside[1:] | cut[1:]
     begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((fold[raw].astype(np.uint64) + np.uint64(1)) * powers(FACTOR, len(raw)), out=sums[1:])
     hashes = mix((sums[ends] - sums[begins]) * powers(INVERSE, len(raw))[begins])
-    return hashes, ends - begins, np.searchsorted(begins, bounds)
+    before = np.searchsorted(begins, bounds)
+    if beyond_ascii:
+        letters = np.append(0, np.cumsum((raw & 0xC0) != 0x80))
+        return hashes, letters[ends] - letters[begins], before
+    return hashes, ends - begins, before
 
 
 def windows(hashes: np.ndarray, n: int) -> np.ndarray:

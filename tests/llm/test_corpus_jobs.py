@@ -149,6 +149,14 @@ def test_lines_with_changed_words(spark):
     assert not any(n for i, n in got.items() if i - 1000 not in alike)
 
 
+def test_short_and_unspaced_lines(spark):
+    # Made-up lines: a short sentence, and Chinese and Thai ones, the second Chinese one with one character changed.
+    chinese, thai = "请在星期五之前把表格交给办公室的同事", "กรุณาส่งแบบฟอร์มก่อนวันศุกร์"
+    rows = [(1, f"Thank you all!\n{chinese}\n{thai}"), (2, f"thank you, all\n{chinese.replace('五', '四')}\n{thai}\nno"), (3, "no")]
+    got = {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "no", 3: "no"}
+
+
 def test_edit_similarity():
     assert fuzzy_lines.edit_similarity(list("kitten"), list("sitting")) == pytest.approx(1 - 3 / 7)
     assert fuzzy_lines.edit_similarity([], []) == 1 and fuzzy_lines.edit_similarity([1], []) == 0

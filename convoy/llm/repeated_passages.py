@@ -180,8 +180,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     others = F.struct(*[c for c in docs.columns if c not in ("text", *made)]).alias("others")
     keyed = in_small_batches(docs).select(document_key(docs).alias("key"), "text", others)
     texts = keyed.withColumn("packed", pack_text("text")).drop("text")
-    coarse = materialize(_sorted_buckets(_coarse(keyed, length)))
-    parts = materialize(_undecided(coarse, texts, length))
+
+    def each_once(rows: DataFrame) -> DataFrame:
+        """Rows of one key are one document, which must not count as a repeat of itself."""
+        return rows.dropDuplicates(["key"]) if rows.schema["key"].dataType != docs.schema["doc_id"].dataType else rows
+
+    coarse = materialize(_sorted_buckets(_coarse(each_once(keyed.select("key", "text")), length)))
+    parts = materialize(_undecided(coarse, each_once(texts.select("key", "packed")), length))
     fine = materialize(_sorted_buckets(_finer(parts, length)))
     single = _sorted_buckets(_single(fine, parts, length))
     repeats = coarse.unionByName(fine).unionByName(single).where("repeated").groupBy("key").agg(F.collect_list("at").alias("runs"))

@@ -122,6 +122,15 @@ def test_repeated_passages(docs, none, spark):
     assert repeated_passages.remove_repeats(twice).count() == 3
 
 
+def test_repeated_rows_keep_their_text(spark):
+    rng = random.Random(4)
+    text, other = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(2))
+    rows = [(1, text), (1, text), (None, other), (None, other), (2, text[50:300] + other[:50]), (3, "z" + other)]
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, bytes(r.remaining).decode()) for r in got) == sorted(
+        [(1, text), (1, text), (0, other), (0, other), (2, other[:50]), (3, "z")])
+
+
 def test_similar_lines(spark, none):
     # Made-up lines: copies that differ in case, digits and punctuation, and one that stands alone.
     rows = [(1, "Please call the office at 555 today\nA line that nobody else has written here"),

@@ -75,8 +75,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the rest of the corpus predicts each document, by bigram counts with backoff."""
-    return language_model.score(read(spark, folder, "documents"), order=2)
+    """How well the rest of the corpus predicts each document, by trigram counts with backoff."""
+    return language_model.score(read(spark, folder, "documents"), order=3)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

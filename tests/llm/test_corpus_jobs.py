@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from convoy.llm import (components, fuzzy_lines, hamming_search, language_model, near_duplicates, packing, piece_encoding,
-                        quality_rules, repeated_passages, toxicity, warc)
+                        quality_rules, queries, repeated_passages, toxicity, warc)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, key string, n_words int"
@@ -188,6 +188,26 @@ def test_language_model(docs, none):
     assert language_model.score(none).count() == 0
 
 
+def test_corpus_scores_use_two_words_of_context(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    texts = {i: words_of(t) for i, t, *_ in corpus()}
+    ngrams = lambda words: collections.Counter(tuple(words[k:k + n]) for n in (1, 2, 3) for k in range(len(words) - n + 1))
+    everywhere = sum(map(ngrams, texts.values()), collections.Counter())
+    total = sum(map(len, texts.values()))
+    got = {r.doc_id: r.log_score for r in queries.language_model_scores(spark, scratch).collect()}
+    for i, words in texts.items():
+        own, score = ngrams(words), 0.0
+        others = lambda gram: everywhere[gram] - own[gram]
+        for k in range(len(words)):
+            for n in (3, 2, 1):
+                gram = tuple(words[k - n + 1:k + 1]) if k >= n - 1 else None
+                if n == 1 or gram and others(gram) > 0:
+                    share = others(gram) / others(gram[:-1]) if n > 1 else max(others(gram), 1) / (total - len(words))
+                    score += math.log(0.4 ** (3 - n) * share)
+                    break
+        assert got[i] == pytest.approx(score)
+
+
 def test_pieces_equal_the_library(docs, none):
     library = piece_encoding.WordTableEncoder(piece_encoding.piece_model()).pieces
     got = {r.doc_id: r for r in piece_encoding.encode(docs, digests=True).collect()}

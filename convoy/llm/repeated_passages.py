@@ -1,4 +1,4 @@
-"""Removes passages that stand earlier in the corpus already, by sorting suffixes bucket by bucket.
+"""Removes passages that stand earlier in the corpus already, by comparing hashes of stretches of text.
 
 Sorting every suffix of a corpus would move many times its size.  Here a
 cover of sample positions stands for the suffixes: it is chosen by content,
@@ -6,12 +6,12 @@ so that any two equal strings of the given length hold a sample at the same
 place.  All string starts that share a sample form one stretch, and the bytes
 at the sample name its bucket.
 
-Buckets are sorted in three rounds.  In each, stretches of one bucket that
-are equal as a whole are a long tie, settled by their rank in corpus order:
-the first stays, the others are repeats.  Only a first stretch that meets
-different ones in its bucket, as at the edge of a copied passage, is cut
-finer and sorted again, down to single strings.  No bucket is held in memory;
-Spark sorts and spills it.
+No suffixes are sorted: stretches are grouped by 64-bit hashes of their bytes,
+in three rounds.  In each, stretches of one bucket that are equal as a whole
+are ranked in corpus order: the first stays, the others are repeats.  Only a
+first stretch that meets different ones in its bucket, as at the edge of a
+copied passage, is cut finer and grouped again, down to single strings.  No
+bucket is held in memory; Spark sorts and spills it.
 """
 
 from __future__ import annotations

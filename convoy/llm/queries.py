@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convoy.llm import fuzzy_lines, hamming_search, language_model, near_duplicates, packing, piece_encoding, quality_rules, repeated_passages, toxicity, warc
+from convoy.llm import (filter_audit, fuzzy_lines, hamming_search, language_model, near_duplicates, packing, piece_encoding, quality_rules,
+                        repeated_passages, source_mixing, toxicity, warc)
 from convoy.session import checkpoint_dir
 
 
@@ -82,3 +83,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document after lines that stand elsewhere, exactly or nearly, are dropped."""
     return fuzzy_lines.drop_repeated_lines(read(spark, folder, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, at one and a half times the corpus."""
+    mix = source_mixing.mix_sources(read(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, repeats=2)
+    # ``row`` numbers the documents of a source, so documents with the same id stay apart.
+    return mix.groupBy("source", "row", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source in every order: A words, B variety, C capitals, D symbols, E repeats."""
+    wanted = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(*[F.max(F.when(c, 1).otherwise(0)).alias(n) for n, c in wanted.items()])
+    marked = filter_audit.mark_failures(read(spark, folder, "documents"), filter_audit.text_failures())
+    labelled = marked.join(labels, "doc_id", "left").fillna(0, list(wanted))
+    cells = filter_audit.count_failures(labelled, repeat_bit=16, counted=list(wanted))
+    return filter_audit.audit_orders(filter_audit.survivors_of_subsets(cells, 5, list(wanted)), "ABCDE", list(wanted))

@@ -1,4 +1,4 @@
-"""Per-vehicle fold of booking files into a gapless chain, run inside one Spark task per vehicle.
+"""Which of a vehicle's latest bookings are cut because they end before they start.
 
 The function is shipped to Python workers by value, so executors need only
 pandas, not this package.
@@ -10,54 +10,39 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-RAW_COLUMNS = ("vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate")
+CHAIN_END_SCHEMA = "vin string, driver_id string, start_s long, fold_key string, is_cut boolean, last_end_s double"
 
-FOLD_SCHEMA = StructType(
-    [StructField("vin", StringType()), StructField("driver_id", StringType()), StructField("start_s", LongType()),
-     StructField("end_s", DoubleType()), StructField("daily_rate", DoubleType()), StructField("region", StringType()),
-     StructField("source_file", StringType()), StructField("fold_key", StringType())]
-    + [StructField("raw_" + c, StringType()) for c in RAW_COLUMNS]
-    + [StructField("_removed", BooleanType())])
 
+def find_chain_ends(bookings: pd.DataFrame) -> pd.DataFrame:
+    """Follow the end of one vehicle's chain through its files, in ``fold_key`` order.
 
-def fold_vehicle_bookings(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one vehicle's chosen bookings file by file: upsert, then align the whole chain.
-
-    Rows are applied in ``fold_key`` order (the file name; stored history
-    uses the empty key so it comes first).  A file's rows replace stored rows with the same (driver, start); then the
-    chain is sorted by (start, rate, driver), each row ends where the next one
-    starts, the last keeps its own end, and rows ending at or before their
-    start are removed for good.  Times are epoch seconds, so the fold never
-    meets pandas' nanosecond range.  Returns the final chain (``_removed``
-    false) and every row alignment removed (``_removed`` true).
+    Only a chain's last booking keeps its own end, so only that one can be cut
+    for ending too early; the one before it then becomes the last and ends
+    where the cut one started.  Returns every cut booking, and the final last
+    one (``is_cut`` false) with its end in epoch seconds.
     """
-    names = [f.name for f in FOLD_SCHEMA.fields if f.name != "_removed"]
-    i_driver, i_start, i_end = names.index("driver_id"), names.index("start_s"), names.index("end_s")
-    i_rate, i_file = names.index("daily_rate"), names.index("fold_key")
-    rows = list(zip(*(pdf[n].tolist() for n in names)))
-    by_file: dict = {}
-    for row in rows:
-        by_file.setdefault(row[i_file], []).append(row)
-    state: dict = {}
-    removed = []
-    for name in sorted(by_file):
-        for row in by_file[name]:
-            state[(row[i_driver], row[i_start])] = row
-        chain = sorted(state.values(), key=lambda r: (r[i_start], r[i_rate], r[i_driver]))
-        state = {}
-        for j, row in enumerate(chain):
-            end = chain[j + 1][i_start] if j + 1 < len(chain) else row[i_end]
-            if end is not None and end == end and end <= row[i_start]:
-                removed.append(row)
-                continue
-            aligned = list(row)
-            aligned[i_end] = end
-            state[(row[i_driver], row[i_start])] = tuple(aligned)
-    out = [r + (False,) for r in state.values()] + [r + (True,) for r in removed]
-    return pd.DataFrame(out, columns=names + ["_removed"]) if out else pd.DataFrame(
-        {n: pd.Series(dtype="object") for n in names + ["_removed"]})
+    found, chain = [], {}
+    for name, batch in sorted(bookings.groupby("fold_key"), key=lambda x: x[0]):
+        for driver, start, end, rate in zip(batch["driver_id"], batch["start_s"], batch["end_s"], batch["daily_rate"]):
+            chain[driver, start] = (start, rate, driver, None if pd.isna(end) else end, name)
+        aligned = {}
+        order = sorted(chain.values(), key=lambda b: b[:3])
+        for (start, rate, driver, _, key), after in zip(order, order[1:]):
+            if after[0] > start:
+                aligned[driver, start] = (start, rate, driver, after[0], key)
+        start, _, driver, end, key = order[-1]
+        if end is not None and end <= start:
+            found.append((driver, start, key, True, None))
+        else:
+            aligned[driver, start] = order[-1]
+        chain = aligned
+    if chain:
+        start, _, driver, end, key = max(chain.values(), key=lambda b: b[:3])
+        found.append((driver, start, key, False, end))
+    out = pd.DataFrame(found, columns=["driver_id", "start_s", "fold_key", "is_cut", "last_end_s"])
+    out.insert(0, "vin", bookings["vin"].iloc[0])
+    return out.astype({"last_end_s": "float64"})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

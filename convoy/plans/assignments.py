@@ -10,17 +10,18 @@ because alignment removes rows for good, so the result depends on the order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from convoy.config import DEFAULT_CONFIG, SENTINELS, FleetConfig
 from convoy.functions.parse import parse_decimal_comma, parse_epoch_seconds
 from convoy.functions.rules import Rule, validate_all
 from convoy.functions.text import clean_columns
-from convoy.operators.intervals import (alignment_removes, latest_version, open_assignments, overlap_losers,
-                                        scd2_align, status_of, upsert)
-from convoy.operators.chain_fold import FOLD_SCHEMA, fold_vehicle_bookings
-from convoy.operators.quality import flag_unregistered, pick_first, split_by_keys, with_group_size
+from convoy.operators.chain_fold import CHAIN_END_SCHEMA, find_chain_ends
+from convoy.operators.intervals import (alignment_removes, latest_version, open_assignments, overlap_losers, scd2_align,
+                                        status_of)
+from convoy.operators.quality import flag_unregistered, pick_first, split_by_keys
+from convoy.operators.ranges import with_neighbour
 from convoy.session import materialize
 
 RAW_COLUMNS = ("vin", "driver_id", "start_timestamp", "end_timestamp", "daily_rate")
@@ -31,11 +32,6 @@ DRIVER_PATTERN = r"^DRV_[0-9]{4}\z"
 UNREGISTERED = "VIN Not Found in Vehicle Registry"
 OVERLAP_LOSER = "Duplicate VIN Interval – Lower Rate Driver Rejected"
 MISALIGNED = "End Date before Start after SCD2 alignment"
-# Lineage of the history fold is cut with a checkpoint every this many files.
-CHECKPOINT_EVERY = 1
-# A vehicle with more chosen bookings than this is folded file by file with Spark windows
-# instead of inside one task, so no single group has to fit in a worker's memory.
-HOT_VEHICLE_BOOKINGS = 100_000
 
 
 def assignment_rules(config: FleetConfig = DEFAULT_CONFIG) -> list[Rule]:
@@ -114,64 +110,75 @@ STATE_COLUMNS = BOOKING_KEY + ("end_date", "daily_rate", "region", "source_file"
     "raw_" + c for c in RAW_COLUMNS)
 
 
-def fold_history(chosen: DataFrame, files: list[str],
-                 history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Fold each file's chosen bookings into the history in order: (history, rows removed at alignment)."""
-    chosen = chosen.select(*STATE_COLUMNS)
-    state = history if history is not None else chosen.limit(0)
-    removed = []
-    for i, name in enumerate(files):
-        batch = chosen.filter(F.col("source_file") == name)
-        aligned = scd2_align(upsert(state, batch, list(BOOKING_KEY)))
-        gone = aligned.filter(alignment_removes())
-        state = aligned.filter(~alignment_removes()).withColumn("end_date", F.col("aligned_end")).drop("aligned_end")
-        removed.append(materialize(gone.drop("aligned_end")))
-        if (i + 1) % CHECKPOINT_EVERY == 0 or i == len(files) - 1:
-            state = materialize(state)
-        else:
-            state = state.persist()
-    removed_all = chosen.limit(0)
-    for r in removed:
-        removed_all = removed_all.unionByName(r)
-    return state, removed_all
-
-
-def fold_by_vehicle(chosen: DataFrame, history: DataFrame | None = None,
-                    hot_bookings: int = HOT_VEHICLE_BOOKINGS) -> tuple[DataFrame, DataFrame]:
-    """The history fold, split by vehicle size: (final chain, rows removed at alignment).
-
-    Each vehicle's chain depends only on its own bookings, so ordinary vehicles
-    are folded in one grouped pass (one shuffle on ``vin``), starting from the
-    stored ``history`` when one is given.  Vehicles holding more than
-    ``hot_bookings`` rows take the file-by-file Spark fold, whose windows sort
-    and spill instead of holding the group in memory.
+def chain_ends(rows: DataFrame) -> DataFrame:
+    """The bookings that are cut for ending before they start, and the last booking of the vehicles that have such.
+
+    Each file can cut one booking of a vehicle at most, so the latest starts
+    of every file, one more than there are files, hold all that ever stand
+    last.  What one vehicle hands to one task grows with its files and not
+    with its bookings.
+    """
+    early = rows.filter((F.col("fold_key") != "") & (F.col("end_date") <= F.col("start_date"))).select("vin").distinct()
+    affected = materialize(rows.join(early, "vin", "left_semi"))
+    files = affected.select("fold_key").distinct().count()
+    latest = F.dense_rank().over(Window.partitionBy("vin", "fold_key").orderBy(F.col("start_date").desc()))
+    starts = affected.select("vin", "fold_key", "start_date").withColumn("_latest", latest).filter(F.col("_latest") <= files + 1)
+    last = affected.join(starts.select("vin", "start_date").distinct(), ["vin", "start_date"], "left_semi")
+    found = last.select("vin", "driver_id", F.unix_seconds("start_date").alias("start_s"), F.unix_seconds("end_date").cast("double").alias("end_s"),
+                        "daily_rate", "fold_key").groupBy("vin").applyInPandas(find_chain_ends, CHAIN_END_SCHEMA)
+    return found.select("vin", "driver_id", F.timestamp_seconds("start_s").alias("start_date"), "fold_key", "is_cut",
+                        F.timestamp_seconds(F.col("last_end_s").cast("long")).alias("last_end"))
+
+
+def _contest(bookings: Column, row_type: str) -> Column:
+    """Fold the bookings of one vehicle and start, sorted by (file, rate, driver): the one kept and all that are removed.
+
+    A later file's booking replaces the same driver's; otherwise the higher
+    (rate, driver) stays.  A booking marked as cut takes the start with it.
+    """
+    def step(state: Column, row: Column) -> Column:
+        kept = state["kept"]
+        free = kept.isNull() | (kept["driver_id"] == row["driver_id"])
+        wins = free | (F.struct(row["daily_rate"], row["driver_id"]) > F.struct(kept["daily_rate"], kept["driver_id"]))
+        # The loser may yet be replaced by its driver's booking of the same file; then it isn't removed but outdated.
+        loser = F.when(~free, F.when(wins, kept).otherwise(row))
+        outdated = F.exists(bookings, lambda b: (b["fold_key"] == row["fold_key"]) & (b["driver_id"] == loser["driver_id"])
+                            & (b["fold_key"] > loser["fold_key"]))
+        gone = F.filter(F.array(F.when(~outdated, loser), F.when(row["is_cut"], row)), lambda b: b.isNotNull())
+        after = F.when(~row["is_cut"], F.when(wins, row).otherwise(kept))
+        return F.struct(after.alias("kept"), F.concat(state["removed"], gone).alias("removed"))
+
+    nothing = F.struct(F.lit(None).cast(row_type).alias("kept"), F.array().cast(f"array<{row_type}>").alias("removed"))
+    return F.aggregate(bookings, nothing, step)
+
+
+def fold_bookings(chosen: DataFrame, history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fold each file's chosen bookings into the history, files in name order: (final chain, rows removed at alignment).
+
+    With every file, a vehicle's bookings are aligned again: each ends where
+    the next one starts, and those left without any time go for good.  So
+    bookings compete only with others of the same vehicle and start, and are
+    folded by these; a vehicle's whole history is never in one task.  What
+    links different starts are the last booking of a chain (:func:`chain_ends`)
+    and, at the end, the start of the next one.
     """
-    incoming = chosen.select(*STATE_COLUMNS).withColumn("fold_key", F.col("source_file"))
-    rows = incoming
+    rows = chosen.select(*STATE_COLUMNS).withColumn("fold_key", F.col("source_file"))
     if history is not None:
-        rows = history.select(*STATE_COLUMNS).withColumn("fold_key", F.lit("")).unionByName(incoming)
-    sized = with_group_size(rows, ["vin"], "_n")
-    normal = sized.filter(F.col("_n") <= hot_bookings).drop("_n")
-    hot = materialize(sized.filter(F.col("_n") > hot_bookings).drop("_n"))
-    prepared = normal.select(
-        "vin", "driver_id", F.unix_seconds("start_date").alias("start_s"),
-        F.unix_seconds("end_date").cast("double").alias("end_s"), "daily_rate", "region", "source_file",
-        "fold_key", *["raw_" + c for c in RAW_COLUMNS])
-    folded = prepared.groupBy("vin").applyInPandas(fold_vehicle_bookings, FOLD_SCHEMA)
-    folded = folded.select(
-        "vin", "driver_id", F.timestamp_seconds("start_s").alias("start_date"),
-        F.timestamp_seconds(F.col("end_s").cast("long")).alias("end_date"), "daily_rate", "region", "source_file",
-        *["raw_" + c for c in RAW_COLUMNS], "_removed")
-    folded = materialize(folded)
-    state = folded.filter(~F.col("_removed")).drop("_removed")
-    removed = folded.filter(F.col("_removed")).drop("_removed")
-    hot_files = sorted(r[0] for r in hot.filter(F.col("fold_key") != "").select("fold_key").distinct().collect())
-    if hot_files:
-        hot_state = hot.filter(F.col("fold_key") == "").drop("fold_key")
-        hot_new = hot.filter(F.col("fold_key") != "").drop("fold_key")
-        hot_state, hot_removed = fold_history(hot_new, hot_files, hot_state)
-        state, removed = state.unionByName(hot_state), removed.unionByName(hot_removed)
-    return state, removed
+        rows = history.select(*STATE_COLUMNS).withColumn("fold_key", F.lit("")).unionByName(rows)
+    rows = materialize(rows)
+    key = [*BOOKING_KEY, "fold_key"]
+    marked = rows.join(chain_ends(rows), key, "left").withColumn(
+        "end_date", F.when(F.col("is_cut") == F.lit(False), F.col("last_end")).otherwise(F.col("end_date")))
+    first = ["fold_key", "daily_rate", "driver_id"]
+    row = F.struct(*first, *[c for c in STATE_COLUMNS if c not in first], F.coalesce("is_cut", F.lit(False)).alias("is_cut"))
+    by_start = marked.groupBy(F.col("vin").alias("_vin"), F.col("start_date").alias("_start")).agg(
+        F.sort_array(F.collect_list(row)).alias("bookings"))
+    row_type = by_start.schema["bookings"].dataType.elementType.simpleString()
+    folded = materialize(by_start.select(_contest(F.col("bookings"), row_type).alias("f")).select("f.*"))
+    removed = folded.select(F.explode("removed").alias("b")).select(*["b." + c for c in STATE_COLUMNS])
+    kept = folded.filter(F.col("kept").isNotNull()).select(*["kept." + c for c in STATE_COLUMNS])
+    chain = with_neighbour(kept, ["vin"], ["start_date"], {"next_start": "start_date"}, ahead=True)
+    return chain.withColumn("end_date", F.coalesce("next_start", "end_date")).drop("next_start"), removed
 
 
 def history_table(state: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -197,7 +204,7 @@ def clean_assignments(feed: DataFrame, registry: DataFrame, config: FleetConfig
     checked = materialize(checked_bookings(feed, registry, config))
     losers = materialize(file_overlap_losers(checked))
     chosen = materialize(per_file_choice(contest_winners(checked, losers)))
-    state, removed = fold_by_vehicle(chosen, history)
+    state, removed = fold_bookings(chosen, history)
     return history_table(state, config), reject_rows(checked, losers, removed)
 
 

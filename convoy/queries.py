@@ -43,7 +43,7 @@ def _assignments(run: FleetRun):
     def build():
         checked, losers = _checked_bookings(run), _overlap_losers(run)
         chosen = materialize(assignments.per_file_choice(assignments.contest_winners(checked, losers)))
-        state, removed = assignments.fold_by_vehicle(chosen)
+        state, removed = assignments.fold_bookings(chosen)
         return assignments.history_table(state, run.config), assignments.reject_rows(checked, losers, removed)
     return run.once("assignments", build)
 

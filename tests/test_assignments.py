@@ -1,6 +1,7 @@
 import random
 from datetime import datetime, timezone
 
+import pytest
 
 from convoy.plans import assignments
 from convoy.session import materialize
@@ -71,30 +72,47 @@ def test_misaligned_row_is_rejected(spark):
     assert [r.corruption_reason for r in rej.collect()] == ["End Date before Start after SCD2 alignment"]
 
 
-def test_grouped_fold_equals_file_by_file_fold(spark):
-    rng = random.Random(7)
+def plain_fold(bookings, history=()):
+    """File by file: upsert, sort by (start, rate, driver), end each booking at the next start, remove those without time."""
+    state, removed = {(b["vin"], b["driver_id"], b["start_date"]): b for b in history}, []
+    for name in sorted({b["source_file"] for b in bookings}):
+        state |= {(b["vin"], b["driver_id"], b["start_date"]): b for b in bookings if b["source_file"] == name}
+        chain = sorted(state.values(), key=lambda b: (b["vin"], b["start_date"], b["daily_rate"], b["driver_id"]))
+        state = {}
+        for b, after in zip(chain, chain[1:] + [None]):
+            end = after["start_date"] if after and after["vin"] == b["vin"] else b["end_date"]
+            if end is not None and end <= b["start_date"]:
+                removed.append(b)
+            else:
+                state[b["vin"], b["driver_id"], b["start_date"]] = b | {"end_date": end}
+    return list(state.values()), removed
+
+
+def made_up_bookings(seed, files, days, n=500, vins=6):
+    rng = random.Random(seed)
     rows = []
-    for i in range(400):
-        vin = "AB12CD3" + str(rng.randrange(4))
-        start = 1704067200 + rng.randrange(60) * 86400
-        end = "" if rng.random() < 0.3 else str(start + rng.randrange(-5, 20) * 86400)
-        rows.append((vin, "DRV_000" + str(rng.randrange(5)), str(start), end, str(300 + rng.randrange(4) * 100),
-                     "North", "a{:02d}.csv".format(rng.randrange(12))))
-    feed = spark.createDataFrame(rows, FEED)
-    checked = materialize(assignments.checked_bookings(feed, _registry(spark, ["AB12CD3" + str(i) for i in range(4)])))
-    losers = assignments.file_overlap_losers(checked)
-    chosen = materialize(assignments.per_file_choice(assignments.contest_winners(checked, losers)))
-    grouped_state, grouped_removed = assignments.fold_by_vehicle(chosen)
-    files = sorted(r[0] for r in chosen.select("source_file").distinct().collect())
-    spark_state, spark_removed = assignments.fold_history(chosen, files)
-    cols = ["vin", "driver_id", "start_date", "end_date", "daily_rate", "source_file"]
-    assert grouped_state.select(cols).exceptAll(spark_state.select(cols)).count() == 0
-    assert spark_state.select(cols).exceptAll(grouped_state.select(cols)).count() == 0
-    assert grouped_removed.select(cols).exceptAll(spark_removed.select(cols)).count() == 0
-    # Per vehicle the chain is disjoint and at most one booking is open.
-    hist = assignments.history_table(grouped_state)
-    assert hist.filter("status = 'IN-TRANSIT'").groupBy("vin").count().filter("count > 1").count() == 0
-    ordered = hist.orderBy("vin", "start_date").collect()
-    for a, b in zip(ordered, ordered[1:]):
-        if a.vin == b.vin:
-            assert a.end_date is not None and a.end_date <= b.start_date
+    for _ in range(n):
+        start = 1704067200 + rng.randrange(days) * 86400
+        end = "" if rng.random() < 0.3 else str(start + rng.randrange(-9, 9) * 86400)
+        rows.append(("AB12CD3" + str(min(rng.randrange(vins), rng.randrange(vins))), "DRV_000" + str(rng.randrange(5)), str(start), end,
+                     str(300 + rng.randrange(4) * 100), "North", "a{:02d}.csv".format(rng.choice(files))))
+    return rows
+
+
+@pytest.mark.parametrize("seed, days", [(7, 60), (8, 12), (9, 400)])
+def test_fold_equals_plain_fold_in_one_or_two_runs(spark, seed, days):
+    def chosen(rows):
+        checked = assignments.checked_bookings(spark.createDataFrame(rows, FEED), _registry(spark, ["AB12CD3" + str(i) for i in range(6)]))
+        return materialize(assignments.per_file_choice(checked.filter("reason is null")))
+
+    def values(rows, *names):
+        return sorted(tuple(str(r[n]) for n in ("vin", "driver_id", "start_date", "daily_rate", "source_file", *names)) for r in rows)
+
+    history, plain_history = None, []
+    for files in (range(8), range(8, 12)):
+        new = chosen(made_up_bookings(seed + len(files), files, days))
+        plain_history, plain_removed = plain_fold([r.asDict() for r in new.collect()], plain_history)
+        history, removed = assignments.fold_bookings(new, history)
+        history = materialize(history)
+        assert values(history.collect(), "end_date") == values(plain_history, "end_date")
+        assert values(removed.collect()) == values(plain_removed)

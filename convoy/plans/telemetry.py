@@ -17,6 +17,7 @@ from convoy.functions.rules import Rule, validate_first
 from convoy.functions.text import normalize_id
 from convoy.operators.intervals import point_in_interval
 from convoy.operators.quality import pick_first
+from convoy.session import materialize
 
 PING_FIELDS = ("vin", "driver_id", "speed", "lat", "long", "event_timestamp")
 PING_VIN_PATTERN = r"^[A-Z0-9]{8}\z"
@@ -53,10 +54,12 @@ def decode_messages(messages: DataFrame, value: str = "value", keep: tuple = ())
     whether its value is kept.  Only the six fields are inspected, never the
     whole record, so long extra fields cost nothing beyond the parse.
     """
-    # Inside brackets, text after the object makes the array invalid or longer.
-    payload = F.try_parse_json(F.concat(F.lit("["), F.col(value).cast("string"), F.lit("]")))
-    alone = F.try_variant_get("_payload", "$[1]", "variant").isNull()
-    parsed = messages.select(*keep, payload.alias("_payload")).select(
+    # The parser ignores what follows a complete value.  So the payload is put into an array with its own hash behind
+    # it: the hash stands second only where the payload is one complete value.
+    text, hashed = F.col(value).cast("string"), F.xxhash64(value)
+    payload = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), hashed.cast("string"), F.lit("]")))
+    alone = F.try_variant_get("_payload", "$[1]", "long") == F.col("_hash")
+    parsed = messages.select(*keep, payload.alias("_payload"), hashed.alias("_hash")).select(
         *keep, F.when(alone, F.try_variant_get("_payload", "$[0]", "variant")).alias("_record"))
     # A field path on an array or a scalar gives NULL, so only objects yield values.
     fields = parsed.select(*keep, *[F.try_variant_get("_record", "$." + n, "variant").alias("_f_" + n)
@@ -129,16 +132,26 @@ def reject_rows(rows: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFr
                        F.lit(config.as_of_date.isoformat()).alias("corrupt_date"))
 
 
+def assign_or_reject(checked: DataFrame, history: DataFrame) -> DataFrame:
+    """Validated pings, those without a booking at their time now rejected as unassigned; one join for all.
+
+    A ping at the instant where two bookings of its driver meet has a row for
+    each, so accepted rows still have to be chosen by (vehicle, time).
+    """
+    intervals = history.select(F.col("vin").alias("_vin"), F.col("driver_id").alias("_driver"), "start_date", "end_date")
+    held = (F.col("corruption_reason").isNull() & (F.col("vin_n") == F.col("_vin")) & (F.col("driver_n") == F.col("_driver"))
+            & (F.col("start_date") <= F.col("ts")) & (F.col("end_date").isNull() | (F.col("ts") <= F.col("end_date"))))
+    reason = F.coalesce("corruption_reason", F.when(F.col("_vin").isNull(), F.lit(NOT_ASSIGNED)))
+    return checked.join(intervals, held, "left").withColumn("corruption_reason", reason).select(*checked.columns)
+
+
 def clean_telemetry(decoded: DataFrame, history: DataFrame,
                     config: FleetConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
     """(silver telemetry, rejects with the first failing reason)."""
-    checked = validated_pings(decoded)
-    valid = checked.filter(F.col("corruption_reason").isNull())
-    matched = match_pings(valid, history, "left_semi")
-    unmatched = match_pings(valid, history, "left_anti").withColumn("corruption_reason", F.lit(NOT_ASSIGNED))
-    invalid = checked.filter(F.col("corruption_reason").isNotNull())
-    rejects = reject_rows(invalid, config).unionByName(reject_rows(unmatched, config))
-    return silver_rows(matched, config), rejects
+    checked = validated_pings(decoded).select("vin_n", "driver_n", "ts", *[c for c in PING_FIELDS if c != "vin"], "corruption_reason")
+    marked = materialize(assign_or_reject(checked, history))
+    return (silver_rows(marked.filter(F.col("corruption_reason").isNull()), config),
+            reject_rows(marked.filter(F.col("corruption_reason").isNotNull()), config))
 
 
 def ping_assignment_match(decoded: DataFrame, history: DataFrame) -> DataFrame:
@@ -147,14 +160,3 @@ def ping_assignment_match(decoded: DataFrame, history: DataFrame) -> DataFrame:
     return pairs.select("p.topic_partition", "p.msg_offset", F.col("p.vin_n").alias("vin"),
                         F.col("p.driver_n").alias("driver_id"), F.col("p.ts").alias("event_timestamp"),
                         F.col("i.start_date"), F.col("i.daily_rate"))
-
-
-def replay_unassigned_pings(rejects: DataFrame, silver: DataFrame, history: DataFrame) -> DataFrame:
-    """Pings once rejected as unassigned that now match the history and add a new (vin, time) to silver."""
-    waiting = rejects.filter(F.col("corruption_reason") == NOT_ASSIGNED).select(
-        F.col("vin").alias("vin_n"), F.upper("driver_id").alias("driver_n"), "speed", "lat", "long",
-        parse_iso_timestamp("event_timestamp").alias("ts"))
-    matched = match_pings(waiting, history, "left_semi")
-    stored = silver.select(F.col("vin").alias("vin_n"), F.col("event_timestamp").alias("ts"))
-    fresh = matched.join(stored, ["vin_n", "ts"], "left_anti")
-    return silver_rows(fresh)

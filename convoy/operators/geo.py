@@ -1,9 +1,10 @@
-"""Point-in-box geofencing as an equi-join on grid cells.
+"""Point-in-box geofencing through an index of grid cells.
 
 A plain range join between pings and zones has no equality key, so Spark can
 only run it as a nested loop (pings x zones).  Here every zone is cut into the
-cells of a grid and each ping names its one cell per grid level; the join is
-then an equality on (level, cell) followed by the exact box test.
+cells of a grid, and an index holds the zones of each cell.  A ping looks up
+its one cell on each grid level and keeps the zones that pass the exact box
+test, so it stays one row.
 
 Each zone is placed on the finest level at which it covers at most
 ``max_cells`` cells, so no zone explodes into an unbounded number of rows:
@@ -18,6 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from convoy.session import materialize
+
+# An index of at most this many cells (some tens of megabytes) goes to every executor; a larger one is joined by shuffling.
+BROADCAST_CELLS = 200_000
+
 
 def _cell(value: Column, edge: float) -> Column:
     return F.floor(value / F.lit(edge)).cast("long")
@@ -41,35 +47,19 @@ def zone_cells(zones: DataFrame, levels: Sequence[float], max_cells: int) -> Dat
             .withColumn("cell_long", F.explode(long_cells)))
 
 
-def point_cells(points: DataFrame, levels: Sequence[float], lat: str = "lat", lon: str = "long") -> DataFrame:
-    """One row per point and grid level with that level's cell; points without coordinates are left out."""
-    located = points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    per_level = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("level"), _cell(F.col(lat), e).alias("cell_lat"),
-                 _cell(F.col(lon), e).alias("cell_long"))
-        for i, e in enumerate(levels)]))
-    return located.withColumn("_cell", per_level).select("*", "_cell.*").drop("_cell")
-
-
-def geofence_hits(points: DataFrame, zones: DataFrame, levels: Sequence[float], max_cells: int,
-                  zone_cols: Sequence[str] = ("zone_name",), lat: str = "lat", lon: str = "long") -> DataFrame:
-    """Every (point, containing zone) pair, edges inclusive: the point's columns plus ``zone_cols``."""
-    cells = zone_cells(zones.select(*zone_cols, "min_lat", "max_lat", "min_long", "max_long"), levels, max_cells)
-    pts = point_cells(points, levels, lat, lon)
-    keys = ["level", "cell_lat", "cell_long"]
-    joined = pts.join(cells, keys, "inner")
-    inside = ((F.col("min_lat") <= F.col(lat)) & (F.col(lat) <= F.col("max_lat"))
-              & (F.col("min_long") <= F.col(lon)) & (F.col(lon) <= F.col("max_long")))
-    return joined.filter(inside).drop(*keys, "min_lat", "max_lat", "min_long", "max_long")
-
-
-def geofence_plain(points: DataFrame, zones: DataFrame, zone_cols: Sequence[str] = ("zone_name",),
-                   lat: str = "lat", lon: str = "long") -> DataFrame:
-    """The same pairs by direct comparison (a nested-loop join); the reference for tests."""
-    z = zones.select(*zone_cols, "min_lat", "max_lat", "min_long", "max_long")
-    inside = ((z["min_lat"] <= points[lat]) & (points[lat] <= z["max_lat"])
-              & (z["min_long"] <= points[lon]) & (points[lon] <= z["max_long"]))
-    return points.join(z, inside, "inner").drop("min_lat", "max_lat", "min_long", "max_long")
+def with_zones(points: DataFrame, zones: DataFrame, levels: Sequence[float], max_cells: int, lat: str = "lat",
+               lon: str = "long") -> DataFrame:
+    """Add ``zones``: the names of all zones that contain the point, edges inclusive; none for a point without coordinates."""
+    bounds = ["zone_name", "min_lat", "max_lat", "min_long", "max_long"]
+    cells = materialize(zone_cells(zones.select(*bounds), levels, max_cells))
+    is_small = cells.count() <= BROADCAST_CELLS
+    for i, edge in enumerate(levels):
+        index = cells.filter(F.col("level") == i).groupBy("cell_lat", "cell_long").agg(F.collect_list(F.struct(*bounds)).alias(f"_zones_{i}"))
+        at = [_cell(points[lat], edge) == index["cell_lat"], _cell(points[lon], edge) == index["cell_long"]]
+        points = points.join(F.broadcast(index) if is_small else index, at, "left").drop("cell_lat", "cell_long")
+    near = F.concat(*[F.coalesce(f"_zones_{i}", F.array()) for i in range(len(levels))])
+    inside = F.filter(near, lambda z: F.col(lat).between(z["min_lat"], z["max_lat"]) & F.col(lon).between(z["min_long"], z["max_long"]))
+    return points.withColumn("zones", F.transform(inside, lambda z: z["zone_name"])).drop(*[f"_zones_{i}" for i in range(len(levels))])
 
 
 def exclude_zones(zones: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from convoy.session import materialize
+
 # An open interval end compares as the last representable second.
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
 IN_TRANSIT = "IN-TRANSIT"
@@ -18,23 +20,58 @@ def open_end(c: Column) -> Column:
     return F.coalesce(c, F.lit(OPEN_END).cast("timestamp"))
 
 
+# Cells of 1, 2, 4, ... seconds; the largest ones reach past the year 9999.
+CELL_LEVELS = 38
+
+
+def _cells_of_instant(at: str) -> str:
+    """The cell of each size that holds an instant."""
+    return f"transform(sequence(0, {CELL_LEVELS - 1}), l -> struct(l as level, shiftright({at}, l) as cell))"
+
+
+def _cells_of_span(start: str, end: str) -> str:
+    """The fewest cells that together cover the seconds from ``start`` up to ``end``: at most two of each size."""
+    first, last = f"shiftright({start} + shiftleft(1L, l) - 1, l)", f"shiftright({end}, l)"
+    edge = lambda odd, cell: f"if({first} < {last} and {odd} % 2 = 1, struct(l as level, {cell} as cell), null)"
+    both = f"array({edge(first, first)}, {edge(last, last + ' - 1')})"
+    return f"filter(flatten(transform(sequence(0, {CELL_LEVELS - 1}), l -> {both})), c -> c is not null)"
+
+
 def overlap_losers(df: DataFrame, group: Sequence[str], key: Sequence[str], party: str = "driver_id",
                    rate: str = "daily_rate", start: str = "start_date", end: str = "end_date") -> DataFrame:
     """Distinct ``key`` of rows that overlap a higher-rate row of another party in the same group.
 
     Equal rates and the same party never compete, and a loser still defeats
-    others: one pass over the original rows.  The equi-join on ``group`` keeps
-    the contest inside one file and vehicle; the semi-join emits each loser once
-    instead of every pair.
+    others: one pass over the original rows.  Two rows overlap if one starts
+    while the other lasts.  So time is cut into cells of growing size, each
+    cell keeps the two best rates of different parties, and a row looks only at
+    the few cells that make up its own time; rows of a group are never compared
+    one by one.  Rows that end before they start are rare and are compared with
+    their group directly.
     """
-    a, b = df.alias("a"), df.alias("b")
-    cond = [F.col("a." + g) == F.col("b." + g) for g in group]
-    cond += [F.col("a." + party) != F.col("b." + party),
-             F.col("b." + rate) > F.col("a." + rate),
-             F.col("a." + start) < open_end(F.col("b." + end)),
-             open_end(F.col("a." + end)) > F.col("b." + start)]
-    joined = a.join(b, cond, "left_semi")
-    return joined.select(*[F.col(k) for k in key]).distinct()
+    keys = [*group, party, rate]
+    rows = df.select("*", F.unix_seconds(start).alias("_from"), F.unix_seconds(open_end(F.col(end))).alias("_to"))
+    spread = rows.groupBy(*group).agg(*[f(c).alias(n) for c, names in ((party, "pq"), (rate, "rs")) for f, n in zip((F.min, F.max), names)])
+    rows = materialize(rows.join(spread.filter("p <> q and r <> s").select(*group), list(group), "left_semi"))
+    sound = rows.filter("_from < _to")
+
+    found = None
+    started, lasting = _cells_of_instant("_from"), _cells_of_span("_from", "_to")
+    for held, asked in ((lasting, started), (started, _cells_of_span("_from + 1", "_to"))):
+        cells = sound.select(*keys, F.expr(f"inline({held})")).groupBy(*group, "level", "cell", party).agg(F.max(rate).alias("_best"))
+        place = F.row_number().over(Window.partitionBy(*group, "level", "cell").orderBy(F.desc("_best"), party))
+        best = cells.withColumn("_place", place).filter("_place <= 2").withColumnRenamed(party, "_party")
+        beaten = sound.select(*dict.fromkeys([*key, *keys]), F.expr(f"inline({asked})")).join(best, [*group, "level", "cell"]).filter(
+            (F.col("_party") != F.col(party)) & (F.col("_best") > F.col(rate))).select(*key)
+        found = beaten if found is None else found.unionByName(beaten)
+
+    a, b = rows.alias("a"), rows.alias("b")
+    overlap = [F.col("a." + g) == F.col("b." + g) for g in group] + [
+        F.col("a." + party) != F.col("b." + party), F.col("b." + rate) > F.col("a." + rate), F.expr("a._from < b._to and a._to > b._from")]
+    broken = "_from >= _to"
+    for left, right in ((a.filter(broken), b), (a, b.filter(broken))):
+        found = found.unionByName(left.join(right, overlap, "left_semi").select(*key))
+    return found.distinct()
 
 
 def latest_version(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:

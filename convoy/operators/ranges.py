@@ -1,4 +1,4 @@
-"""The row before or after each row of a group, with large groups spread over many tasks."""
+"""Neighbouring rows and running totals within groups, with large groups spread over many tasks."""
 
 from __future__ import annotations
 
@@ -10,6 +10,27 @@ from pyspark.sql import functions as F
 from convoy.session import materialize
 
 
+def _in_ranges(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows dealt to ranges of (group, order): ``_group`` and the number of its ``_range``, which stay as they are."""
+    return materialize(df.withColumn("_group", F.struct(*group)).repartitionByRange("_group", *order)
+                       .withColumn("_range", F.spark_partition_id()))
+
+
+def with_running_total(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to and with each row of the group.
+
+    Each range of rows is summed up by itself, and the totals of the ranges
+    before it are added.  ``order`` must tell the rows of a group apart.
+    """
+    rows = _in_ranges(df, group, order)
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("_group", "_range").agg(F.sum(value).alias("_sum")).select(
+        "_group", "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_carried"))
+    within = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(name, F.sum(value).over(within)).join(carried, ["_group", "_range"]).withColumn(
+        name, F.col(name) + F.col("_carried")).drop("_group", "_range", "_carried")
+
+
 def with_neighbour(df: DataFrame, group: Sequence[str], order: Sequence[str], values: dict[str, str],
                    ahead: bool = False) -> DataFrame:
     """Add, for each ``new name: column`` of ``values``, the column's value in the previous row of the group.
@@ -20,8 +41,7 @@ def with_neighbour(df: DataFrame, group: Sequence[str], order: Sequence[str], va
     handed on to the neighbouring range, so a vehicle with a third of all rows
     does not end up in one task.
     """
-    rows = materialize(df.withColumn("_group", F.struct(*group)).repartitionByRange("_group", *order)
-                       .withColumn("_range", F.spark_partition_id()))
+    rows = _in_ranges(df, group, order)
     at, value = F.struct(*order), F.struct(*[F.col(c).alias(new) for new, c in values.items()])
     edge = F.min_by(value, at) if ahead else F.max_by(value, at)
     beside = F.lead if ahead else F.lag

@@ -51,6 +51,13 @@ class FleetRun:
             _RUNS[key] = files, run
         return run
 
+    @classmethod
+    def over_tables(cls, spark: SparkSession, tables: dict[str, Any], config: FleetConfig = DEFAULT_CONFIG) -> "FleetRun":
+        """A run whose marts are built from stored tables; ``tables`` holds them under the names that :meth:`once` uses."""
+        run = cls(spark, "", config)
+        run._built.update(tables)
+        return run
+
     @staticmethod
     def forget_all() -> None:
         """Drop every remembered run, so the next query rebuilds from the feeds."""

@@ -6,7 +6,7 @@ all files are cleaned in one pass without mixing them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from convoy.config import DEFAULT_CONFIG, SENTINELS, FleetConfig
@@ -14,6 +14,7 @@ from convoy.functions.parse import parse_decimal_comma, parse_mixed_timestamp, p
 from convoy.functions.rules import Rule, add_reason, validate_all
 from convoy.functions.text import clean_columns
 from convoy.operators.quality import flag_unregistered, pick_first, stamp, tag_first, with_row_id
+from convoy.operators.ranges import with_neighbour
 
 FUEL_COLUMNS = ("transaction_id", "vin", "fuel_liters", "odometer_reading", "timestamp")
 # Transaction ids: TXN_ and seven digits, case-sensitive.
@@ -62,11 +63,9 @@ def deduplicated_fuel(feed: DataFrame, config: FleetConfig = DEFAULT_CONFIG) ->
 
 def with_refuel_gaps(df: DataFrame) -> DataFrame:
     """``prev_ts`` and ``gap_seconds`` over kept rows with a timestamp, per (file, VIN) by (time, id)."""
-    in_gap = F.col("_keep") & F.col("ts").isNotNull()
-    w = Window.partitionBy("source_file", "vin_u", "_in_gap").orderBy("ts", "txn")
-    prev = F.lag("ts").over(w)
-    return (df.withColumn("_in_gap", in_gap)
-            .withColumn("prev_ts", F.when(F.col("_in_gap"), prev))
+    marked = df.withColumn("_in_gap", F.col("_keep") & F.col("ts").isNotNull())
+    before = with_neighbour(marked, ["source_file", "vin_u", "_in_gap"], ["ts", "txn"], {"prev_ts": "ts"})
+    return (before.withColumn("prev_ts", F.when(F.col("_in_gap"), F.col("prev_ts")))
             .withColumn("gap_seconds", F.unix_seconds(F.col("ts")) - F.unix_seconds(F.col("prev_ts"))))
 
 

@@ -1,4 +1,4 @@
-"""Operational views for fleet managers: regional utilisation and speeding streaks."""
+"""Operational views for fleet managers: regional utilisation, speeding streaks and double bookings."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from convoy.config import DEFAULT_CONFIG, FleetConfig
 from convoy.functions.parse import month_of
+from convoy.operators.ranges import with_running_total
 
 
 def fleet_utilization_by_region(history: DataFrame, registry: DataFrame,
@@ -66,3 +67,32 @@ def driver_speeding_streaks(telemetry: DataFrame, config: FleetConfig = DEFAULT_
         F.min("event_timestamp").alias("streak_start"), F.max("event_timestamp").alias("streak_end"),
         F.count(F.lit(1)).alias("pings"), F.max("speed").alias("max_speed"),
         F.countDistinct("vin").alias("vehicles")).drop("_island")
+
+
+def driver_double_bookings(history: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The stretches of time in which a driver holds two or more vehicles without a break.
+
+    A sweep over the instants at which a driver's bookings start and end counts
+    the vehicles held after each; open bookings last until ``config.as_of``.
+    A stretch runs from the instant at which the count reaches two to the one at
+    which it falls below.  Bookings of one vehicle never overlap, so each counts
+    for a vehicle of its own.
+    """
+    held = history.select("vin", "driver_id", "start_date", F.coalesce("end_date", F.lit(config.as_of).cast("timestamp")).alias("end_date"))
+    held = held.filter(F.col("start_date") < F.col("end_date"))
+    changes = held.select("driver_id", F.col("start_date").alias("at"), F.lit(1).alias("change")).unionByName(
+        held.select("driver_id", F.col("end_date").alias("at"), F.lit(-1).alias("change")))
+    instants = changes.groupBy("driver_id", "at").agg(F.sum("change").alias("change"))
+    counted = with_running_total(instants, ["driver_id"], ["at"], "change", "vehicles")
+    before = F.col("vehicles") - F.col("change")
+    inside = counted.withColumn("starts", F.when((F.col("vehicles") >= 2) & (before < 2), 1).otherwise(0)).filter(
+        (F.col("vehicles") >= 2) | (before >= 2))
+    numbered = with_running_total(inside, ["driver_id"], ["at"], "starts", "stretch")
+    stretches = numbered.groupBy("driver_id", "stretch").agg(F.min("at").alias("from_time"), F.max("at").alias("to_time"),
+                                                             F.max("vehicles").alias("max_vehicles"))
+    # Bookings and stretches meet by year, so a driver with many of both doesn't compare them all.
+    years = lambda a, b: F.explode(F.sequence(F.year(a), F.year(b)))
+    pairs = stretches.withColumn("year", years("from_time", "to_time")).join(held.withColumn("year", years("start_date", "end_date")), ["driver_id", "year"])
+    overlaps = (F.col("start_date") < F.col("to_time")) & (F.col("end_date") > F.col("from_time"))
+    return pairs.filter(overlaps).groupBy("driver_id", "from_time", "to_time", "max_vehicles").agg(
+        F.sort_array(F.collect_set("vin")).alias("vins"))

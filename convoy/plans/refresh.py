@@ -45,7 +45,7 @@ OUTPUTS = (
 
 def daily_fleet_refresh(spark: SparkSession, folder: str, warehouse: str, config: FleetConfig = DEFAULT_CONFIG,
                         jdbc: tuple[str, dict[str, str]] | None = None) -> DataFrame:
-    """Write every silver table, mart and the driver reports under ``warehouse``; returns row counts.
+    """Write every silver table and mart under ``warehouse``, and the driver reports on the first of a month; returns row counts.
 
     Each table is built once (checkpointed) and then both counted and written,
     so a count never re-runs the job.  Partitioned marts replace only the
@@ -67,7 +67,8 @@ def daily_fleet_refresh(spark: SparkSession, folder: str, warehouse: str, config
         if jdbc is not None and name in PUBLISHED:
             storage.publish_jdbc(df, jdbc[0], PUBLISHED[name], jdbc[1])
         counts.append((name, df.count()))
-    reports = queries.driver_reports(run.spark, folder, config)
-    storage.write_keyed_text(reports, "{}/driver_reports".format(warehouse.rstrip("/")), ["month", "driver_id"],
-                             "report_text")
+    if config.as_of.day == 1:
+        reports = queries.driver_reports(run.spark, folder, config)
+        storage.write_keyed_text(reports, "{}/driver_reports".format(warehouse.rstrip("/")), ["month", "driver_id"],
+                                 "report_text")
     return spark.createDataFrame(counts, SUMMARY_SCHEMA)

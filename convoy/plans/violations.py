@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 from convoy.config import DEFAULT_CONFIG, FleetConfig
 from convoy.functions.parse import month_of
-from convoy.operators.geo import exclude_zones, geofence_hits
+from convoy.operators.geo import exclude_zones, with_zones
 
-PING_KEY = ("vin", "event_timestamp")
-VIOLATION_COLUMNS = ("driver_id", "vin", "event_timestamp", "violation_date", "month", "speed", "lat", "long",
-                     "speed_violation_flag", "zone_violation_flag", "strike_flag", "zone_name", "ingestion_time")
 
-
-def hits(telemetry: DataFrame, zones: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
-    """(vin, event_timestamp, driver_id, lat, long, zone_name) for every ping inside every zone."""
-    pings = telemetry.select("vin", "event_timestamp", "driver_id", "lat", "long")
-    return geofence_hits(pings, zones, config.grid_levels, config.grid_max_cells)
+def active_zones(telemetry: DataFrame, zones: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Pings with the names of the ``zones`` around them, but for the blocked ones."""
+    return with_zones(telemetry, exclude_zones(zones, config.blocked_zones), config.grid_levels, config.grid_max_cells)
 
 
 def geofence_hit_rows(telemetry: DataFrame, zones: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
-    return hits(telemetry, zones, config).select("vin", "event_timestamp", "driver_id", "lat", "long", "zone_name")
+    """One row for every ping inside every zone."""
+    around = with_zones(telemetry.select("vin", "event_timestamp", "driver_id", "lat", "long"), zones, config.grid_levels, config.grid_max_cells)
+    return around.withColumn("zone_name", F.explode("zones")).drop("zones")
 
 
 def violation_flags(df: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -35,9 +32,7 @@ def violation_flags(df: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> Data
 
 def violation_events(telemetry: DataFrame, zones: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per (ping, containing zone), and one row with no zone for a ping in none."""
-    active = exclude_zones(zones, config.blocked_zones)
-    zone_of = hits(telemetry, active, config).select(*PING_KEY, "zone_name")
-    rows = telemetry.join(zone_of, list(PING_KEY), "left")
+    rows = active_zones(telemetry, zones, config).withColumn("zone_name", F.explode_outer("zones"))
     flagged = violation_flags(rows, config)
     return flagged.select(
         "driver_id", "vin", "event_timestamp",
@@ -48,12 +43,8 @@ def violation_events(telemetry: DataFrame, zones: DataFrame, config: FleetConfig
 
 def ping_zone_first(telemetry: DataFrame, zones: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per ping: the smallest containing zone name and how many zones contain it."""
-    active = exclude_zones(zones, config.blocked_zones)
-    per_ping = hits(telemetry, active, config).groupBy(*PING_KEY).agg(
-        F.min("zone_name").alias("zone_name"), F.count(F.lit(1)).alias("zone_count"))
-    rows = telemetry.select(*PING_KEY, "driver_id").join(per_ping, list(PING_KEY), "left")
-    return rows.select("vin", "event_timestamp", "driver_id", "zone_name",
-                       F.coalesce("zone_count", F.lit(0)).cast("long").alias("zone_count"))
+    return active_zones(telemetry.select("vin", "event_timestamp", "driver_id", "lat", "long"), zones, config).select(
+        "vin", "event_timestamp", "driver_id", F.array_min("zones").alias("zone_name"), F.size("zones").cast("long").alias("zone_count"))
 
 
 def zone_violation_summary(violations: DataFrame) -> DataFrame:

@@ -106,6 +106,11 @@ def _safety_status(run: FleetRun) -> DataFrame:
     return run.once("safety_status", build)
 
 
+def safety_status_of(run: FleetRun) -> DataFrame:
+    """The driver safety mart of a run, over its feeds or its stored tables."""
+    return _safety_status(run)
+
+
 def _asset_history(run: FleetRun) -> DataFrame:
     return run.once("asset_history", lambda: fleet.asset_history(_history(run), _safety_status(run), run.config))
 
@@ -453,3 +458,17 @@ def driver_speeding_streaks(spark: SparkSession, folder: str, config: FleetConfi
     """Runs of consecutive speeding pings per driver and day."""
     run = fleet_run(spark, folder, config)
     return operations.driver_speeding_streaks(_telemetry(run)[0], run.config)
+
+
+# ---- checks for fleet managers ------------------------------------------------------------------
+
+def refuel_anomalies(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Refuels of more litres than the distance since the previous refuel explains."""
+    run = fleet_run(spark, folder, config)
+    return fuel_audit.refuel_anomalies(_fuel(run)[0], _registry(run), run.config)
+
+
+def driver_double_bookings(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stretches of time in which a driver is booked, and so paid, for two or more vehicles."""
+    run = fleet_run(spark, folder, config)
+    return operations.driver_double_bookings(_history(run), run.config)

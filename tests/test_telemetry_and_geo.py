@@ -3,7 +3,7 @@ import random
 from datetime import datetime
 
 from convoy.config import DEFAULT_CONFIG
-from convoy.operators.geo import geofence_hits, geofence_plain
+from convoy.operators import geo
 from convoy.plans import telemetry, violations
 
 MSG = "topic_partition int, msg_offset bigint, msg_time timestamp, value binary"
@@ -46,7 +46,7 @@ def test_interval_ends_inclusive_and_speed_rules(spark):
     assert reasons == ["ASSIGNMENT_NOT_FOUND", "SPEED_INVALID", "SPEED_INVALID"]
 
 
-def test_grid_geofence_equals_plain(spark):
+def test_zones_around_points(spark, monkeypatch):
     rng = random.Random(3)
     zones = [("Z{}".format(i), lat, lat + rng.choice([0.01, 0.3, 3.0, 40.0]), lon, lon + rng.choice([0.02, 1.0, 90.0]))
              for i, (lat, lon) in enumerate((rng.uniform(-60, 60), rng.uniform(-150, 150)) for _ in range(40))]
@@ -57,12 +57,12 @@ def test_grid_geofence_equals_plain(spark):
     pts = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(2000)]
     pts += [(5000, 10.0, 70.0), (5001, 10.5, 70.5), (5002, None, 70.2)]
     pdf = spark.createDataFrame(pts, "id long, lat double, long double")
-    grid = geofence_hits(pdf, zdf, DEFAULT_CONFIG.grid_levels, DEFAULT_CONFIG.grid_max_cells)
-    plain = geofence_plain(pdf, zdf)
-    assert grid.count() == plain.count() > 0
-    assert grid.exceptAll(plain.select(grid.columns)).count() == 0
-    assert grid.filter("id = 5001 and zone_name = 'Edge'").count() == 1
-    assert grid.filter("id = 5002").count() == 0
+    want = {i: sorted(z for z, *box in zones if lat is not None and box[0] <= lat <= box[1] and box[2] <= lon <= box[3]) for i, lat, lon in pts}
+    assert ["Edge", "Globe"] == [z for z in want[5001] if not z.startswith("Z")] and want[5002] == []
+    for limit in (geo.BROADCAST_CELLS, 0):
+        monkeypatch.setattr(geo, "BROADCAST_CELLS", limit)
+        found = geo.with_zones(pdf, zdf, DEFAULT_CONFIG.grid_levels, DEFAULT_CONFIG.grid_max_cells)
+        assert {r.id: sorted(r.zones) for r in found.collect()} == want and found.count() == len(pts)
 
 
 def test_violation_rows_per_zone(spark):

@@ -11,12 +11,17 @@ from convoy.session import checkpoint_dir
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 1000
 
 
-def in_small_batches(docs: DataFrame) -> DataFrame:
-    """Hand at most ``BATCH_ROWS`` texts at once to Python workers, which bounds their memory where texts are long."""
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+def in_small_batches(docs: DataFrame, rows: int = BATCH_ROWS) -> DataFrame:
+    """Hand at most ``rows`` texts at once to Python workers, which bounds their memory where texts are long.
+
+    Sets Spark's batch size for the session; a smaller one that is set already stays.
+    """
+    conf = docs.sparkSession.conf
+    conf.set(BATCH_SIZE, str(min(rows, int(conf.get(BATCH_SIZE)) or rows)))
     return docs
 
 

@@ -86,7 +86,7 @@ class FactorizationMachine:
                     found.update(columns)
             at = sorted(found)
             margin = self.bias + self.weights[at].sum() + 0.5 * ((self.factors[at].sum(0) ** 2).sum() - squares[at].sum())
-            out.append(1 / (1 + np.exp(-np.clip(float(margin), -30, 30))))
+            out.append(0.0 if margin == -np.inf else 1 / (1 + np.exp(-np.clip(float(margin), -30, 30))))
         return np.array(out, np.float64)
 
 
@@ -97,7 +97,7 @@ def train(docs: DataFrame, labels: DataFrame, max_samples: int = 16_000, n_terms
     At most ``max_samples`` of them, chosen by a hash of the id, are used, so
     what reaches the driver is bounded: that many short lists of the
     ``n_terms`` terms that tell the classes apart best.  Without any labelled
-    document the model scores every text 0.5.
+    document nothing is known to be toxic, and the model scores every text 0.
     """
     sample = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_samples))
@@ -113,6 +113,9 @@ def train(docs: DataFrame, labels: DataFrame, max_samples: int = 16_000, n_terms
             .agg(F.count("*").alias("n"), F.sum("toxic").alias("a")).where("n >= 3")
             .orderBy(gain.desc(), "term").limit(n_terms))
     model = FactorizationMachine([r.term for r in best.collect()])
+    if not total:
+        model.bias = -np.inf
+        return model
     chosen = F.array(*[F.lit(t) for t in model.column]) if model.column else F.array().cast("array<int>")
     seen = rows.select("toxic", F.array_intersect("terms", chosen).alias("terms")).toPandas()
     return model.fit([[model.column[t] for t in r] for r in seen["terms"]], seen["toxic"].to_numpy())

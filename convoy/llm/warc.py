@@ -167,7 +167,13 @@ def parse_record(record: bytes) -> dict:
 
 
 def read_archives(spark: SparkSession, folder: str, names: DataFrame | None = None) -> DataFrame:
-    """One row for each record of the ``.warc.zst`` files in ``folder``, or of those in ``names`` (archive)."""
+    """One row for each record of the ``.warc.zst`` files in ``folder``, or of those in ``names`` (archive).
+
+    Where ``names`` is empty, as for a table without pages, there are no rows
+    and the folder need not exist.
+    """
+    if names is not None and names.isEmpty():
+        return spark.createDataFrame([], RECORD)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder).select("path", "content")
     if names is not None:
         files = files.withColumn("archive", F.element_at(F.split("path", "/"), -1)).join(names, "archive", "left_semi")

@@ -286,7 +286,8 @@ def test_toxicity_learns_pairs(spark):
     model = toxicity.train(docs, labels)
     more = spark.createDataFrame([(1, "alpha sun"), (2, "omega sun"), (3, "Omega, alpha sun"), (4, None)], "doc_id long, text string")
     assert {r.doc_id: r.predicted for r in toxicity.score(more, model).collect()} == {1: 0, 2: 0, 3: 1, 4: 0}
-    assert toxicity.train(docs, labels.limit(0)).score(["x"])[0] == 0.5
+    # Without labels nothing is known to be toxic.
+    assert {(r.score, r.predicted) for r in toxicity.score(more, toxicity.train(docs, labels.limit(0))).collect()} == {(0.0, 0)}
 
 
 def test_components(spark):

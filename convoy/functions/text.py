@@ -41,12 +41,6 @@ def normalize_id(c: Column | str) -> Column:
     return F.upper(F.trim(col))
 
 
-def normalize_label(c: Column | str) -> tuple[Column, Column]:
-    """A lower-case lookup key and a title-case display form of a label."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.lower(col), F.initcap(col)
-
-
 def canonical_choice(c: Column, choices: Sequence[str]) -> Column:
     """The listed spelling of ``c`` when it equals one of ``choices`` ignoring case, else NULL."""
     expr = None

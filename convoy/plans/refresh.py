@@ -61,7 +61,7 @@ def daily_fleet_refresh(spark: SparkSession, folder: str, warehouse: str, config
         if versioned:
             storage.replace_table(df, target)
         elif name == "telemetry_quarantine":
-            storage.quarantine_partitioned(df, target)
+            storage.quarantine_partitioned(df, target, config.as_of_date)
         else:
             storage.replace_partitioned(df, target, by, only_present=(name == "active_fleet_snapshot"))
         if jdbc is not None and name in PUBLISHED:

@@ -1,14 +1,18 @@
 """Small operators on invented rows."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from convoy.operators import quality
+from convoy.operators.intervals import upsert
 from convoy.plans import safety, violations
 from convoy.plans.fuel_audit import efficiency_status
 from convoy.plans.telemetry import speed_flag
 from convoy.schemas import VEHICLE_REGISTRY
+from convoy.sources import files, storage
+from convoy.streaming.ingest import run_telemetry_ingest
 
 
 def test_deduction_is_capped_by_the_rate(spark):
@@ -44,3 +48,29 @@ def test_current_rate_is_not_as_of(spark):
     current = spark.createDataFrame([("AB12CD34", 700.0)], "vin string, daily_rate double")
     got = sorted((r.n, r.daily_rate) for r in violations.attach_current_rate(pings, current).collect())
     assert got == [(1, 700.0), (2, 700.0), (3, None)]
+
+
+def test_upsert_replaces_rows_with_the_same_key(spark):
+    stored, new = (spark.createDataFrame(rows, "k string, v int") for rows in ([("a", 1), ("b", 1)], [("b", 2), ("c", 2)]))
+    assert sorted(map(tuple, upsert(stored, new, ["k"]).collect())) == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_rerun_clears_reasons_that_no_longer_occur(spark, scratch):
+    rows = lambda *reasons: spark.createDataFrame([(r, r, "d") for r in reasons], "vin string, corruption_reason string, corrupt_date string")
+    storage.quarantine_partitioned(rows("LATE"), scratch, date(2024, 1, 1))
+    storage.quarantine_partitioned(rows("VIN_NULL", "SPEED_INVALID"), scratch, date(2024, 1, 2))
+    storage.quarantine_partitioned(rows("VIN_NULL"), scratch, date(2024, 1, 2))
+    stored = storage.read_table(spark, scratch)
+    assert sorted((str(r.corrupt_date), r.corruption_reason) for r in stored.collect()) == [("2024-01-01", "LATE"), ("2024-01-02", "VIN_NULL")]
+    assert "corrupt_date" not in storage.read_table_recursive(spark, scratch).columns
+
+
+def test_ingest_lands_messages_and_shows_them(spark, scratch):
+    # Broker messages made up for the test; the second is no JSON.
+    sent = [(0, i, None, bytearray(v)) for i, v in enumerate([b'{"vin":"A","speed":5}', b"junk"])]
+    messages = "topic_partition int, msg_offset long, msg_time timestamp, value binary"
+    spark.createDataFrame(sent, messages).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(messages).parquet(f"{scratch}/in")
+    run_telemetry_ingest(stream, f"{scratch}/out", f"{scratch}/checkpoint", available_now=True, tap="memory")
+    landed = files.read_json_lines(spark, f"{scratch}/out", VEHICLE_REGISTRY)
+    assert sorted(str(r.vin) for r in landed.collect()) == ["A", "None"]

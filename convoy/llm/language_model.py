@@ -3,8 +3,9 @@
 N-gram counts are a table partitioned by hash.  To keep it small, a row does
 not hold one n-gram but all that one slice of the corpus has in one hash
 range: each slice counts its own n-grams first, so frequent ones make no
-large group.  The counted ranges are summed, joined back to the slices, and
-scores are added up per document.
+large group.  The ranges are summed, and each slice gets back how often the
+other slices have its n-grams, which is never for most.  Scores are added up
+per document.  Such rows never outnumber the n-grams.
 """
 
 from __future__ import annotations
@@ -18,24 +19,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from convoy.llm.documents import stored
 from convoy.llm.word_arrays import slices, windows, word_hashes
-from convoy.session import materialize
 
 SLICE_BYTES = 8 << 20
-RANGE_NGRAMS = 1_000_000
+RANGE_NGRAMS = 2_000_000
 COUNTS = "part binary, range long, hashes binary, counts binary"
-TOTALS = "part binary, range long, totals binary"
+ELSEWHERE = "part binary, range long, elsewhere binary"
 SCORES = "n_words long, log_score double, mean_log_score double"
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Integers byte by byte, so that the many zero bytes lie together and compress."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Integers byte by byte and compressed: the many zero bytes lie together."""
+    import zstandard
+
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes())
 
 
 def _values(data: bytes, kind: type) -> np.ndarray:
+    import zstandard
+
     size = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
 
 
 def _ngrams(words: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray]:
@@ -103,7 +108,7 @@ def score(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFrame:
     has count as seen once.  Texts without words, or null, score 0 with a null
     mean.  Words are compared in lower case for A to Z.
     """
-    parts = materialize(_sliced(docs.withColumn("doc_id", F.col("doc_id").cast("long"))))
+    parts = stored(_sliced(docs.withColumn("doc_id", F.col("doc_id").cast("long"))))
     total = parts.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
     ranges = max(1, math.ceil(total * order / RANGE_NGRAMS))
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
@@ -121,19 +126,20 @@ def score(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFrame:
         hashes = [np.cumsum(_values(x.as_py(), np.uint64), dtype=np.uint64) for x in group["hashes"]]
         counts = np.concatenate([_values(x.as_py(), np.uint32) for x in group["counts"]])
         found, at = np.unique(np.concatenate(hashes), return_inverse=True)
-        sums = np.bincount(at, counts, len(found)).astype(np.uint64)[at]
+        others = np.bincount(at, counts, len(found)).astype(np.uint64)[at] - counts
         cuts = np.cumsum([len(h) for h in hashes])[:-1]
-        rows = [(p.as_py(), r.as_py(), _planes(t)) for p, r, t in zip(group["part"], group["range"], np.split(sums, cuts))]
-        return pa.Table.from_batches([_batch(rows, TOTALS)])
+        rows = [(p.as_py(), r.as_py(), _planes(t)) for p, r, t in zip(group["part"], group["range"], np.split(others, cuts))]
+        return pa.Table.from_batches([_batch(rows, ELSEWHERE)])
 
-    def sum_up(part: pa.Table, totals: pa.Table) -> pa.Table:
+    def sum_up(part: pa.Table, elsewhere: pa.Table) -> pa.Table:
         rows = []
         for packed in part["packed"]:
             ids, words, bounds = _words(packed.as_py())
-            found, _ = _distinct(words, bounds, order)
+            found, counted = _distinct(words, bounds, order)
             # Equal slices have one name, and then each range comes once for each of them.
-            by_range = dict(zip(totals["range"].to_pylist(), totals["totals"]))
-            counted = np.concatenate([_values(by_range[r].as_py(), np.uint64) for r in sorted(by_range)]).astype(np.int64) if len(found) else np.zeros(0, np.int64)
+            by_range = dict(zip(elsewhere["range"].to_pylist(), elsewhere["elsewhere"]))
+            if len(found):
+                counted = counted + np.concatenate([_values(by_range[r].as_py(), np.uint64) for r in sorted(by_range)]).astype(np.int64)
             size = np.repeat(np.diff(bounds), np.diff(bounds))
             logs = np.zeros(len(words))
             open_, context, weight = np.ones(len(words), bool), None, 0.0
@@ -157,7 +163,7 @@ def score(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFrame:
                 rows.append((doc, int(b - a), score, score / int(b - a) if b > a else None))
         return pa.Table.from_batches([_batch(rows, f"doc_id long, {SCORES}")])
 
-    sums = parts.mapInArrow(count, COUNTS).groupBy("range").applyInArrow(add, TOTALS)
+    sums = stored(parts.mapInArrow(count, COUNTS).groupBy("range").applyInArrow(add, ELSEWHERE))
     return (parts.select("part", "packed").groupBy("part").cogroup(sums.groupBy("part"))
             .applyInArrow(sum_up, f"doc_id long, {SCORES}"))
 

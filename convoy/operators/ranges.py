@@ -31,6 +31,21 @@ def with_running_total(df: DataFrame, group: Sequence[str], order: Sequence[str]
         name, F.col(name) + F.col("_carried")).drop("_group", "_range", "_carried")
 
 
+def group_median(df: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """The exact median of ``value`` in each group, as a double: the middle value, or the mean of the two middle ones.
+
+    Equal values are counted first and their ranks come from a running total,
+    so no task holds all values of a group.
+    """
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = with_running_total(counted, group, [value], "_n", "_upto")
+    keyed = ranked.withColumn("_key", F.struct(*group))
+    sizes = keyed.groupBy("_key").agg(F.max("_upto").alias("_size"))
+    middle = (F.col("_upto") >= F.expr("(_size + 1) div 2")) & (F.col("_upto") - F.col("_n") < F.expr("_size div 2 + 1"))
+    return keyed.join(sizes, "_key").filter(middle).groupBy(*group).agg(
+        ((F.min(value) + F.max(value)) / 2).cast("double").alias(name))
+
+
 def with_neighbour(df: DataFrame, group: Sequence[str], order: Sequence[str], values: dict[str, str],
                    ahead: bool = False) -> DataFrame:
     """Add, for each ``new name: column`` of ``values``, the column's value in the previous row of the group.

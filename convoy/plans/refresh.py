@@ -38,11 +38,18 @@ OUTPUTS = (
     ("violation_events", queries.violation_events, ("month",), False),
     ("driver_safety_status", queries.driver_safety_status, ("month",), False),
     ("fact_asset_history", queries.asset_history, (), True),
+    ("dim_driver", queries.driver_dimension, (), True),
     ("active_fleet_snapshot", queries.active_fleet_snapshot, ("snapshot_date",), False),
     ("fact_fuel_efficiency_audit", queries.fuel_efficiency_audit, (), True),
 )
 
 
+def replace_driver_dimension(spark: SparkSession, folder: str, warehouse: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Store the driver dimension as the next version of its table, and read it from there."""
+    written = storage.replace_table(queries.driver_dimension(spark, folder, config), "{}/dim_driver".format(warehouse.rstrip("/")))
+    return storage.read_table(spark, written)
+
+
 def daily_fleet_refresh(spark: SparkSession, folder: str, warehouse: str, config: FleetConfig = DEFAULT_CONFIG,
                         jdbc: tuple[str, dict[str, str]] | None = None) -> DataFrame:
     """Write every silver table and mart under ``warehouse``, and the driver reports on the first of a month; returns row counts.

@@ -9,6 +9,7 @@ the day's pay.  Money is summed in decimals and rounded once per month.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,8 +41,9 @@ def running_monthly_strikes(daily: DataFrame) -> DataFrame:
                         F.sum("daily_strike_count").over(w).cast("long").alias("running_strike_count"))
 
 
-def driver_suspensions(running: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
-    reached = running.filter(F.col("running_strike_count") >= config.strike_threshold)
+def driver_suspensions(running: DataFrame, config: FleetConfig = DEFAULT_CONFIG, threshold: Column | None = None) -> DataFrame:
+    """The day on which each driver reached the strike threshold: that of ``config``, or one given for each row."""
+    reached = running.filter(F.col("running_strike_count") >= (config.strike_threshold if threshold is None else threshold))
     first = reached.groupBy("driver_id").agg(F.min("violation_date").alias("suspended_on"))
     return first.select("driver_id", "suspended_on", month_of("suspended_on").alias("suspended_month"))
 
@@ -132,6 +134,45 @@ def driver_safety_status(monthly_pay: DataFrame, monthly_strikes: DataFrame, sus
         status.alias("status"))
 
 
+def safety_policy_trial(violations: DataFrame, history: DataFrame, speed_limits: Sequence[int], strike_thresholds: Sequence[int],
+                        config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Suspensions, strikes and pay under every pair of a speed limit and a strike threshold.
+
+    Violations are read once and counted under all limits; only daily sums are
+    repeated for each pair.  A driver under one pair is then a driver of their
+    own, named by pair and id, and goes through the usual rules.
+    """
+    pairs = [(limit, threshold) for limit in speed_limits for threshold in strike_thresholds]
+    zone = F.col("zone_violation_flag")
+    speeding = {n: F.when(F.col("speed") > n, 1).otherwise(0) for n in speed_limits}
+    sums = violations.groupBy("driver_id", "violation_date").agg(
+        F.sum(zone).alias("zone_violations"), *[F.sum(c).alias(f"_speed_{n}") for n, c in speeding.items()],
+        *[F.sum(F.greatest(c, zone)).alias(f"_strikes_{n}") for n, c in speeding.items()])
+
+    def under(limit: int, threshold: int, *values: Column) -> Column:
+        return F.struct(F.lit(limit).alias("speed_limit"), F.lit(threshold).alias("strike_threshold"), *values)
+
+    daily = sums.select("driver_id", "violation_date", "zone_violations", F.inline(F.array(*[
+        under(n, t, F.col(f"_strikes_{n}").alias("daily_strike_count"), F.col(f"_speed_{n}").alias("speed_violations")) for n, t in pairs])))
+    driver = F.struct("speed_limit", "strike_threshold", "driver_id")
+    daily = daily.select(driver.alias("driver_id"), month_of("violation_date").alias("month"), "violation_date", "daily_strike_count",
+                         "speed_violations", "zone_violations")
+    booked = history.filter(F.col("driver_id").isNotNull()).select(
+        "vin", "driver_id", "start_date", "end_date", "daily_rate", F.inline(F.array(*[under(n, t) for n, t in pairs]))).withColumn("driver_id", driver)
+    suspensions = driver_suspensions(running_monthly_strikes(daily), config, F.col("driver_id.strike_threshold"))
+    kept = strikes_until_suspension(daily, suspensions)
+    exact = daily_earnings_exact(payable_assignment_days(booked, suspensions, config), kept, config)
+    status = driver_safety_status(driver_monthly_pay(exact), monthly_strike_totals(kept), suspensions)
+    policy = ["speed_limit", "strike_threshold"]
+    money = {"gross_pay": "base_rate", "deductions": "total_deduction_amount", "net_pay": "current_adjusted_rate"}
+    totals = status.groupBy(*[F.col("driver_id")[c].alias(c) for c in policy]).agg(
+        F.sum("strike_count").alias("strike_count"), *[F.sum(F.col(c).cast(MONEY)).cast("double").alias(name) for name, c in money.items()])
+    suspended = suspensions.groupBy(*[F.col("driver_id")[c].alias(c) for c in policy]).agg(F.count(F.lit(1)).alias("suspended_drivers"))
+    tried = violations.sparkSession.createDataFrame(pairs, "speed_limit int, strike_threshold int")
+    return tried.join(totals, policy, "left").join(suspended, policy, "left").fillna(0).select(
+        *policy, "suspended_drivers", "strike_count", *money)
+
+
 def render_report(status: DataFrame) -> DataFrame:
     """Four lines per driver-month: id, month, strike count and adjusted rate; no final line feed."""
     text = F.concat_ws(

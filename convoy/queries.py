@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from convoy.config import DEFAULT_CONFIG, FleetConfig
-from convoy.plans import (assignments, calendar, fleet, fuel, fuel_audit, maintenance, operations, quality_report,
+from convoy.plans import (assignments, calendar, fleet, fuel, fuel_audit, maintenance, monitoring, operations, quality_report,
                           safety, telemetry, vehicles, violations, zones)
 from convoy.plans.context import FleetRun
 from convoy.session import materialize
@@ -472,3 +472,37 @@ def driver_double_bookings(spark: SparkSession, folder: str, config: FleetConfig
     """Stretches of time in which a driver is booked, and so paid, for two or more vehicles."""
     run = fleet_run(spark, folder, config)
     return operations.driver_double_bookings(_history(run), run.config)
+
+
+# ---- dashboards -------------------------------------------------------------------------------
+
+def vehicle_month_scorecard(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Paid days, pay, distance, fuel, pings, violations and services of each vehicle and month."""
+    run = fleet_run(spark, folder, config)
+    paid = safety.payable_assignment_days(_history(run), _suspensions(run), run.config)
+    pings = violations.active_zones(_telemetry(run)[0], _zones(run)[0], run.config)
+    return monitoring.vehicle_month_scorecard(_registry(run), paid, _odometer_deltas(run), pings, _maintenance(run)[0])
+
+
+def maintenance_due(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Distance of each vehicle since its last service, beside what its model typically drives between services."""
+    run = fleet_run(spark, folder, config)
+    return monitoring.maintenance_due(_registry(run), _odometer_deltas(run), _maintenance(run)[0], run.config)
+
+
+def efficiency_declines(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Vehicles whose fuel efficiency fell and stayed low, since when, and the litres it has cost."""
+    run = fleet_run(spark, folder, config)
+    return monitoring.efficiency_declines(_daily_efficiency(run), _registry(run), run.config)
+
+
+def safety_policy_trial(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What other speed limits and strike thresholds would have meant for suspensions and pay."""
+    run = fleet_run(spark, folder, config)
+    return safety.safety_policy_trial(_violations(run), _history(run), (90, 100, 110, 120), (5, 10, 15), run.config)
+
+
+def driver_dimension(spark: SparkSession, folder: str, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Who drives for the fleet, since when, where, with which vehicles now, and whether suspended."""
+    run = fleet_run(spark, folder, config)
+    return fleet.driver_dimension(_history(run), _asset_history(run), _suspensions(run))

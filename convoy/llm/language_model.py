@@ -89,13 +89,20 @@ def _distinct(words: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.nda
     return (found[1:], counts[1:]) if len(found) and not found[0] else (found, counts)
 
 
-def _own(ngrams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How often the document itself has the n-gram, at each place."""
+def _in_others(ngrams: np.ndarray, text: np.ndarray, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often documents other than its own have the n-gram at each place.
+
+    ``text`` numbers the document of each place; ``counts`` holds the corpus count of each n-gram of ``found``.
+    """
     out = np.zeros(len(ngrams), np.int64)
-    for a, b in zip(bounds, bounds[1:]):
-        if b > a:
-            _, at, counts = np.unique(ngrams[a:b], return_inverse=True, return_counts=True)
-            out[a:b] = counts[at]
+    if len(ngrams):
+        order = np.argsort(ngrams, kind="stable")
+        sorted_, text = ngrams[order], text[order]
+        # Equal n-grams of one document now stand together.
+        starts = np.flatnonzero(np.append(True, (sorted_[1:] != sorted_[:-1]) | (text[1:] != text[:-1])))
+        own = np.diff(starts, append=len(order))
+        out[order] = np.repeat(counts[np.searchsorted(found, sorted_[starts])] - own, own)
+        out[ngrams == 0] = 0
     return out
 
 
@@ -143,10 +150,8 @@ def score(docs: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFrame:
             size = np.repeat(np.diff(bounds), np.diff(bounds))
             logs = np.zeros(len(words))
             open_, context, weight = np.ones(len(words), bool), None, 0.0
-            others = []
-            for ngrams in _ngrams(words, bounds, order):
-                at = np.minimum(np.searchsorted(found, ngrams), max(len(found) - 1, 0))
-                others.append(np.where(ngrams > 0, counted[at] - _own(ngrams, bounds), 0) if len(found) else np.zeros(0, np.int64))
+            text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            others = [_in_others(ngrams, text, found, counted) for ngrams in _ngrams(words, bounds, order)]
             for n in range(order, 0, -1):
                 seen = open_ & (others[n - 1] > 0)
                 if n > 1:

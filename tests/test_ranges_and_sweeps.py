@@ -58,6 +58,14 @@ def test_overlap_losers_of_a_busy_vehicle(spark, seed, hours):
     assert 0 < len(want) < len({r[:3] for r in rows}) and len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_overlap_cells_are_not_broadcast(spark, scratch):
+    rows = [("v", f"D{i % 3}", DAY + timedelta(hours=i), None, float(i)) for i in range(50)]
+    spark.createDataFrame(rows, HISTORY).write.parquet(f"{scratch}/bookings")
+    # A table read from files has a known, small size; its cells are many times as large.
+    losers = overlap_losers(spark.read.parquet(f"{scratch}/bookings"), ["vin"], ["vin", "driver_id", "start_date"])
+    assert "Broadcast" not in losers._jdf.queryExecution().executedPlan().toString() and losers.count() == 49
+
+
 def test_double_bookings(spark, many_ranges):
     rng = random.Random(4)
     rows = []

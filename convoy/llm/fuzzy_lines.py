@@ -4,13 +4,15 @@ Lines are normalised (case, digits, punctuation and spacing don't count).
 Lines that differ in up to a fifth of their words still have runs of a few
 words in common, so those that share one of some runs, chosen by hash, are
 candidates.  A SimHash of the words and their number sort out most that share
-a run by chance; the others are confirmed by the edit distance of their words.
-Of each connected group of lines the first occurrence stays.
+a run by chance, and so do small maps of the words; the others are confirmed by
+the edit distance of their words.  Of each connected group of lines the first
+occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,8 @@ from convoy.llm.word_arrays import AS_IS, IN_WORD, LOWER, measured_words, mix, s
 
 RUNS, SHORT, RUN_LETTERS = 8, 7, 12
 MAX_BITS = 22
+MAPS = ("map0", "map1", "map2", "map3")
+PAIRS_AT_ONCE = 4_000_000
 MIN_CHARS = 10
 PUNCTUATION = [b for b in range(33, 127) if not chr(b).isalnum()]
 FOLD = LOWER.copy()
@@ -55,6 +59,12 @@ def simhashes(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.
     return np.packbits(2 * np.concatenate(bits, axis=1).astype(np.int64) > total[:, None], axis=1).view(np.int64).ravel()
 
 
+def word_maps(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """256 bits for each line, 64 in each array; each word sets one bit."""
+    bit, part = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(3)
+    return [np.bitwise_or.reduceat(np.where(part == i, bit, np.uint64(0)), starts).view(np.int64) for i in range(len(MAPS))]
+
+
 def line_ids(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """64 bits that stand for each normalised line."""
     place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
@@ -144,13 +154,15 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
                 if len(kept):
                     row = np.searchsorted(first, kept, "right") - 1
                     sizes = np.diff(np.append(starts, len(words))).astype(np.int32)
-                    about = pa.StructArray.from_arrays([pa.array(simhashes(words, lengths, starts)), pa.array(sizes)], ["simhash", "size"])
+                    about = pa.StructArray.from_arrays(
+                        [pa.array(x) for x in (simhashes(words, lengths, starts), sizes, *word_maps(words, starts))], ["simhash", "size", *MAPS])
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(pa.array(row)), pa.array((kept - first[row]).astype(np.int32)),
                         pa.array(line_ids(words, starts)), about, shared_runs(words, lengths, starts)], names=["key", "line", "node", "about", "runs"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInArrow(run, f"key {kind}, line int, node long, about struct<simhash: long, size: int>, runs array<long>")
+    about = ", ".join(["simhash: long", "size: int", *(f"{m}: long" for m in MAPS)])
+    return docs.select("key", "text").mapInArrow(run, f"key {kind}, line int, node long, about struct<{about}>, runs array<long>")
 
 
 def _line_words(texts: DataFrame, min_chars: int) -> DataFrame:
@@ -171,14 +183,22 @@ def _line_words(texts: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of lines that are similar; many pairs are taken in several parts, as each carries its words through a shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(*(([np.frombuffer(x.as_buffer(), np.uint32).tolist() for x in batch.column(i)]) for i in (2, 3)))
             yield batch.select([0, 1]).filter(pa.array([may_be_similar(a, b, similarity) and edit_similarity(a, b) >= similarity for a, b in both], pa.bool_()))
 
-    full = (pairs.join(words.select(F.col("node").alias("a"), F.col("words").alias("x")), "a")
-            .join(words.select(F.col("node").alias("b"), F.col("words").alias("y")), "b"))
-    return full.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    def confirm(part: DataFrame) -> DataFrame:
+        full = (part.join(words.select(F.col("node").alias("a"), F.col("words").alias("x")), "a")
+                .join(words.select(F.col("node").alias("b"), F.col("words").alias("y")), "b"))
+        return full.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+
+    parts = -(-pairs.count() // PAIRS_AT_ONCE)
+    if parts < 2:
+        return confirm(pairs)
+    part = F.pmod(F.xxhash64("a", "b"), F.lit(parts))
+    return reduce(DataFrame.unionByName, [stored(confirm(pairs.where(part == i))) for i in range(parts)])
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -205,7 +225,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int
 
     def alike(x: Column, y: Column) -> Column:
         long_enough = F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"]) - 1e-6
-        return long_enough & (F.bit_count(x["simhash"].bitwiseXOR(y["simhash"])) <= MAX_BITS)
+        # Each word that the other line lacks takes an edit, so this drops no pair that would be confirmed.
+        edits = (1 - similarity) * F.greatest(x["size"], y["size"]) + 1e-6
+        lacking = [sum(F.bit_count(p[m].bitwiseAND(F.bitwise_not(q[m]))) for m in MAPS) for p, q in ((x, y), (y, x))]
+        return long_enough & (F.bit_count(x["simhash"].bitwiseXOR(y["simhash"])) <= MAX_BITS) & (F.greatest(*lacking) <= edits)
 
     joined = group_by_buckets(members.drop("at"), alike, lambda pairs: _confirmed(pairs, words, similarity))
     placed = lines.join(joined, "node", "left").select("key", "line", F.coalesce("component", "node").alias("group"))

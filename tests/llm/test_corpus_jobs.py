@@ -158,6 +158,19 @@ def test_lines_with_changed_words(spark):
     assert not any(n for i, n in got.items() if i - 1000 not in alike)
 
 
+def test_lines_with_a_shared_part_are_not_confirmed_one_by_one(spark, monkeypatch):
+    common = " ".join(f"common{chr(97 + i)}" for i in range(24))
+    own = [" ".join(f"own{chr(97 + i)}{chr(97 + j)}" for j in range(16)) for i in range(12)]
+    rows = [(i, f"{common} {x}") for i, x in enumerate(own)] + [(20, f"{common} {own[0]} more"), (21, f"{common} {own[1]} more")]
+    confirm, asked = fuzzy_lines._confirmed, []
+    monkeypatch.setattr(fuzzy_lines, "_confirmed", lambda pairs, *args: asked.append(pairs.count()) or confirm(pairs, *args))
+    for at_once in (fuzzy_lines.PAIRS_AT_ONCE, 1):
+        monkeypatch.setattr(fuzzy_lines, "PAIRS_AT_ONCE", at_once)
+        found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_dropped > 0")
+        assert sorted(r.doc_id for r in found.collect()) == [20, 21]
+    assert sum(asked) <= 2 * 2
+
+
 def test_short_and_unspaced_lines(spark):
     # Made-up lines: a short sentence, and Chinese and Thai ones, the second Chinese one with one character changed.
     chinese, thai = "请在星期五之前把表格交给办公室的同事", "กรุณาส่งแบบฟอร์มก่อนวันศุกร์"

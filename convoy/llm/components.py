@@ -64,13 +64,15 @@ def group_by_buckets(members: DataFrame, alike: Callable[[Column, Column], Colum
     are candidates where ``alike`` holds for their ``about``; ``confirm`` takes
     candidate pairs (``a``, ``b``) and returns those that are links.  ``joined``
     holds the components known before; ``members`` then has their ``group`` too.
+    Where nodes share many buckets, ``members`` should list each node's
+    ``buckets``: a pair is then taken from the first bucket it shares only.
 
     Each bucket's nodes are first compared with one leader only, another one in
     each round.  As most of a group is then connected, few pairs of nodes from
     different groups remain in a bucket, and all of those are compared.  So no
     link between groups is lost, and a large group does not yield all its pairs.
     """
-    tried = None
+    tried, once = None, "buckets" in members.columns
     groups = members.withColumn("group", F.col("node")) if joined is None else stored(undecided(members))
     for step in range(leader_rounds + 1):
         if step < leader_rounds:
@@ -79,9 +81,12 @@ def group_by_buckets(members: DataFrame, alike: Callable[[Column, Column], Colum
                 "bucket", F.col("l.node").alias("other"), F.col("l.about").alias("of_other"), F.col("l.group").alias("other_group"))
             apart = F.col("group") != F.col("other_group")
         else:
-            others = groups.select("bucket", F.col("node").alias("other"), F.col("about").alias("of_other"), F.col("group").alias("other_group"))
+            listed = [F.col("buckets").alias("other_buckets")] if once else []
+            others = groups.select("bucket", F.col("node").alias("other"), F.col("about").alias("of_other"), F.col("group").alias("other_group"), *listed)
             apart = F.col("group") < F.col("other_group")
         found = groups.join(others, "bucket").where(apart & alike(F.col("about"), F.col("of_other")))
+        if once and step == leader_rounds:
+            found = found.where(F.col("bucket") == F.array_min(F.array_intersect("buckets", "other_buckets")))
         pairs = found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)

@@ -27,7 +27,8 @@ from convoy.llm.word_arrays import AS_IS, IN_WORD, LOWER, measured_words, mix, s
 
 RUNS, SHORT, RUN_LETTERS = 8, 7, 12
 MAX_BITS = 22
-MAPS = ("map0", "map1", "map2", "map3")
+MAPS = tuple(f"map{i}" for i in range(8))
+ABOUT = ", ".join(["simhash: long", "size: int", *(f"{m}: long" for m in MAPS)])
 PAIRS_AT_ONCE = 4_000_000
 MIN_CHARS = 10
 PUNCTUATION = [b for b in range(33, 127) if not chr(b).isalnum()]
@@ -60,8 +61,8 @@ def simhashes(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.
 
 
 def word_maps(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """256 bits for each line, 64 in each array; each word sets one bit."""
-    bit, part = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(3)
+    """512 bits for each line, 64 in each array; each word sets one bit."""
+    bit, part = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(len(MAPS) - 1)
     return [np.bitwise_or.reduceat(np.where(part == i, bit, np.uint64(0)), starts).view(np.int64) for i in range(len(MAPS))]
 
 
@@ -143,7 +144,7 @@ def may_be_similar(a: list, b: list, similarity: float) -> bool:
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``key``, ``line``, ``node``, ``about`` and ``runs`` of each line that is long enough."""
+    """``key``, ``line``, ``node`` and ``runs`` of each line that is long enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -153,20 +154,16 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
                 kept, words, lengths, starts = normalised_lines(lines.values, min_chars)
                 if len(kept):
                     row = np.searchsorted(first, kept, "right") - 1
-                    sizes = np.diff(np.append(starts, len(words))).astype(np.int32)
-                    about = pa.StructArray.from_arrays(
-                        [pa.array(x) for x in (simhashes(words, lengths, starts), sizes, *word_maps(words, starts))], ["simhash", "size", *MAPS])
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(pa.array(row)), pa.array((kept - first[row]).astype(np.int32)),
-                        pa.array(line_ids(words, starts)), about, shared_runs(words, lengths, starts)], names=["key", "line", "node", "about", "runs"])
+                        pa.array(line_ids(words, starts)), shared_runs(words, lengths, starts)], names=["key", "line", "node", "runs"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    about = ", ".join(["simhash: long", "size: int", *(f"{m}: long" for m in MAPS)])
-    return docs.select("key", "text").mapInArrow(run, f"key {kind}, line int, node long, about struct<{about}>, runs array<long>")
+    return docs.select("key", "text").mapInArrow(run, f"key {kind}, line int, node long, runs array<long>")
 
 
 def _line_words(texts: DataFrame, min_chars: int) -> DataFrame:
-    """``node`` and ``words`` (four bytes of each hash) of the lines that ``lines`` lists for each packed text."""
+    """``node``, ``about`` and ``words`` (four bytes of each hash) of the lines that ``lines`` lists for each packed text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,12 +171,16 @@ def _line_words(texts: DataFrame, min_chars: int) -> DataFrame:
             for packed, lines in zip(batch.column(0), batch.column(1)):
                 text = unpack_text(packed.as_py()).split(b"\n")
                 wanted += [text[i] for i in lines.as_py()]
-            _, words, _, starts = normalised_lines(pa.array(wanted, pa.large_binary()), min_chars)
+            _, words, lengths, starts = normalised_lines(pa.array(wanted, pa.large_binary()), min_chars)
             if len(starts):
-                yield pa.RecordBatch.from_arrays([pa.array(line_ids(words, starts)), pa.array([w.tobytes() for w in np.split(words.astype(np.uint32), starts[1:])], pa.binary())],
-                                                 names=["node", "words"])
+                sizes = np.diff(np.append(starts, len(words))).astype(np.int32)
+                about = pa.StructArray.from_arrays(
+                    [pa.array(x) for x in (simhashes(words, lengths, starts), sizes, *word_maps(words, starts))], ["simhash", "size", *MAPS])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(line_ids(words, starts)), about,
+                    pa.array([w.tobytes() for w in np.split(words.astype(np.uint32), starts[1:])], pa.binary())], names=["node", "about", "words"])
 
-    return texts.select("packed", "lines").mapInArrow(run, "node long, words binary")
+    return texts.select("packed", "lines").mapInArrow(run, f"node long, about struct<{ABOUT}>, words binary")
 
 
 def _confirmed(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
@@ -216,12 +217,15 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int
     keyed = in_small_batches(docs).select(document_key(docs).alias("key"), "text", others)
     packed = keyed.withColumns({"packed": pack_text("text"), "no_text": F.col("text").isNull()}).drop("text")
     lines = stored(_lines(keyed, min_chars))
-    nodes = lines.groupBy("node").agg(F.min(F.struct("key", "line")).alias("at"), F.first("about").alias("about"), F.first("runs").alias("runs"))
-    placed = nodes.select("node", "at", "about", F.explode("runs").alias("bucket"))
-    members = stored(placed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
-    wanted = members.select("at.*").distinct().groupBy("key").agg(F.collect_list("line").alias("lines"))
+    # Equal lines count once.  Only hashes are dealt to buckets, as most lines share none; the others are then read again.
+    placed = lines.groupBy("node").agg(F.first("runs").alias("runs")).select("node", F.explode("runs").alias("bucket"))
+    shared = stored(placed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
+    nodes = lines.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min(F.struct("key", "line")).alias("at"))
+    wanted = nodes.select("at.*").groupBy("key").agg(F.collect_list("line").alias("lines"))
     words = stored(_line_words(packed.select("key", "packed").join(wanted, "key"), min_chars)
-                        .groupBy("node").agg(F.first("words").alias("words")))
+                   .groupBy("node").agg(F.first("about").alias("about"), F.first("words").alias("words")))
+    met = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    members = stored(words.select("node", "about").join(met, "node")).select("node", "about", "buckets", F.explode("buckets").alias("bucket"))
 
     def alike(x: Column, y: Column) -> Column:
         long_enough = F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"]) - 1e-6
@@ -230,7 +234,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int
         lacking = [sum(F.bit_count(p[m].bitwiseAND(F.bitwise_not(q[m]))) for m in MAPS) for p, q in ((x, y), (y, x))]
         return long_enough & (F.bit_count(x["simhash"].bitwiseXOR(y["simhash"])) <= MAX_BITS) & (F.greatest(*lacking) <= edits)
 
-    joined = group_by_buckets(members.drop("at"), alike, lambda pairs: _confirmed(pairs, words, similarity))
+    joined = group_by_buckets(members, alike, lambda pairs: _confirmed(pairs, words, similarity))
     placed = lines.join(joined, "node", "left").select("key", "line", F.coalesce("component", "node").alias("group"))
     first = placed.groupBy("group").agg(F.min(F.struct("key", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     gone = (placed.join(first, "group").where(F.struct("key", "line") != F.col("first"))

@@ -171,6 +171,17 @@ def test_lines_with_a_shared_part_are_not_confirmed_one_by_one(spark, monkeypatc
     assert sum(asked) <= 2 * 2
 
 
+def test_only_hashes_of_lines_are_dealt_to_buckets(spark, monkeypatch):
+    # Made-up lines: two that share most of their words, and one that shares none.
+    words = [f"word{chr(97 + i)}" for i in range(20)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "changed"])), (3, "nobody else has written any such line here")]
+    stored, tables = fuzzy_lines.stored, []
+    monkeypatch.setattr(fuzzy_lines, "stored", lambda df: tables.append(df) or stored(df))
+    found = fuzzy_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.n_dropped) for r in found.collect()) == [(1, 0), (2, 1), (3, 0)]
+    assert [sorted(t.columns) for t in tables if "bucket" in t.columns] == [["bucket", "node"]]
+
+
 def test_short_and_unspaced_lines(spark):
     # Made-up lines: a short sentence, and Chinese and Thai ones, the second Chinese one with one character changed.
     chinese, thai = "请在星期五之前把表格交给办公室的同事", "กรุณาส่งแบบฟอร์มก่อนวันศุกร์"

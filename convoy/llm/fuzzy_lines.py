@@ -61,7 +61,15 @@ def simhashes(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.
 
 
 def word_maps(words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
-    """512 bits for each line, 64 in each array; each word sets one bit."""
+    """512 bits for each line, 64 in each array; each word sets one bit, and another one each time that the line repeats it."""
+    sizes = np.diff(np.append(starts, len(words)))
+    in_line = words ^ mix(np.repeat(np.arange(1, len(starts) + 1, dtype=np.uint64), sizes))
+    order = np.argsort(in_line)
+    first = np.flatnonzero(np.append(True, in_line[order[1:]] != in_line[order[:-1]]))
+    times = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
+    again = order[times > 0]
+    words = words.copy()
+    words[again] = mix(words[again] + times[times > 0].astype(np.uint64))
     bit, part = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(len(MAPS) - 1)
     return [np.bitwise_or.reduceat(np.where(part == i, bit, np.uint64(0)), starts).view(np.int64) for i in range(len(MAPS))]
 
@@ -231,7 +239,9 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_chars: int
         long_enough = F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"]) - 1e-6
         # Each word that the other line lacks takes an edit, so this drops no pair that would be confirmed.
         edits = (1 - similarity) * F.greatest(x["size"], y["size"]) + 1e-6
-        lacking = [sum(F.bit_count(p[m].bitwiseAND(F.bitwise_not(q[m]))) for m in MAPS) for p, q in ((x, y), (y, x))]
+        # The longer line has as many more words that the other lacks as it is longer.
+        lacking = [sum(F.bit_count(p[m].bitwiseAND(F.bitwise_not(q[m]))) for m in MAPS) + F.greatest(q["size"] - p["size"], F.lit(0))
+                   for p, q in ((x, y), (y, x))]
         return long_enough & (F.bit_count(x["simhash"].bitwiseXOR(y["simhash"])) <= MAX_BITS) & (F.greatest(*lacking) <= edits)
 
     joined = group_by_buckets(members, alike, lambda pairs: _confirmed(pairs, words, similarity))

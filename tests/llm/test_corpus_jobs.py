@@ -171,6 +171,13 @@ def test_lines_with_a_shared_part_are_not_confirmed_one_by_one(spark, monkeypatc
     assert sum(asked) <= 2 * 2
 
 
+def test_repeated_words_count_in_the_maps_of_lines():
+    words, starts = np.array([7, 7, 7, 900, 7, 900], np.uint64), np.array([0, 4])
+    maps = [m.view(np.uint64) for m in fuzzy_lines.word_maps(words, starts)]
+    assert [sum(int(m[i]).bit_count() for m in maps) for i in range(2)] == [4, 2]
+    assert all(int(m[1]) & ~int(m[0]) == 0 for m in maps)
+
+
 def test_only_hashes_of_lines_are_dealt_to_buckets(spark, monkeypatch):
     # Made-up lines: two that share most of their words, and one that shares none.
     words = [f"word{chr(97 + i)}" for i in range(20)]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from convoy.llm.components import components, group_by_buckets, undecided, with_groups
-from convoy.llm.documents import has_unique_ids, in_small_batches, stored
+from convoy.llm.documents import has_unique_ids, in_small_batches, pack_text, stored, unpack_text
 from convoy.llm.word_arrays import mix, slices, windows, word_hashes
 
 SHINGLE_WORDS = 5
@@ -30,6 +30,7 @@ BANDS, BAND_FUNCTIONS = 32, 3
 _seeds = np.random.default_rng(20).integers(1, 1 << 32, (2, BANDS * BAND_FUNCTIONS), dtype=np.uint64)
 FACTORS, SHIFTS = (_seeds[0] | np.uint64(1)).astype(np.uint32), _seeds[1].astype(np.uint32)
 BLOCK = 2048
+MAPS = tuple(f"map{i}" for i in range(4))
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -59,15 +60,18 @@ def set_key(found: np.ndarray) -> bytes:
 
 
 def _per_text(docs: DataFrame, make, schema: str) -> DataFrame:
-    """Rows of ``schema`` made from (doc_id column, list of shingle sets)."""
+    """Rows of ``schema`` made from (doc_id column, list of shingle sets); texts may be ``packed``."""
+    text = "packed" if "packed" in docs.columns else "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            if text == "packed":
+                whole = whole.set_column(1, text, pa.array([unpack_text(p) for p in whole.column(1).to_pylist()], pa.large_binary()))
             for batch in slices(whole, 1):
                 words, at = word_hashes(batch.column(1))
                 yield make(batch.column(0), [shingles(words[a:b]) for a, b in zip(at, at[1:])])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(run, schema)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -142,21 +146,33 @@ def differences(hub: np.ndarray, other: np.ndarray, percent: int) -> tuple[bool,
     return linked, d, apart[:max(0, d - for_unlinked + 1)], apart[:max(0, d - for_linked + 1)]
 
 
+def difference_map(hub: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """256 bits in which each shingle that only one of the two sets has sets one.
+
+    Two sets differ in at least as many shingles as their maps, against the same hub, differ in bits.
+    """
+    apart = np.setxor1d(hub, other, assume_unique=True)
+    found = np.zeros(len(MAPS), np.uint64)
+    np.bitwise_or.at(found, (apart >> np.uint64(6) & np.uint64(len(MAPS) - 1)).astype(np.int64), np.uint64(1) << (apart & np.uint64(63)))
+    return found.view(np.int64)
+
+
 def _compared_with_hubs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``differences`` of each hub ``a`` and set ``b``."""
+    """``differences`` and ``difference_map`` of each hub ``a`` and set ``b``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(y), *differences(x, y, percent)) for x, y in _arrays(batch)]
-            n, linked, d, first, second = zip(*found) if found else [()] * 5
+            found = [(len(y), difference_map(x, y), *differences(x, y, percent)) for x, y in _arrays(batch)]
+            n, maps, linked, d, first, second = zip(*found) if found else [()] * 6
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(linked, pa.bool_()), pa.array(d, pa.int64()),
                 pa.array([v.view(np.int64) for v in first], longs), pa.array([v.view(np.int64) for v in second], longs),
-            ], names=["a", "b", "n", "linked", "d", "to_unlinked", "to_linked"])
+                *(pa.array([m[i] for m in maps], pa.int64()) for i in range(len(MAPS))),
+            ], names=["a", "b", "n", "linked", "d", "to_unlinked", "to_linked", *MAPS])
 
     return _with_sets(pairs, sets).mapInArrow(
-        run, "a binary, b binary, n long, linked boolean, d long, to_unlinked array<long>, to_linked array<long>")
+        run, ", ".join(["a binary, b binary, n long, linked boolean, d long, to_unlinked array<long>, to_linked array<long>", *(f"{m} long" for m in MAPS)]))
 
 
 def _by_differences(compared: DataFrame) -> DataFrame:
@@ -170,8 +186,8 @@ def _by_differences(compared: DataFrame) -> DataFrame:
 
     among = F.when(F.col("linked"), F.array()).otherwise(place("to_unlinked", 0, F.lit(0)))
     across = F.when(F.col("linked"), place("to_unlinked", 1, F.lit(1))).otherwise(place("to_linked", 1, F.lit(2)))
-    return compared.withColumnRenamed("bucket", "hub").select("node", "group", "n", "d", F.inline(F.concat(among, across))).select(
-        "bucket", "node", "group", F.struct("n", "d", "side").alias("about"))
+    return compared.withColumnRenamed("bucket", "hub").select("node", "group", "n", "d", *MAPS, F.inline(F.concat(among, across))).select(
+        "bucket", "node", "group", F.struct("n", "d", "side", *MAPS).alias("about"))
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -192,7 +208,8 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = stored(placed.join(shared, ["band", "value"]).select(
         F.xxhash64("band", "value").alias("bucket"), F.col("set_key").alias("node"), "doc_id", "size"))
     wanted = members.select("doc_id").distinct()
-    sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi"))
+    packed = docs.select("doc_id", pack_text("text").alias("packed"))
+    sets = stored(shingle_sets(packed.join(wanted, "doc_id", "left_semi"))
                        .groupBy("set_key").agg(F.first("shingles").alias("shingles")))
     # The node that meets most others is likely the text that they were copied from.
     met = members.groupBy("node").agg(F.sum("size").alias("met"))
@@ -202,7 +219,8 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     def alike(s: Column, t: Column) -> Column:
         may_meet = (s["side"] == 0) | (s["side"] != t["side"])
-        return may_meet & ((100 + percent) * F.abs(s["d"] - t["d"]) <= (100 - percent) * (s["n"] + t["n"]))
+        apart = F.greatest(F.abs(s["d"] - t["d"]), sum(F.bit_count(s[m].bitwiseXOR(t[m])) for m in MAPS))
+        return may_meet & ((100 + percent) * apart <= (100 - percent) * (s["n"] + t["n"]))
 
     joined = components(compared.where("linked").select("a", "b"))
     around_hubs = with_groups(compared.withColumnsRenamed({"a": "bucket", "b": "node"}), joined)

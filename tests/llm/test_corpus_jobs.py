@@ -99,6 +99,31 @@ def test_linked_sets_share_a_difference_from_the_hub(percent):
     assert met > 50
 
 
+def test_copies_with_changes_of_their_own_are_not_confirmed_one_by_one(spark, monkeypatch):
+    # Made-up texts: copies that share one changed word and have three more of their own, too many to be linked.
+    words = [f"word{i}" for i in range(200)]
+    rows = [(0, " ".join(words))]
+    for i in range(1, 13):
+        copy = list(words)
+        copy[100] = "changed"
+        for at in (5 + 7 * i, 107 + 6 * i, 10 + 7 * (i + 5) % 80):
+            copy[at] = f"own{i}"
+        rows.append((i, " ".join(copy)))
+    confirm, asked = near_duplicates._confirmed, []
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *args: asked.append(pairs.count()) or confirm(pairs, *args))
+    found = near_duplicates.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("kept").count() == len(rows)
+    assert sum(asked) == 0
+
+
+def test_difference_maps_never_tell_more_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in rng.integers(1, 300, 200):
+        hub, s, t = (np.unique(rng.integers(0, 2 * size, size).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(3))
+        bits = near_duplicates.difference_map(hub, s) ^ near_duplicates.difference_map(hub, t)
+        assert sum(int(b).bit_count() for b in bits.view(np.uint64)) <= len(np.setxor1d(s, t))
+
+
 def test_one_of_repeated_rows_stays(spark):
     rows = [(1, "one two three four five six"), (1, "one two three four five six"), (None, "one two three four five six"), (2, "other")]
     assert near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).count() == 2
